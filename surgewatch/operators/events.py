@@ -130,3 +130,16 @@ def drill_rows(
         (delta_t if delta_t is not None else F.lit(None)).cast("double").alias("delta_t"),
         F.col("at").alias("event_time"),
     )
+
+
+def payload_map(payload: Column) -> Column:
+    """The payload as a map of field name to JSON value (VARIANT), keeping
+    unknown fields and value types; null when it is not a JSON object."""
+    return F.from_json(payload.cast("string"), "map<string,variant>")
+
+
+def with_field(fields: Column, name: str, text: Column) -> Column:
+    """JSON text of a payload map with one field replaced by a string value."""
+    quoted = F.parse_json(F.to_json(F.struct(text.alias("v"))).substr(F.lit(6), F.length(text) + 2))
+    kept = F.map_filter(fields, lambda k, v: k != F.lit(name))
+    return F.to_json(F.map_concat(kept, F.create_map(F.lit(name), quoted)))

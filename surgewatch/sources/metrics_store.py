@@ -39,7 +39,7 @@ def read_window_metrics(spark: SparkSession, path: str) -> DataFrame:
 def create_metrics_table(spark: SparkSession, path: str) -> None:
     """Create an empty changelog at ``path`` unless one exists."""
     if not _exists(spark, path):
-        spark.createDataFrame([], METRICS_SCHEMA.add("_", "int")).drop("_").write.mode("ignore").parquet(path)
+        spark.createDataFrame([], METRICS_SCHEMA).write.mode("ignore").parquet(path)
 
 
 def reset_metrics_table(spark: SparkSession, path: str) -> None:
