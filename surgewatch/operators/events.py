@@ -13,14 +13,36 @@ from surgewatch.functions.timefmt import event_time as _event_time
 from surgewatch.schema import EVENT_FIELDS, EVENT_SCHEMA
 
 
+# Text fields are read as VARIANT first so that a number or object in a text
+# field is recognised as the wrong type (null) instead of becoming its JSON text.
+_TEXT_FIELDS = ("ip", "timestamp_iso", "original_time", "method", "url")
+_DECODE_SCHEMA = ", ".join(
+    f"{f.name} variant" if f.name in _TEXT_FIELDS else f"{f.name} {f.dataType.simpleString()}"
+    for f in EVENT_SCHEMA.fields
+)
+
+
+def payload_text(payload: Column) -> Column:
+    """The payload as text; bytes that are not valid UTF-8 give null."""
+    text = payload.cast("string")
+    return F.when(F.is_valid_utf8(text), text)
+
+
 def decoded(payload: Column) -> Column:
     """Struct of the seven event fields read from JSON text or UTF-8 bytes.
 
     Fields are matched by exact name; a missing, null or mistyped field is null
-    and extra fields are ignored. A payload that is not a JSON object gives a
-    struct of nulls (or null), never an error.
+    and extra fields are ignored. A payload that is not valid UTF-8 or not a
+    JSON object gives nulls, never an error.
     """
-    return F.from_json(payload.cast("string"), EVENT_SCHEMA, {"mode": "PERMISSIVE"})
+    parsed = F.from_json(payload_text(payload), _DECODE_SCHEMA, {"mode": "PERMISSIVE"})
+    fields = []
+    for f in EVENT_SCHEMA.fields:
+        value = parsed.getField(f.name)
+        if f.name in _TEXT_FIELDS:
+            value = F.when(F.schema_of_variant(value) == F.lit("STRING"), value.cast("string"))
+        fields.append(value.alias(f.name))
+    return F.struct(*fields)
 
 
 def decode_events(df: DataFrame, col: str = "value", keep: Iterable[str] = ()) -> DataFrame:
@@ -135,7 +157,7 @@ def drill_rows(
 def payload_map(payload: Column) -> Column:
     """The payload as a map of field name to JSON value (VARIANT), keeping
     unknown fields and value types; null when it is not a JSON object."""
-    return F.from_json(payload.cast("string"), "map<string,variant>")
+    return F.from_json(payload_text(payload), "map<string,variant>")
 
 
 def with_field(fields: Column, name: str, text: Column) -> Column:

@@ -25,22 +25,26 @@ def inter_arrival_times(
     df: DataFrame,
     time_col: str = "event_time",
     file_col: str = "file_name",
-    order_col: str = "line_no",
+    order_col: str | list = "line_no",
     out: str = "delta_t",
     chunk_rows: int = DEFAULT_CHUNK_ROWS,
 ) -> DataFrame:
     """Seconds since the previous row of the same file in ``order_col`` order,
     never negative, and 0 for a file's first row.
 
-    The previous time moves even when it goes backwards (14, 17, 15, 19 give
-    0, 3, 0, 4). Rows with a null file form one sequence of their own.
-    Differences are taken in whole microseconds.
+    ``order_col`` may be a list: rows are ordered by all of its columns and
+    chunked by the first, which must be numeric. The previous time moves even
+    when it goes backwards (14, 17, 15, 19 give 0, 3, 0, 4). Rows with a null
+    file form one sequence of their own. Differences are in whole microseconds.
     """
+    order = [order_col] if isinstance(order_col, str) else list(order_col)
     t_us = F.unix_micros(F.col(time_col))
-    rows = df.withColumn("_chunk", _chunk(order_col, chunk_rows)).withColumn("_t", t_us)
-    in_chunk = Window.partitionBy(file_col, "_chunk").orderBy(order_col)
+    rows = df.withColumn("_chunk", _chunk(order[0], chunk_rows)).withColumn("_t", t_us)
+    in_chunk = Window.partitionBy(file_col, "_chunk").orderBy(*order)
     rows = rows.withColumn("_prev", F.lag("_t").over(in_chunk))
-    last = rows.groupBy(file_col, "_chunk").agg(F.max_by("_t", F.col(order_col)).alias("_last"))
+    last = rows.groupBy(file_col, "_chunk").agg(
+        F.max_by("_t", F.struct(*[F.col(c) for c in order])).alias("_last")
+    )
     carry = last.select(
         file_col, "_chunk", F.lag("_last").over(Window.partitionBy(file_col).orderBy("_chunk")).alias("_carry")
     )

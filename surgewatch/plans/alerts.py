@@ -93,3 +93,49 @@ def alert_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def missed_burst_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streams whose compacted counts show a burst the live rule never raised."""
     return M.missed_bursts(metrics_log(spark, data_dir), TUNED)
+
+
+# DuckDB statements stating what the metrics queries return, over the tables
+# registered as views by name. They are used as independent checks.
+_CLEAN_METRICS_CTE = """
+clean AS (
+  SELECT stream, window_start, window_end,
+    COALESCE(CAST(trunc(TRY_CAST(trim("count") AS DECIMAL(38,6))) AS BIGINT), 0) AS "count",
+    batch_id
+  FROM metrics_log
+  WHERE try_strptime(window_end, '%Y-%m-%d %H:%M:%S') IS NOT NULL),
+compacted AS (SELECT stream, window_end, max("count") AS "count" FROM clean GROUP BY stream, window_end)
+"""
+
+CLEAN_WINDOW_METRICS_SQL = "WITH " + _CLEAN_METRICS_CTE + "SELECT * FROM clean"
+COMPACT_WINDOW_METRICS_SQL = "WITH " + _CLEAN_METRICS_CTE + "SELECT * FROM compacted"
+THRESHOLD_ANOMALIES_SQL = "WITH " + _CLEAN_METRICS_CTE + 'SELECT * FROM compacted WHERE "count" > 300'
+WINDOW_DELTAS_SQL = "WITH " + _CLEAN_METRICS_CTE + """
+SELECT stream, window_end, "count",
+  "count" - COALESCE(lag("count") OVER (PARTITION BY stream ORDER BY window_end), 0) AS delta
+FROM compacted"""
+RECENT_PEAKS_SQL = "WITH " + _CLEAN_METRICS_CTE + """
+SELECT stream, window_end, "count",
+  max("count") OVER (PARTITION BY stream ORDER BY window_end ROWS BETWEEN 2 PRECEDING AND CURRENT ROW) AS recent_peak
+FROM compacted"""
+_KEPT_CTE = _CLEAN_METRICS_CTE + """,
+kept AS (
+  SELECT *, row_number() OVER (PARTITION BY stream ORDER BY window_end DESC) AS age
+  FROM compacted QUALIFY age <= 40)
+"""
+LATEST_WINDOWS_SQL = "WITH " + _KEPT_CTE + """
+SELECT stream, window_end, "count",
+  CAST(row_number() OVER (PARTITION BY stream ORDER BY window_end) AS INTEGER) AS "rank"
+FROM kept"""
+TRAFFIC_SUMMARY_SQL = "WITH " + _KEPT_CTE + """
+SELECT stream, max("count") AS peak, max("count") < 60 AS quiet FROM kept GROUP BY stream"""
+ALERT_STATUS_SQL = "WITH " + _KEPT_CTE + """
+SELECT stream,
+  max(CASE WHEN age = 1 THEN window_end END) AS latest_window_end,
+  max(CASE WHEN age = 1 THEN "count" END) AS latest_count,
+  max(CASE WHEN age = 1 THEN "count" END) - COALESCE(max(CASE WHEN age = 2 THEN "count" END), 0) AS delta,
+  max(CASE WHEN age <= 3 THEN "count" END) AS recent_peak,
+  300 AS threshold,
+  max(CASE WHEN age <= 3 THEN "count" END) > 300 AS is_alert
+FROM kept GROUP BY stream"""
+READ_WINDOW_METRICS_SQL = "SELECT stream, window_start, window_end, \"count\", batch_id FROM metrics_log"

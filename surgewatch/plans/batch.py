@@ -182,3 +182,42 @@ def encode_event_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def encode_topic_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records as keyless UTF-8 JSON messages for the event topic."""
     return topic.encode_topic_messages(read_event_lines(spark, data_dir), keep=["line_id"])
+
+
+def read_topic_events_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archived topic's records as a batch read (all seven columns)."""
+    return topic.read_topic_archive(spark, table_path(data_dir, "topic_records"))
+
+
+# DuckDB statements stating what the batch queries return, over the tables
+# registered as views by name. A text field counts only when it is a JSON
+# string; times without a zone are UTC.
+_TIMED_EVENTS_CTE = """
+objects AS (
+  SELECT CASE WHEN json_valid(value) AND json_type(value) = 'OBJECT' THEN value END AS j FROM event_lines),
+timed AS (
+  SELECT CASE WHEN json_type(j, '$.url') = 'VARCHAR' THEN json_extract_string(j, '$.url') END AS url,
+         CASE WHEN json_type(j, '$.timestamp_iso') = 'VARCHAR'
+              THEN TRY_CAST(trim(json_extract_string(j, '$.timestamp_iso')) AS TIMESTAMPTZ) END AS event_time
+  FROM objects),
+kept AS (
+  SELECT event_time FROM timed
+  WHERE url IS NOT NULL AND NOT suffix(url, '.png') AND NOT suffix(url, '.jpg') AND event_time IS NOT NULL),
+series AS (
+  SELECT (epoch_us(event_time) // 2000000 - k) * 2 AS s, count(*) AS n
+  FROM kept, range(5) r(k) GROUP BY 1)
+"""
+
+EVENT_COUNT_SQL = "SELECT count(*) AS records FROM event_lines"
+FLATTEN_WINDOW_COUNTS_SQL = "WITH " + _TIMED_EVENTS_CTE + """
+SELECT strftime(make_timestamp(s * 1000000), '%Y-%m-%d %H:%M:%S') AS window_start,
+       strftime(make_timestamp((s + 10) * 1000000), '%Y-%m-%d %H:%M:%S') AS window_end,
+       n AS "count"
+FROM series"""
+DETECT_BURSTS_BATCH_SQL = FLATTEN_WINDOW_COUNTS_SQL + "\nWHERE n > 300"
+FIRST_WINDOWS_SQL = FLATTEN_WINDOW_COUNTS_SQL + "\nORDER BY s LIMIT 20"
+THRESHOLD_SWEEP_SQL = "WITH " + _TIMED_EVENTS_CTE + """
+SELECT CAST(t.threshold AS INTEGER) AS threshold,
+       (SELECT count(*) FROM series WHERE n > t.threshold) AS windows_above,
+       (SELECT COALESCE(max(n), 0) FROM series) AS peak
+FROM (VALUES (50), (100), (200), (300), (500), (1000)) t(threshold)"""

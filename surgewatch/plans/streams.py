@@ -280,3 +280,27 @@ def live_alert_from_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_alert_status(spark, f"{work}/alerts").select(
         "stream", "batch_id", "latest_window_end", "latest_count", "delta", "recent_peak", "threshold", "is_alert"
     )
+
+
+def read_topic_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Subscribe to the event topic from the earliest record and deliver every
+    record unchanged (duplicates included) into a file sink; the result is
+    what the stream delivered. The stream's checkpoint keeps its position."""
+    from surgewatch.config import DEFAULT_TOPIC
+
+    _prepare(spark)
+    feed, staged = topic_feed_for(spark, data_dir)
+    feed.stage(spark, staged)
+    work = new_work_dir(spark, "topic-read")
+    records = read_feed(spark, feed).where(F.col("topic") == F.lit(DEFAULT_TOPIC))
+    query = (
+        records.writeStream.format("parquet")
+        .option("path", f"{work}/records")
+        .option("checkpointLocation", f"{work}/checkpoint")
+        .trigger(availableNow=True)
+        .start()
+    )
+    _run(query)
+    return spark.read.parquet(f"{work}/records").select(
+        "topic", "partition", "offset", "timestamp", "timestamp_type", "key", "value"
+    )
