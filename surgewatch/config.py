@@ -132,3 +132,17 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
 def table_path(data_dir: str, name: str) -> str:
     """Location of a named table in a folder holding one Parquet table per name."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that arrives in fewer partitions than the session's
+    default parallelism (for example one large row group) before CPU-heavy
+    per-row work such as regex parsing or JSON decoding.
+
+    A large input already arrives in many splits and is returned unchanged,
+    so no shuffle is added at scale.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from surgewatch.config import STATIC_SUFFIXES
+from surgewatch.functions.pinning import pinned
 from surgewatch.functions.timefmt import event_time as _event_time
 from surgewatch.schema import EVENT_FIELDS, EVENT_SCHEMA
 
@@ -16,10 +17,15 @@ from surgewatch.schema import EVENT_FIELDS, EVENT_SCHEMA
 # Text fields are read as VARIANT first so that a number or object in a text
 # field is recognised as the wrong type (null) instead of becoming its JSON text.
 _TEXT_FIELDS = ("ip", "timestamp_iso", "original_time", "method", "url")
-_DECODE_SCHEMA = ", ".join(
-    f"{f.name} variant" if f.name in _TEXT_FIELDS else f"{f.name} {f.dataType.simpleString()}"
-    for f in EVENT_SCHEMA.fields
-)
+
+
+def _decode_schema(fields: Iterable[str]) -> str:
+    wanted = set(fields)
+    return ", ".join(
+        f"{f.name} variant" if f.name in _TEXT_FIELDS else f"{f.name} {f.dataType.simpleString()}"
+        for f in EVENT_SCHEMA.fields
+        if f.name in wanted
+    )
 
 
 def payload_text(payload: Column) -> Column:
@@ -28,28 +34,35 @@ def payload_text(payload: Column) -> Column:
     return F.when(F.is_valid_utf8(text), text)
 
 
-def decoded(payload: Column) -> Column:
-    """Struct of the seven event fields read from JSON text or UTF-8 bytes.
+def decoded(payload: Column, fields: Iterable[str] = EVENT_FIELDS) -> Column:
+    """Struct of event fields (all seven by default) read from JSON text or
+    UTF-8 bytes.
 
     Fields are matched by exact name; a missing, null or mistyped field is null
     and extra fields are ignored. A payload that is not valid UTF-8 or not a
-    JSON object gives nulls, never an error.
+    JSON object gives nulls, never an error. Asking only for the fields a job
+    reads keeps the parse cheap.
     """
-    parsed = F.from_json(payload_text(payload), _DECODE_SCHEMA, {"mode": "PERMISSIVE"})
-    fields = []
+    wanted = tuple(fields)
+    parsed = F.from_json(payload_text(payload), _decode_schema(wanted), {"mode": "PERMISSIVE"})
+    out = []
     for f in EVENT_SCHEMA.fields:
+        if f.name not in wanted:
+            continue
         value = parsed.getField(f.name)
         if f.name in _TEXT_FIELDS:
             value = F.when(F.schema_of_variant(value) == F.lit("STRING"), value.cast("string"))
-        fields.append(value.alias(f.name))
-    return F.struct(*fields)
+        out.append(value.alias(f.name))
+    return F.struct(*out)
 
 
-def decode_events(df: DataFrame, col: str = "value", keep: Iterable[str] = ()) -> DataFrame:
-    """Replace a payload column by the seven typed event fields."""
-    keep = list(keep)
-    return df.select(*keep, decoded(F.col(col)).alias("_e")).select(
-        *keep, *[F.col(f"_e.{f}").alias(f) for f in EVENT_FIELDS]
+def decode_events(
+    df: DataFrame, col: str = "value", keep: Iterable[str] = (), fields: Iterable[str] = EVENT_FIELDS
+) -> DataFrame:
+    """Replace a payload column by typed event fields (all seven by default)."""
+    keep, fields = list(keep), list(fields)
+    return df.select(*keep, pinned(decoded(F.col(col), fields)).alias("_e")).select(
+        *keep, *[F.col(f"_e.{f}").alias(f) for f in fields]
     )
 
 

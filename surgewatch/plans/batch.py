@@ -16,18 +16,22 @@ BACKTEST_AT = "2026-06-01 12:00:00"
 BACKTEST_ROWS = 500
 
 
-def timed_event_lines(spark: SparkSession, data_dir: str, keep_file: bool = False) -> DataFrame:
+# Fields a traffic count reads from each record.
+COUNTED_FIELDS = ("timestamp_iso", "url")
+
+
+def timed_event_lines(spark: SparkSession, data_dir: str, fields: tuple = COUNTED_FIELDS) -> DataFrame:
     """Landed event records with their event time (null when unreadable)."""
     use_utc(spark)
-    df = files.read_event_lines(spark, table_path(data_dir, "event_lines"), keep_file=keep_file)
+    df = files.read_event_lines(spark, table_path(data_dir, "event_lines"), fields=fields)
     return ev.with_event_time(df)
 
 
-def timed_topic_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def timed_topic_events(spark: SparkSession, data_dir: str, fields: tuple = COUNTED_FIELDS) -> DataFrame:
     """Archived topic records decoded and timed, duplicates included."""
     use_utc(spark)
-    df = topic.decode_topic(topic.read_topic_archive(spark, table_path(data_dir, "topic_records")))
-    return ev.with_event_time(df)
+    raw = topic.read_topic_archive(spark, table_path(data_dir, "topic_records"))
+    return ev.with_event_time(topic.decode_topic(raw, fields=fields))
 
 
 def event_series(df: DataFrame, preset: Preset = TUNED) -> DataFrame:
@@ -51,7 +55,7 @@ def backtest_burst_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored history plus a planted burst of 500 identical sign-in requests
     at noon; reports the windows above the threshold."""
     use_utc(spark)
-    lines = files.read_event_lines(spark, table_path(data_dir, "event_lines")).drop("line_id")
+    lines = files.read_event_lines(spark, table_path(data_dir, "event_lines"), fields=COUNTED_FIELDS).drop("line_id")
     planted = ev.inject_burst(lines, BACKTEST_AT, BACKTEST_ROWS)
     return detect_bursts(ev.with_event_time(planted))
 
@@ -152,7 +156,7 @@ def decode_event_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def event_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record's event time from its ISO timestamp text."""
-    return timed_event_lines(spark, data_dir).select("line_id", "timestamp_iso", "event_time")
+    return timed_event_lines(spark, data_dir, ("timestamp_iso",)).select("line_id", "timestamp_iso", "event_time")
 
 
 def filter_static_assets(spark: SparkSession, data_dir: str) -> DataFrame:

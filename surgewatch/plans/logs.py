@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from surgewatch.config import TUNED, new_work_dir, table_path, use_utc
+from surgewatch.config import TUNED, new_work_dir, spread, table_path, use_utc
 from surgewatch.operators import events as ev
 from surgewatch.operators import parse as P
 from surgewatch.operators import windows as win
@@ -15,13 +15,15 @@ from surgewatch.sources import files
 
 
 def access_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw lines spread over the cluster for parsing."""
     use_utc(spark)
-    return files.read_access_log(spark, table_path(data_dir, "access_log"))
+    return spread(files.read_access_log(spark, table_path(data_dir, "access_log")))
 
 
 def read_access_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw access-log lines with file and position, exactly as stored."""
-    return access_log(spark, data_dir)
+    use_utc(spark)
+    return files.read_access_log(spark, table_path(data_dir, "access_log"))
 
 
 def parse_access_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from surgewatch.config import TUNED, table_path, use_utc
+from surgewatch.config import TUNED, spread, table_path, use_utc
 from surgewatch.functions.timefmt import text_micros
 from surgewatch.operators import events as ev
 from surgewatch.operators import windows as win
@@ -23,7 +23,7 @@ SPEED_UP = 2.0
 def _objects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed lines that are JSON objects, with their field map and gap."""
     use_utc(spark)
-    lines = spark.read.parquet(table_path(data_dir, "event_lines"))
+    lines = spread(spark.read.parquet(table_path(data_dir, "event_lines")))
     with_map = lines.select("line_id", "file_name", "value", ev.payload_map(F.col("value")).alias("fields"))
     objects = with_map.where(F.col("fields").isNotNull())
     return objects.withColumn("delta_t", ev.decoded(F.col("value")).getField("delta_t"))

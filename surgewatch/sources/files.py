@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from surgewatch.config import table_path
+from surgewatch.config import spread, table_path
 from surgewatch.operators.events import decode_events
 from surgewatch.schema import EVENT_FIELDS, EVENT_SCHEMA
 
@@ -44,14 +44,16 @@ def read_text_log(spark: SparkSession, path: str) -> DataFrame:
     return number_lines(lines)
 
 
-def read_event_lines(spark: SparkSession, path: str, keep_file: bool = False) -> DataFrame:
+def read_event_lines(
+    spark: SparkSession, path: str, keep_file: bool = False, fields: tuple = EVENT_FIELDS
+) -> DataFrame:
     """Landed JSON-lines event records decoded with the declared schema.
 
     ``path`` is a Parquet table of lines (``line_id``, ``file_name``, ``value``).
     One row per line: ``line_id`` and the seven typed fields; nothing is dropped.
     """
     keep = ["line_id", "file_name"] if keep_file else ["line_id"]
-    return decode_events(spark.read.parquet(path), "value", keep=keep)
+    return decode_events(spread(spark.read.parquet(path)), "value", keep=keep, fields=fields)
 
 
 def read_events_json(spark: SparkSession, path: str) -> DataFrame:

@@ -13,8 +13,9 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from surgewatch.config import DEFAULT_TOPIC
+from surgewatch.config import DEFAULT_TOPIC, spread
 from surgewatch.operators.events import decode_events, encoded
+from surgewatch.schema import EVENT_FIELDS
 
 
 def read_topic_archive(spark: SparkSession, path: str, topic: str | None = DEFAULT_TOPIC) -> DataFrame:
@@ -48,9 +49,9 @@ def read_kafka_events(
     return reader.load()
 
 
-def decode_topic(df: DataFrame, keep: Iterable[str] = ()) -> DataFrame:
-    """Message bytes to the seven event fields; bad payloads give nulls."""
-    return decode_events(df, "value", keep=keep)
+def decode_topic(df: DataFrame, keep: Iterable[str] = (), fields: Iterable[str] = EVENT_FIELDS) -> DataFrame:
+    """Message bytes to typed event fields; bad payloads give nulls."""
+    return decode_events(spread(df), "value", keep=keep, fields=fields)
 
 
 def topic_messages(df: DataFrame, topic: str = DEFAULT_TOPIC, keep: Iterable[str] = ()) -> DataFrame:
