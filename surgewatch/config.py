@@ -142,7 +142,9 @@ def spread(df: DataFrame) -> DataFrame:
     A large input already arrives in many splits and is returned unchanged,
     so no shuffle is added at scale.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    try:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        return df
+    return df.repartition(target) if splits < target else df
