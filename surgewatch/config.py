@@ -148,3 +148,17 @@ def spread(df: DataFrame) -> DataFrame:
     except Exception:
         return df
     return df.repartition(target) if splits < target else df
+
+
+def materialize(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` as a Parquet table in a new folder of the shared work area
+    and return the table read back.
+
+    Used where one costly intermediate (parsed lines, decoded records) feeds
+    two branches of a plan: it is computed once, later scans prune columns,
+    and the lineage is cut so a lost executor does not recompute the parse.
+    """
+    spark = df.sparkSession
+    path = new_work_dir(spark, purpose) + "/table"
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)

@@ -41,14 +41,16 @@ def inter_arrival_times(
     t_us = F.unix_micros(F.col(time_col))
     rows = df.withColumn("_chunk", _chunk(order[0], chunk_rows)).withColumn("_t", t_us)
     in_chunk = Window.partitionBy(file_col, "_chunk").orderBy(*order)
-    rows = rows.withColumn("_prev", F.lag("_t").over(in_chunk))
-    last = rows.groupBy(file_col, "_chunk").agg(
-        F.max_by("_t", F.struct(*[F.col(c) for c in order])).alias("_last")
+    rows = rows.withColumn("_prev", F.lag("_t").over(in_chunk)).withColumn(
+        "_is_last", F.lead(F.lit(1)).over(in_chunk).isNull()
     )
+    # The last row of each chunk, read off the windowed rows: both branches
+    # share one shuffle and no aggregate runs over all rows.
+    last = rows.where(F.col("_is_last")).select(file_col, "_chunk", F.col("_t").alias("_last"))
     carry = last.select(
         file_col, "_chunk", F.lag("_last").over(Window.partitionBy(file_col).orderBy("_chunk")).alias("_carry")
     )
-    joined = _null_safe_join(rows, carry, [file_col, "_chunk"])
+    joined = _null_safe_join(rows, carry, [file_col, "_chunk"]).drop("_is_last")
     prev = F.coalesce(F.col("_prev"), F.col("_carry"))
     delta = F.when(prev.isNull(), F.lit(0.0)).otherwise(
         F.greatest(F.lit(0.0), (F.col("_t") - prev).cast("double") / F.lit(1e6))
@@ -81,16 +83,19 @@ def rebase_timeline(
     gap = F.col(delta_col).try_cast("decimal(38,12)")
     gap = F.when(gap.isNull() | (gap < 0), F.lit(0).cast("decimal(38,12)")).otherwise(gap)
     rows = df.withColumn("_chunk", _chunk(order_col, chunk_rows)).withColumn("_gap", gap)
-    in_chunk = Window.partitionBy(file_col, "_chunk").orderBy(order_col).rowsBetween(Window.unboundedPreceding, 0)
-    rows = rows.withColumn("_run", F.sum("_gap").over(in_chunk))
-    totals = rows.groupBy(file_col, "_chunk").agg(F.sum("_gap").alias("_total"))
+    ordered = Window.partitionBy(file_col, "_chunk").orderBy(order_col)
+    rows = rows.withColumn("_run", F.sum("_gap").over(ordered.rowsBetween(Window.unboundedPreceding, 0)))
+    rows = rows.withColumn("_is_last", F.lead(F.lit(1)).over(ordered).isNull())
+    totals = rows.where(F.col("_is_last")).select(file_col, "_chunk", F.col("_run").alias("_total"))
     before = Window.partitionBy(file_col).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     carry = totals.select(file_col, "_chunk", F.coalesce(F.sum("_total").over(before), F.lit(0)).alias("_carry"))
     joined = _null_safe_join(rows, carry, [file_col, "_chunk"])
     total = F.col("_run") + F.coalesce(F.col("_carry"), F.lit(0))
     offset_us = F.round(total * F.lit(1_000_000) / F.lit(speed_up)).cast("bigint")
     start_us = F.unix_micros(F.to_timestamp(F.lit(start)))
-    return joined.withColumn(out, F.timestamp_micros(start_us + offset_us)).drop("_chunk", "_gap", "_run", "_carry")
+    return joined.withColumn(out, F.timestamp_micros(start_us + offset_us)).drop(
+        "_chunk", "_gap", "_run", "_carry", "_is_last"
+    )
 
 
 def number_lines(lines: DataFrame) -> DataFrame:

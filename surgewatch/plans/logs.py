@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from surgewatch.config import TUNED, new_work_dir, spread, table_path, use_utc
+from surgewatch.config import TUNED, materialize, new_work_dir, spread, table_path, use_utc
 from surgewatch.operators import events as ev
 from surgewatch.operators import parse as P
 from surgewatch.operators import windows as win
@@ -37,8 +37,12 @@ def parse_log_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select("line_id", "original_time", "timestamp_iso")
 
 
+def _staged(rows: DataFrame) -> DataFrame:
+    return materialize(rows, "parsed-lines")
+
+
 def preprocess_rows(spark: SparkSession, data_dir: str, keep=("line_id",)) -> DataFrame:
-    return P.preprocess(access_log(spark, data_dir), keep=keep)
+    return P.preprocess(access_log(spark, data_dir), keep=keep, stage=_staged)
 
 
 def preprocess_logs(spark: SparkSession, src: DataFrame, dst: str) -> DataFrame:
@@ -88,8 +92,8 @@ def rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def inter_arrival_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seconds since the previous kept line of the same file, never negative."""
-    rows = P.kept_lines(access_log(spark, data_dir))
-    return _gaps(rows, "log_time", "file_name", "line_no").select("line_id", "delta_t")
+    rows = P.kept_lines(access_log(spark, data_dir)).select("line_id", "file_name", "line_no", "log_time")
+    return _gaps(_staged(rows), "log_time", "file_name", "line_no").select("line_id", "delta_t")
 
 
 def ingest_stats(spark: SparkSession, data_dir: str) -> DataFrame:

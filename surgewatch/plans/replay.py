@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from surgewatch.config import TUNED, spread, table_path, use_utc
+from surgewatch.config import TUNED, materialize, spread, table_path, use_utc
 from surgewatch.functions.timefmt import text_micros
 from surgewatch.operators import events as ev
 from surgewatch.operators import windows as win
@@ -30,7 +30,7 @@ def _objects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def replay_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = _objects(spark, data_dir)
+    rows = materialize(_objects(spark, data_dir), "replay-objects")
     return _rebase(rows, REPLAY_START, SPEED_UP, "delta_t", "file_name", "line_id")
 
 
