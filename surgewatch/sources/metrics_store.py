@@ -2,13 +2,15 @@
 compacted table keyed by stream and window end.
 
 The changelog is Parquet partitioned by ``stream`` and ``batch_id``. Each
-micro-batch replaces only its own partition (dynamic partition overwrite), so
-a retried batch rewrites its rows instead of adding them, and nothing is
-collected to the driver.
+micro-batch replaces only its own partition folder, so a retried batch
+rewrites its rows instead of adding them, and nothing is collected to the
+driver.
 """
 
 from __future__ import annotations
 
+from urllib.parse import quote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -47,25 +49,23 @@ def reset_metrics_table(spark: SparkSession, path: str) -> None:
     spark.createDataFrame([], METRICS_SCHEMA).write.mode("overwrite").parquet(path)
 
 
+def partition_path(path: str, stream: str, batch_id: int) -> str:
+    """Folder of one (stream, batch_id) partition; the stream name is
+    percent-encoded, which partition discovery decodes on read."""
+    return f"{path.rstrip('/')}/stream={quote(stream, safe='-_.~')}/batch_id={int(batch_id)}"
+
+
 def append_batch(batch: DataFrame, path: str, batch_id: int, stream: str) -> None:
     """Write one micro-batch's changed windows as partition (stream, batch_id).
 
     ``batch`` has ``window_start``, ``window_end`` (text) and ``count``. The
-    write replaces that partition only, which makes a retried batch idempotent.
+    write replaces that partition's folder only, which makes a retried batch
+    idempotent; other batches are untouched. An empty batch writes nothing.
     """
-    rows = batch.select(
-        "window_start",
-        "window_end",
-        F.col("count").cast("string").alias("count"),
-        F.lit(stream).alias("stream"),
-        F.lit(int(batch_id)).cast("bigint").alias("batch_id"),
-    )
-    (
-        rows.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("stream", "batch_id")
-        .parquet(path)
-    )
+    rows = batch.select("window_start", "window_end", F.col("count").cast("string").alias("count"))
+    if rows.isEmpty():
+        return
+    rows.write.mode("overwrite").parquet(partition_path(path, stream, batch_id))
 
 
 def merge_compacted(spark: SparkSession, log: DataFrame, table: str) -> DataFrame:

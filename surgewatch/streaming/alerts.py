@@ -4,8 +4,8 @@ The alert rule reads only the newest windows of each stream. A window that is
 not among the newest N after batch ``b - 1`` cannot be among them after ``b``
 (the newer ones persist), so the sink keeps a snapshot of the newest windows
 per stream and folds each batch's rows into it: the update costs the batch's
-size, not the changelog's. The snapshot and the status are written per batch
-id with dynamic partition overwrite, so a retried batch replaces its rows.
+size, not the changelog's. The snapshot and the status are written to one folder per batch
+id, replaced on a retry, so a retried batch replaces its rows.
 """
 
 from __future__ import annotations
@@ -30,13 +30,7 @@ def _batch_ids(spark: SparkSession, path: str) -> list[int]:
 
 
 def _write(df: DataFrame, path: str, batch_id: int) -> None:
-    (
-        df.withColumn("batch_id", F.lit(int(batch_id)).cast("bigint"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
-        .parquet(path)
-    )
+    df.write.mode("overwrite").parquet(f"{path}/batch_id={int(batch_id)}")
 
 
 class LiveAlertSink:

@@ -52,9 +52,9 @@ def stream_window_counts(
 class MetricsSink:
     """``foreachBatch`` callback appending changed windows to the changelog.
 
-    The write is the batch's only action, so the stateful plan runs once. An
-    empty batch writes nothing: dynamic partition overwrite only touches the
-    partitions present in the rows, and there are none.
+    The batch's rows (one per changed window) are persisted while they are
+    tested for emptiness and written, so the stateful plan runs once; an empty
+    batch writes nothing.
     """
 
     def __init__(self, path: str, stream: str):
@@ -62,7 +62,11 @@ class MetricsSink:
         self.stream = stream
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        store.append_batch(flatten_windows(batch), self.path, batch_id, self.stream)
+        rows = flatten_windows(batch).persist()
+        try:
+            store.append_batch(rows, self.path, batch_id, self.stream)
+        finally:
+            rows.unpersist()
 
 
 def _fs(spark: SparkSession, path: str):
