@@ -40,8 +40,19 @@ def event_series(df: DataFrame, preset: Preset = TUNED) -> DataFrame:
     return win.sliding_window_counts(kept, preset.window_duration, preset.slide_duration)
 
 
-def detect_bursts(df: DataFrame, preset: Preset = TUNED) -> DataFrame:
-    """Windows of timed events whose count is above the preset's threshold."""
+def detect_bursts(df: DataFrame, preset: Preset = TUNED, burst: dict | None = None) -> DataFrame:
+    """Windows of event records whose count is above the preset's threshold.
+
+    ``df`` holds event records (at least ``url`` and ``timestamp_iso``, or an
+    ``event_time``). ``burst``, when given as ``{"at": ..., "n": ...,
+    "fields": {...}}``, plants that many identical requests first, to backtest
+    the threshold on real history.
+    """
+    if burst is not None:
+        base = df.drop("event_time") if "timestamp_iso" in df.columns else df
+        df = ev.inject_burst(base, burst["at"], burst.get("n", preset.burst_size), burst.get("fields"))
+    if "event_time" not in df.columns:
+        df = ev.with_event_time(df)
     return win.flatten_windows(win.threshold_anomalies(event_series(df, preset), preset.threshold))
 
 
@@ -56,8 +67,7 @@ def backtest_burst_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     at noon; reports the windows above the threshold."""
     use_utc(spark)
     lines = files.read_event_lines(spark, table_path(data_dir, "event_lines"), fields=COUNTED_FIELDS).drop("line_id")
-    planted = ev.inject_burst(lines, BACKTEST_AT, BACKTEST_ROWS)
-    return detect_bursts(ev.with_event_time(planted))
+    return detect_bursts(lines, burst={"at": BACKTEST_AT, "n": BACKTEST_ROWS})
 
 
 def sliding_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:

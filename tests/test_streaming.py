@@ -118,3 +118,17 @@ def test_reset_starts_a_new_lineage(spark, scratch):
     assert D.checkpoint_lineage(spark, root) == first
     second = D.checkpoint_lineage(spark, root, reset=True)
     assert second != first and os.path.exists(first)
+
+
+def test_closed_windows_are_final_and_complete(spark, data_root):
+    sf_dir = os.path.join(data_root, "sf0.001")
+    upper, lower = _bounds(sf_dir)
+    closed = {int(r.window_start.timestamp()): r["count"] for r in streams.stream_closed_window_counts(spark, sf_dir).collect()}
+    bound = streams.late_data_bound(spark, sf_dir).collect()[0]
+    final_watermark = bound.watermark.replace(tzinfo=timezone.utc).timestamp()
+    for w, c in closed.items():
+        assert w + 10 <= final_watermark
+        assert lower.get(w, 0) <= c <= upper[w]
+    for w, low in lower.items():
+        if low > 0 and w + 10 <= final_watermark:
+            assert w in closed
