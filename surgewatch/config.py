@@ -134,17 +134,23 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+# At most this many partitions per input split when a scan is spread.
+SPREAD_FACTOR = 16
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Spread a scan that arrives in fewer partitions than the session's
     default parallelism (for example one large row group) before CPU-heavy
     per-row work such as regex parsing or JSON decoding.
 
-    A large input already arrives in many splits and is returned unchanged,
-    so no shuffle is added at scale.
+    The target is the default parallelism, but at most ``SPREAD_FACTOR``
+    partitions per input split, so a small input on a large cluster is not cut
+    into thousands of tiny tasks. A large input already arrives in many splits
+    and is returned unchanged, so no shuffle is added at scale.
     """
     try:
-        target = df.sparkSession.sparkContext.defaultParallelism
         splits = df.rdd.getNumPartitions()
+        target = min(df.sparkSession.sparkContext.defaultParallelism, max(1, splits) * SPREAD_FACTOR)
     except Exception:
         return df
     return df.repartition(target) if splits < target else df

@@ -2,7 +2,7 @@
 
 import os
 import re
-from datetime import datetime
+from datetime import datetime, timezone
 
 import duckdb
 import pytest
@@ -116,3 +116,29 @@ def test_raw_log_detection_counts_parsed_lines(spark):
     df = _lines(spark, burst + image)
     kept = P.kept_lines(df, keep=["line_id"]).where(~F.col("url").endswith(".png"))
     assert kept.count() == 301
+
+
+def test_raw_log_series_matches_line_by_line_count(spark, data_root):
+    from surgewatch.operators import windows as win
+    from surgewatch.plans.logs import access_log
+
+    sf_dir = os.path.join(data_root, "odd")
+    rows = duckdb.connect().execute(
+        f"SELECT line_id, file_name, line_no, value FROM '{sf_dir}/access_log.parquet'"
+    ).fetchall()
+    counts = {}
+    for _ip, iso, _orig, _method, url, _status, _delta in _brute_force(rows).values():
+        if url.endswith(".png") or url.endswith(".jpg"):
+            continue
+        second = int(datetime.fromisoformat(iso).replace(tzinfo=None).timestamp() - datetime(1970, 1, 1).timestamp())
+        first = (second // 2) * 2
+        for k in range(5):
+            counts[first - 2 * k] = counts.get(first - 2 * k, 0) + 1
+    kept = P.kept_lines(access_log(spark, sf_dir), keep=["line_id"])
+    kept = kept.where(~F.col("url").endswith(".png") & ~F.col("url").endswith(".jpg"))
+    series = win.sliding_window_counts(kept.select(F.col("log_time").alias("event_time")))
+    got = {int(r.window_start.timestamp() - datetime(1970, 1, 1).timestamp()): r["count"] for r in series.collect()}
+    assert got == counts
+    hot = {r.window_start for r in logs.detect_bursts_from_raw_logs(spark, sf_dir).collect()}
+    expected_hot = {datetime.fromtimestamp(s, tz=timezone.utc).strftime("%Y-%m-%d %H:%M:%S") for s, n in counts.items() if n > 300}
+    assert hot == expected_hot
