@@ -9,6 +9,7 @@ driver.
 
 from __future__ import annotations
 
+import uuid
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -55,17 +56,35 @@ def partition_path(path: str, stream: str, batch_id: int) -> str:
     return f"{path.rstrip('/')}/stream={quote(stream, safe='-_.~')}/batch_id={int(batch_id)}"
 
 
-def append_batch(batch: DataFrame, path: str, batch_id: int, stream: str) -> None:
-    """Write one micro-batch's changed windows as partition (stream, batch_id).
+def append_batch(batch: DataFrame, path: str, batch_id: int, stream: str) -> int:
+    """Write one micro-batch's changed windows as partition (stream, batch_id)
+    and return the number of rows written.
 
     ``batch`` has ``window_start``, ``window_end`` (text) and ``count``. The
     write replaces that partition's folder only, which makes a retried batch
-    idempotent; other batches are untouched. An empty batch writes nothing.
+    idempotent; other batches are untouched. Rows are counted during the write
+    itself (``observe``), so the batch is computed once; when it holds no rows
+    the folder this call just created is removed again, and an empty batch
+    leaves nothing behind.
     """
+    from pyspark.sql import Observation
+
+    seen = Observation(f"rows-{uuid.uuid4().hex[:8]}")
     rows = batch.select("window_start", "window_end", F.col("count").cast("string").alias("count"))
-    if rows.isEmpty():
-        return
-    rows.write.mode("overwrite").parquet(partition_path(path, stream, batch_id))
+    target = partition_path(path, stream, batch_id)
+    existed = _exists(batch.sparkSession, target)
+    rows.observe(seen, F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(target)
+    written = int(seen.get.get("n", 0))
+    if written == 0 and not existed:
+        _remove_own(batch.sparkSession, target)
+    return written
+
+
+def _remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a folder created by the caller in this run."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
 
 
 def merge_compacted(spark: SparkSession, log: DataFrame, table: str) -> DataFrame:

@@ -52,9 +52,8 @@ def stream_window_counts(
 class MetricsSink:
     """``foreachBatch`` callback appending changed windows to the changelog.
 
-    The batch's rows (one per changed window) are persisted while they are
-    tested for emptiness and written, so the stateful plan runs once; an empty
-    batch writes nothing.
+    The write is the batch's only action, so the stateful plan runs once; an
+    empty batch leaves nothing in the changelog.
     """
 
     def __init__(self, path: str, stream: str):
@@ -62,11 +61,7 @@ class MetricsSink:
         self.stream = stream
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        rows = flatten_windows(batch).persist()
-        try:
-            store.append_batch(rows, self.path, batch_id, self.stream)
-        finally:
-            rows.unpersist()
+        store.append_batch(flatten_windows(batch), self.path, batch_id, self.stream)
 
 
 def _fs(spark: SparkSession, path: str):

@@ -147,3 +147,11 @@ def test_retried_batch_replaces_its_rows(spark, scratch):
     store.append_batch(rows, path, 4, "s")
     got = sorted((r.batch_id, r["count"]) for r in store.read_window_metrics(spark, path).collect())
     assert got == [(3, "5"), (4, "4")]
+
+
+def test_empty_batch_leaves_nothing(spark, scratch):
+    path = os.path.join(scratch, "metrics")
+    empty = spark.createDataFrame([], "window_start string, window_end string, count bigint")
+    assert store.append_batch(empty, path, 7, "s") == 0
+    assert not os.path.exists(store.partition_path(path, "s", 7))
+    assert store.read_window_metrics(spark, path).count() == 0
