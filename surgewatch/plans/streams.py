@@ -26,6 +26,8 @@ from surgewatch.streaming.replay import Feed, file_feed, topic_feed
 from surgewatch.streaming.sources import read_feed
 
 REPLAY_SLICE = "1 hour"
+# Slices read before the recovery drill stops the detector.
+RESTART_AFTER = 8
 
 
 @dataclass
@@ -39,10 +41,15 @@ def _prepare(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", "100000")
 
 
-def _run(query) -> list:
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise RuntimeError(str(query.exception()))
+def _run(query, interrupted_ok: bool = False) -> list:
+    try:
+        query.awaitTermination()
+    except Exception as err:
+        if not (interrupted_ok and "stopped after writing batch" in str(err)):
+            raise
+    else:
+        if query.exception() is not None:
+            raise RuntimeError(str(query.exception()))
     return [json.loads(p.json) for p in query.recentProgress]
 
 
@@ -52,20 +59,34 @@ def topic_feed_for(spark: SparkSession, data_dir: str) -> tuple[Feed, str]:
 
 
 def run_topic_detector(
-    spark: SparkSession, data_dir: str, preset: Preset = TUNED, stop_after: int | None = None, name: str = "detector"
+    spark: SparkSession,
+    data_dir: str,
+    preset: Preset = TUNED,
+    stop_after: int | None = None,
+    name: str = "detector",
+    interrupt_at: int | None = None,
 ) -> StreamRun:
-    """Replay the topic archive through the detector. With ``stop_after`` the
-    query is stopped after that many slices and resumed from its checkpoint."""
+    """Replay the topic archive through the detector.
+
+    With ``stop_after`` the query is stopped once that many slices are read and
+    resumed from its checkpoint for the rest. With ``interrupt_at`` it first
+    fails right after writing that batch (before the commit), and the resumed
+    run repeats the batch.
+    """
     _prepare(spark)
     feed, staged = topic_feed_for(spark, data_dir)
     work = new_work_dir(spark, "stream")
     run = StreamRun(f"{work}/metrics")
-    cuts = [0, len(feed.slices)] if stop_after is None else [0, min(stop_after, len(feed.slices)), len(feed.slices)]
-    for lo, hi in zip(cuts, cuts[1:]):
+    n = len(feed.slices)
+    cuts = [0, n] if stop_after is None else [0, min(stop_after, n), n]
+    for i, (lo, hi) in enumerate(zip(cuts, cuts[1:])):
         feed.stage(spark, staged, start=lo, upto=hi)
-        source = read_feed(spark, feed)
-        query = D.detect_bursts_stream(source, run.metrics_path, f"{work}/checkpoints", preset, name, trigger=None)
-        run.progress.extend(_run(query))
+        drill = interrupt_at if i == 0 else None
+        query = D.detect_bursts_stream(
+            read_feed(spark, feed), run.metrics_path, f"{work}/checkpoints", preset, name, trigger=None,
+            interrupt_at=drill,
+        )
+        run.progress.extend(_run(query, interrupted_ok=drill is not None))
     return run
 
 
@@ -100,9 +121,9 @@ def append_window_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def restart_stream_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The detector stopped part-way and resumed from its checkpoint."""
-    feed_len = None
-    run = run_topic_detector(spark, data_dir, stop_after=feed_len or 6)
+    """The detector stopped part-way (right after writing a batch it had not
+    yet committed) and resumed from its checkpoint until all input is read."""
+    run = run_topic_detector(spark, data_dir, stop_after=RESTART_AFTER, interrupt_at=RESTART_AFTER - 2)
     return _as_text(compacted_windows(spark, run))
 
 

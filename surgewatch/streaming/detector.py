@@ -64,6 +64,26 @@ class MetricsSink:
         store.append_batch(flatten_windows(batch), self.path, batch_id, self.stream)
 
 
+class InterruptedAfterWrite(RuntimeError):
+    """Raised by a recovery drill after a batch is written but not committed."""
+
+
+class InterruptingSink:
+    """Recovery drill: write batch ``fail_at`` through ``sink``, then fail
+    before Spark commits it, as a crash between the sink write and the
+    checkpoint commit would. On resume Spark runs that batch again and the
+    sink must replace its rows rather than add to them."""
+
+    def __init__(self, sink, fail_at: int):
+        self.sink = sink
+        self.fail_at = fail_at
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        self.sink(batch, batch_id)
+        if batch_id == self.fail_at:
+            raise InterruptedAfterWrite(f"stopped after writing batch {batch_id}")
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -116,11 +136,13 @@ def detect_bursts_stream(
     reset: bool = False,
     trigger: str | None = "tuned",
     payload: str = "value",
+    interrupt_at: int | None = None,
 ):
     """Keep the metrics changelog current from a stream of event payloads.
 
     Creates the changelog when missing; ``reset`` empties it and starts a new
     checkpoint lineage together, since batch ids restart with a checkpoint.
+    ``interrupt_at`` runs a recovery drill (see ``InterruptingSink``).
     Returns the running ``StreamingQuery``.
     """
     spark = source.sparkSession
@@ -133,4 +155,7 @@ def detect_bursts_stream(
         kept_events(source, preset, payload), preset.window_duration, preset.slide_duration, preset.watermark_delay
     )
     interval = preset.trigger_interval if trigger == "tuned" else trigger
-    return start_checkpointed(counts, MetricsSink(metrics_path, stream_name), checkpoint, interval)
+    sink = MetricsSink(metrics_path, stream_name)
+    if interrupt_at is not None:
+        sink = InterruptingSink(sink, interrupt_at)
+    return start_checkpointed(counts, sink, checkpoint, interval)
