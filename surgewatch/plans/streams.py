@@ -25,9 +25,9 @@ from surgewatch.streaming import detector as D
 from surgewatch.streaming.replay import Feed, file_feed, topic_feed
 from surgewatch.streaming.sources import read_feed
 
-REPLAY_SLICE = "1 hour"
+REPLAY_SLICE = "2 hours"
 # Slices read before the recovery drill stops the detector.
-RESTART_AFTER = 8
+RESTART_AFTER = 5
 
 
 @dataclass
