@@ -10,11 +10,16 @@ group limit before the shuffle and only N rows per stream cross it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from surgewatch.config import TUNED, Preset
 from surgewatch.functions.counts import count_value, window_end_valid
+from surgewatch.operators.sequence import previous_values, running_kth_smallest
+
+# Leading characters of a window end that name its hour: the chunk of ordered
+# per-stream analytics.
+HOUR_PREFIX = 13
 
 
 def clean_metrics(df: DataFrame) -> DataFrame:
@@ -38,16 +43,32 @@ def _by_end(desc: bool = False):
     return Window.partitionBy("stream").orderBy(order)
 
 
-def window_deltas(compacted: DataFrame) -> DataFrame:
+def end_bucket(width_chars: int = HOUR_PREFIX) -> Column:
+    """Chunk of a ``yyyy-MM-dd HH:mm:ss`` window end: its leading characters
+    (13 = the hour), which sort like the ends themselves."""
+    return F.substring(F.col("window_end"), 1, width_chars)
+
+
+def window_deltas(compacted: DataFrame, bucket: Column | None = None) -> DataFrame:
     """Each window's count minus the previous stored window's count (0 before
-    the first); "previous" is the next smaller window end present."""
-    return compacted.withColumn("delta", F.col("count") - F.lag("count", 1, 0).over(_by_end()))
+    the first); "previous" is the next smaller window end present.
+
+    The previous count is found per hour of window ends with a carry between
+    hours, so a stream with a long history is not ordered in one task.
+    """
+    prev = previous_values(compacted, ["stream"], "window_end", "count", 1, bucket if bucket is not None else end_bucket())
+    return prev.withColumn("delta", F.col("count") - F.coalesce(F.col("previous")[0], F.lit(0))).drop("previous")
 
 
-def recent_peaks(compacted: DataFrame, lookback: int = 3) -> DataFrame:
+def recent_peaks(compacted: DataFrame, lookback: int = 3, bucket: Column | None = None) -> DataFrame:
     """Largest count of each window and the ``lookback - 1`` stored windows before it."""
-    frame = _by_end().rowsBetween(1 - lookback, 0)
-    return compacted.withColumn("recent_peak", F.max("count").over(frame))
+    if lookback <= 1:
+        return compacted.withColumn("recent_peak", F.col("count"))
+    prev = previous_values(
+        compacted, ["stream"], "window_end", "count", lookback - 1, bucket if bucket is not None else end_bucket()
+    )
+    peak = F.greatest(F.col("count"), *[F.col("previous")[i] for i in range(lookback - 1)])
+    return prev.withColumn("recent_peak", peak).drop("previous")
 
 
 def newest_windows(compacted: DataFrame, n: int) -> DataFrame:
@@ -66,8 +87,9 @@ def dashboard_series(compacted: DataFrame, preset: Preset = TUNED) -> DataFrame:
     whether the peak is above the threshold. Windows outside the kept set do
     not count as previous."""
     kept = newest_windows(compacted, preset.windows_kept).drop("age")
-    kept = window_deltas(kept)
-    kept = recent_peaks(kept, preset.alert_lookback)
+    # At most windows_kept rows per stream: one chunk each.
+    kept = window_deltas(kept, F.lit(0))
+    kept = recent_peaks(kept, preset.alert_lookback, F.lit(0))
     return kept.withColumn("above", F.col("recent_peak") > F.lit(preset.threshold))
 
 
@@ -115,7 +137,7 @@ def _evaluate(top: DataFrame, keys: list[str], preset: Preset) -> DataFrame:
     )
 
 
-def alert_history(log: DataFrame, preset: Preset = TUNED) -> DataFrame:
+def alert_history(log: DataFrame, preset: Preset = TUNED, bucket_chars: int = HOUR_PREFIX) -> DataFrame:
     """The live alert rule as it stood after every batch of every stream.
 
     For batch ``b`` the rule reads the changelog rows with ``batch_id <= b``.
@@ -134,14 +156,10 @@ def alert_history(log: DataFrame, preset: Preset = TUNED) -> DataFrame:
     per_batch = clean.groupBy("stream", "window_end", "batch_id").agg(F.max("count").alias("bmax"))
     first = per_batch.groupBy("stream", "window_end").agg(F.min("batch_id").alias("f"))
 
-    desc = Window.partitionBy("stream").orderBy(F.col("window_end").desc())
-    upto = desc.rowsBetween(Window.unboundedPreceding, 0)
-    level = first.withColumn("_p1", F.min("f").over(upto))
-    for j in range(2, k + 1):
-        before = F.lag(f"_p{j - 1}").over(desc)
-        level = level.withColumn(f"_c{j}", F.when(before.isNotNull(), F.greatest(F.col("f"), before)))
-        level = level.withColumn(f"_p{j}", F.min(f"_c{j}").over(upto))
-    spans = level.select("stream", "window_end", "f", F.lag(f"_p{k}").over(desc).alias("until"))
+    spans = running_kth_smallest(
+        first, ["stream"], [F.col("window_end").desc()], "f", k, end_bucket(bucket_chars), descending=True,
+        out="until",
+    ).select("stream", "window_end", "f", "until")
 
     last_batch = log.groupBy("stream").agg((F.max("batch_id") + 1).alias("_stop"))
     by_window = Window.partitionBy("stream", "window_end").orderBy("batch_id")

@@ -125,3 +125,111 @@ def number_lines(lines: DataFrame) -> DataFrame:
         line_no.alias("line_no"),
         "value",
     )
+
+
+def previous_values(
+    df: DataFrame,
+    part_cols: list[str],
+    order_col: str,
+    value_col: str,
+    k: int,
+    chunk: Column,
+    out: str = "previous",
+) -> DataFrame:
+    """Add ``out``: the ``k`` values of ``value_col`` before each row (most
+    recent first, null where there are fewer) per partition in ``order_col``
+    order, where ``order_col`` is unique within a partition.
+
+    Rows are grouped into chunks by the ``chunk`` expression, which must rise
+    with ``order_col``. The last ``k`` rows of each chunk are copied, as
+    pseudo-rows, into the next ``k`` non-empty chunks; a window per chunk then
+    sees every row it needs, so no partition is ordered whole. Only the
+    per-chunk tails (``k`` rows per chunk) are ordered across chunks.
+    """
+    rows = df.withColumn("_chunk", chunk)
+    tail_order = Window.partitionBy(*part_cols, "_chunk").orderBy(F.col(order_col).desc())
+    tails = (
+        rows.withColumn("_r", F.row_number().over(tail_order))
+        .where(F.col("_r") <= F.lit(k))
+        .select(*part_cols, "_chunk", order_col, value_col)
+    )
+    chunks = tails.select(*part_cols, "_chunk").distinct()
+    following = Window.partitionBy(*part_cols).orderBy("_chunk")
+    targets = chunks.select(
+        *part_cols, "_chunk", F.array(*[F.lead("_chunk", i).over(following) for i in range(1, k + 1)]).alias("_to")
+    )
+    pseudo = tails.join(targets, [*part_cols, "_chunk"]).select(
+        *part_cols,
+        F.explode(F.filter(F.col("_to"), lambda c: c.isNotNull())).alias("_target"),
+        order_col,
+        value_col,
+        F.lit(True).alias("_pseudo"),
+    )
+    real = rows.withColumn("_target", F.col("_chunk")).withColumn("_pseudo", F.lit(False)).drop("_chunk")
+    both = real.unionByName(pseudo, allowMissingColumns=True)
+    w = Window.partitionBy(*part_cols, "_target").orderBy(order_col)
+    both = both.withColumn(out, F.array(*[F.lag(value_col, i).over(w) for i in range(1, k + 1)]))
+    return both.where(~F.col("_pseudo")).drop("_target", "_pseudo")
+
+
+def running_kth_smallest(
+    df: DataFrame,
+    part_cols: list[str],
+    order: list[Column],
+    value_col: str,
+    k: int,
+    chunk: Column,
+    descending: bool = False,
+    out: str = "kth_before",
+) -> DataFrame:
+    """Add ``out``: the k-th smallest ``value_col`` among the rows before each
+    row of its partition in ``order`` (null while fewer than ``k`` precede).
+
+    The j-th smallest of a prefix is the least of ``max(x_i, (j-1)-th
+    smallest before i)`` over its rows, so ``k`` cascaded running minima give
+    it exactly. Rows are grouped into chunks (``chunk``, which sorts like
+    ``order``, or in reverse when ``descending``). Each chunk starts with
+    pseudo-rows holding the ``k`` smallest values of all earlier chunks,
+    taken from per-chunk summaries of ``k`` rows, so the window per chunk
+    gives the partition-wide answer.
+    """
+    rows = df.withColumn("_chunk", chunk).withColumn("_chunk_key", F.col("_chunk"))
+    key = F.col("_chunk_key").desc() if descending else F.col("_chunk_key")
+    small = Window.partitionBy(*part_cols, "_chunk").orderBy(F.col(value_col))
+    summary = (
+        rows.withColumn("_r", F.row_number().over(small))
+        .where(F.col("_r") <= F.lit(k))
+        .select(*part_cols, "_chunk", "_chunk_key", "_r", value_col)
+    )
+    # k smallest of all earlier chunks: the cascade over the summaries, read
+    # at the end of each chunk and handed to the next chunk.
+    by_chunk = Window.partitionBy(*part_cols).orderBy(key, "_r")
+    cascaded = _cascade(summary, by_chunk, value_col, k)
+    ends = cascaded.withColumn(
+        "_last", F.row_number().over(Window.partitionBy(*part_cols, "_chunk").orderBy(F.col("_r").desc()))
+    ).where(F.col("_last") == 1)
+    ends = ends.select(*part_cols, "_chunk", "_chunk_key", F.array(*[F.col(f"_p{j}") for j in range(1, k + 1)]).alias("_set"))
+    carry = ends.select(
+        *part_cols, "_chunk",
+        F.lag("_set").over(Window.partitionBy(*part_cols).orderBy(key)).alias("_carry"),
+    ).where(F.col("_carry").isNotNull())
+    pseudo = carry.select(
+        *part_cols, "_chunk", F.explode(F.filter("_carry", lambda v: v.isNotNull())).alias(value_col),
+        F.lit(True).alias("_pseudo"),
+    )
+    real = rows.drop("_chunk_key").withColumn("_pseudo", F.lit(False))
+    both = real.unionByName(pseudo, allowMissingColumns=True)
+    w = Window.partitionBy(*part_cols, "_chunk").orderBy(F.col("_pseudo").desc(), *order)
+    both = _cascade(both, w, value_col, k)
+    both = both.withColumn(out, F.lag(f"_p{k}").over(w))
+    return both.where(~F.col("_pseudo")).drop("_chunk", "_pseudo", *[f"_p{j}" for j in range(1, k + 1)], *[f"_c{j}" for j in range(2, k + 1)])
+
+
+def _cascade(df: DataFrame, w, value_col: str, k: int) -> DataFrame:
+    upto = w.rowsBetween(Window.unboundedPreceding, 0)
+    out = df.withColumn("_p1", F.min(value_col).over(upto))
+    for j in range(2, k + 1):
+        before = F.lag(f"_p{j - 1}").over(w)
+        out = out.withColumn(f"_c{j}", F.when(before.isNotNull(), F.greatest(F.col(value_col), before)))
+        out = out.withColumn(f"_p{j}", F.min(f"_c{j}").over(upto))
+    return out

@@ -155,3 +155,17 @@ def test_empty_batch_leaves_nothing(spark, scratch):
     assert store.append_batch(empty, path, 7, "s") == 0
     assert not os.path.exists(store.partition_path(path, "s", 7))
     assert store.read_window_metrics(spark, path).count() == 0
+
+
+def test_fine_chunks_give_the_same_history(spark, data_root):
+    sf_dir = os.path.join(data_root, "odd")
+    log = alerts.metrics_log(spark, sf_dir)
+    hourly = sorted(map(tuple, M.alert_history(log, TUNED).collect()))
+    fine = sorted(map(tuple, M.alert_history(log, TUNED, bucket_chars=18).collect()))
+    assert fine == hourly
+    compacted = M.compact_metrics(log)
+    by_hour = sorted(map(tuple, M.recent_peaks(M.window_deltas(compacted)).collect()))
+    by_10s = M.recent_peaks(M.window_deltas(compacted, M.end_bucket(18)), 3, M.end_bucket(18))
+    assert sorted(map(tuple, by_10s.collect())) == by_hour
+    one_chunk = M.recent_peaks(M.window_deltas(compacted, F.lit(0)), 3, F.lit(0))
+    assert sorted(map(tuple, one_chunk.collect())) == by_hour
