@@ -126,22 +126,40 @@ def threshold_sweep(counts: DataFrame, thresholds: Iterable[int] = (50, 100, 200
     )
 
 
-def anomaly_episodes(counts: DataFrame, threshold: int = 300) -> DataFrame:
+def anomaly_episodes(counts: DataFrame, threshold: int = 300, chunk: str = "hour") -> DataFrame:
     """Group windows above the threshold into episodes.
 
     Windows ordered by start join the current episode while their start is not
-    after the largest end seen so far; otherwise a new episode begins. Only the
-    anomalous windows enter the ordered pass, which is a global running max
-    over them; they are few compared to the series.
+    after the largest end seen so far; otherwise a new episode begins. Both
+    running values (largest end so far, start of the current episode) are
+    computed per ``chunk`` of window starts, with one carry row per earlier
+    chunk, so no single task orders the whole series.
     """
-    hot = counts.where(F.col("count") > F.lit(threshold)).select("window_start", "window_end", "count")
-    w = Window.orderBy("window_start")
-    prev_end = F.max("window_end").over(w.rowsBetween(Window.unboundedPreceding, -1))
-    marked = hot.withColumn(
-        "new_episode", F.when(prev_end.isNull() | (F.col("window_start") > prev_end), 1).otherwise(0)
-    ).withColumn("episode", F.sum("new_episode").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    return marked.groupBy("episode").agg(
-        F.min("window_start").alias("s"),
+    hot = counts.where(F.col("count") > F.lit(threshold)).select(
+        "window_start", "window_end", "count", F.date_trunc(chunk, "window_start").alias("_chunk")
+    )
+    in_chunk = Window.partitionBy("_chunk").orderBy("window_start")
+    before = in_chunk.rowsBetween(Window.unboundedPreceding, -1)
+    hot = hot.withColumn("_end_before", F.max("window_end").over(before))
+    chunk_ends = hot.groupBy("_chunk").agg(F.max("window_end").alias("_chunk_end"))
+    ends_before = chunk_ends.select(
+        "_chunk",
+        F.max("_chunk_end").over(Window.orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)).alias("_carry_end"),
+    )
+    hot = hot.join(ends_before, "_chunk")
+    prev_end = F.greatest(F.col("_end_before"), F.col("_carry_end"))
+    hot = hot.withColumn(
+        "_opens", F.when(prev_end.isNull() | (F.col("window_start") > prev_end), F.col("window_start"))
+    )
+    hot = hot.withColumn("_opened", F.max("_opens").over(in_chunk.rowsBetween(Window.unboundedPreceding, 0)))
+    chunk_opens = hot.groupBy("_chunk").agg(F.max("_opens").alias("_chunk_open"))
+    opens_before = chunk_opens.select(
+        "_chunk",
+        F.max("_chunk_open").over(Window.orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)).alias("_carry_open"),
+    )
+    hot = hot.join(opens_before, "_chunk")
+    episode = F.coalesce(F.col("_opened"), F.col("_carry_open"))
+    return hot.groupBy(episode.alias("s")).agg(
         F.max("window_end").alias("e"),
         F.count(F.lit(1)).alias("windows"),
         F.max("count").alias("peak"),

@@ -102,3 +102,25 @@ def test_backtest_drills_match_recount(spark, data_root):
             F.max("count")
         ).collect()[0][0] or 0
         assert got[d.drill_id] == (peak, peak > 300)
+
+
+def test_episodes_across_chunks_match_a_single_pass(spark):
+    rng = random.Random(3)
+    seconds = []
+    for _ in range(40):
+        at = rng.uniform(0, 3 * 3600)
+        seconds += [at] * rng.choice([301, 500])
+        if rng.random() < 0.4:
+            seconds += [at + rng.choice([4, 9, 10, 11, 30])] * 320
+    series = win.sliding_window_counts(_times(spark, seconds))
+    hot = sorted((r.window_start, r.window_end, r["count"]) for r in series.where("count > 300").collect())
+    expected, cur = [], None
+    for s, e, c in hot:
+        if cur is None or s > cur[1]:
+            cur = [s, e, 0, 0]
+            expected.append(cur)
+        cur[1], cur[2], cur[3] = max(cur[1], e), cur[2] + 1, max(cur[3], c)
+    expected = sorted((s.strftime("%Y-%m-%d %H:%M:%S"), e.strftime("%Y-%m-%d %H:%M:%S"), n, p) for s, e, n, p in expected)
+    for chunk in ("hour", "minute"):
+        got = sorted(map(tuple, win.anomaly_episodes(series, 300, chunk).collect()))
+        assert got == expected
