@@ -139,3 +139,11 @@ SELECT stream,
   max(CASE WHEN age <= 3 THEN "count" END) > 300 AS is_alert
 FROM kept GROUP BY stream"""
 READ_WINDOW_METRICS_SQL = "SELECT stream, window_start, window_end, \"count\", batch_id FROM metrics_log"
+
+
+def alert_history_by_preset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The alert state of every stream as of each batch under each preset."""
+    log = metrics_log(spark, data_dir)
+    presets = presets_from_table(files.read_table(spark, data_dir, "presets"))
+    parts = [M.alert_history(log, p).select(F.lit(p.name).alias("preset"), "*") for p in presets]
+    return union_events(*parts)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from surgewatch.config import spread, table_path
 from surgewatch.operators.events import decode_events
+from surgewatch.operators.sequence import number_lines
 from surgewatch.schema import EVENT_FIELDS, EVENT_SCHEMA
 
 
@@ -33,14 +34,13 @@ def read_text_log(spark: SparkSession, path: str) -> DataFrame:
     split, so no global sort is needed to number lines. ``line_no`` is made
     1-based per file with a window over (file, split) summaries only.
     """
-    lines = spark.read.text(path).select(
+    # Lines end at "\n" only, so a carriage return inside a line is kept.
+    lines = spark.read.option("lineSep", "\n").text(path).select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("mid"),
         "value",
     )
-    from surgewatch.operators.sequence import number_lines
-
     return number_lines(lines)
 
 

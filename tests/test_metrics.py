@@ -169,3 +169,16 @@ def test_fine_chunks_give_the_same_history(spark, data_root):
     assert sorted(map(tuple, by_10s.collect())) == by_hour
     one_chunk = M.recent_peaks(M.window_deltas(compacted, F.lit(0)), 3, F.lit(0))
     assert sorted(map(tuple, one_chunk.collect())) == by_hour
+
+
+def test_alert_history_under_the_initial_preset(spark, data_root):
+    sf_dir = os.path.join(data_root, "odd")
+    raw = duckdb.connect().execute(f"SELECT * FROM '{sf_dir}/metrics_log.parquet'").df()
+    expected = _alert_history_brute_force(
+        raw.copy(), raw[["stream", "batch_id"]].drop_duplicates(), keep=60, lookback=1, threshold=500
+    )
+    got = {
+        (r.stream, r.batch_id): tuple(r[3:])
+        for r in alerts.alert_history_by_preset(spark, sf_dir).where("preset = 'initial'").collect()
+    }
+    assert got == expected
