@@ -67,8 +67,8 @@ def decode_events(
 
 
 def is_json_object(payload: Column) -> Column:
-    """True when the payload is a well-formed JSON object."""
-    return F.json_object_keys(payload.cast("string")).isNotNull()
+    """True when the payload is valid UTF-8 holding a well-formed JSON object."""
+    return F.json_object_keys(payload_text(payload)).isNotNull()
 
 
 def encoded(fields: Iterable[Column] | None = None) -> Column:

@@ -21,15 +21,17 @@ SPEED_UP = 2.0
 
 
 def _objects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Landed lines that are JSON objects, with their field map and gap."""
+    """Landed lines that are JSON objects, with their recorded gap."""
     use_utc(spark)
     lines = spread(spark.read.parquet(table_path(data_dir, "event_lines")))
-    with_map = lines.select("line_id", "file_name", "value", ev.payload_map(F.col("value")).alias("fields"))
-    objects = with_map.where(F.col("fields").isNotNull())
-    return objects.withColumn("delta_t", ev.decoded(F.col("value")).getField("delta_t"))
+    gap = ev.decoded(F.col("value"), ["delta_t"]).getField("delta_t")
+    return lines.where(ev.is_json_object(F.col("value"))).select("line_id", "file_name", "value", gap.alias("delta_t"))
 
 
 def replay_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Kept lines re-stamped per file. The lines are written once to the work
+    area, so the per-chunk summaries and the rows read them without parsing
+    the payloads twice."""
     rows = materialize(_objects(spark, data_dir), "replay-objects")
     return _rebase(rows, REPLAY_START, SPEED_UP, "delta_t", "file_name", "line_id")
 
@@ -40,7 +42,8 @@ def rebase_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _message(rows: DataFrame) -> DataFrame:
-    value = ev.with_field(F.col("fields"), "timestamp_iso", text_micros(F.col("event_time")))
+    fields = ev.payload_map(F.col("value"))
+    value = ev.with_field(fields, "timestamp_iso", text_micros(F.col("event_time")))
     return rows.select("line_id", "event_time", F.encode(value, "UTF-8").alias("value"))
 
 
@@ -69,7 +72,7 @@ def replay_with_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def replayed_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sliding-window traffic of the replayed timeline (filtered, counted)."""
-    rows = replay_rows(spark, data_dir).withColumn("url", ev.decoded(F.col("value")).getField("url"))
+    rows = replay_rows(spark, data_dir).withColumn("url", ev.decoded(F.col("value"), ["url"]).getField("url"))
     kept = ev.filter_static_assets(rows.select("url", "event_time"), TUNED.static_suffixes)
     series = win.sliding_window_counts(kept, TUNED.window_duration, TUNED.slide_duration)
     return win.flatten_windows(series)
