@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from surgewatch.config import TUNED, Preset
+from surgewatch.functions.pinning import pinned
 from surgewatch.operators import events as ev
 from surgewatch.operators.windows import flatten_windows
 from surgewatch.sources import metrics_store as store
@@ -30,7 +31,7 @@ def with_late_data_bound(stream: DataFrame, delay: str = "30 seconds", col: str
 def kept_events(stream: DataFrame, preset: Preset = TUNED, payload: str = "value") -> DataFrame:
     """Decode payloads, derive event time and drop static assets and rows
     without a time; only ``event_time`` is kept (column pruning)."""
-    decoded = stream.select(ev.decoded(F.col(payload)).alias("_e"))
+    decoded = stream.select(pinned(ev.decoded(F.col(payload), ["timestamp_iso", "url"])).alias("_e"))
     rows = decoded.select(F.col("_e.url").alias("url"), F.col("_e.timestamp_iso").alias("timestamp_iso"))
     rows = ev.with_event_time(ev.filter_static_assets(rows, preset.static_suffixes))
     return rows.where(F.col("event_time").isNotNull()).select("event_time")
