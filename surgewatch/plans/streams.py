@@ -99,13 +99,9 @@ def compacted_windows(spark: SparkSession, run: StreamRun) -> DataFrame:
     )
 
 
-def _as_text(df: DataFrame) -> DataFrame:
-    return flatten_windows(df)
-
-
 def detect_bursts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic into the metrics changelog; the compacted metrics."""
-    return _as_text(compacted_windows(spark, run_topic_detector(spark, data_dir)))
+    return flatten_windows(compacted_windows(spark, run_topic_detector(spark, data_dir)))
 
 
 def stream_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,13 +120,13 @@ def restart_stream_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The detector stopped part-way (right after writing a batch it had not
     yet committed) and resumed from its checkpoint until all input is read."""
     run = run_topic_detector(spark, data_dir, stop_after=RESTART_AFTER, interrupt_at=RESTART_AFTER - 2)
-    return _as_text(compacted_windows(spark, run))
+    return flatten_windows(compacted_windows(spark, run))
 
 
 def stream_threshold_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Windows whose streamed running total exceeds the threshold."""
     counts = compacted_windows(spark, run_topic_detector(spark, data_dir))
-    return _as_text(counts.where(F.col("count") > F.lit(TUNED.threshold)))
+    return flatten_windows(counts.where(F.col("count") > F.lit(TUNED.threshold)))
 
 
 def _batch_and_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -280,7 +276,7 @@ def detect_bursts_file_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     metrics = f"{work}/metrics"
     query = D.detect_bursts_stream(read_feed(spark, feed), metrics, f"{work}/checkpoints", TUNED, "files", trigger=None)
     _run(query)
-    return _as_text(compacted_windows(spark, StreamRun(metrics)))
+    return flatten_windows(compacted_windows(spark, StreamRun(metrics)))
 
 
 def live_alert_from_topic(spark: SparkSession, data_dir: str) -> DataFrame:
