@@ -132,3 +132,22 @@ def test_closed_windows_are_final_and_complete(spark, data_root):
     for w, low in lower.items():
         if low > 0 and w + 10 <= final_watermark:
             assert w in closed
+
+
+def test_initial_preset_counts_lie_within_its_bounds(spark, data_root):
+    sf_dir = os.path.join(data_root, "sf0.001")
+    upper, lower = _bounds(sf_dir, delay=5)
+    out = streams.stream_counts_by_preset(spark, sf_dir).where("preset = 'initial'").collect()
+    got = {int(r.window_start.timestamp()): r["count"] for r in out}
+    for w, c in got.items():
+        assert lower.get(w, 0) <= c <= upper[w]
+    assert all(w in got for w, low in lower.items() if low > 0)
+
+
+def test_progress_accounts_for_every_record(spark, data_root):
+    sf_dir = os.path.join(data_root, "sf0.001")
+    prog = streams.watermark_progress(spark, sf_dir).collect()
+    total = duckdb.connect().execute(f"SELECT count(*) FROM '{sf_dir}/topic_records.parquet'").fetchone()[0]
+    assert sum(r.records_read for r in prog) == total
+    marks = [r.watermark for r in sorted(prog, key=lambda r: r.batch_id) if r.watermark is not None]
+    assert marks == sorted(marks)
