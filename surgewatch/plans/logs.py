@@ -45,12 +45,17 @@ def preprocess_rows(spark: SparkSession, data_dir: str, keep=("line_id",)) -> Da
     return P.preprocess(access_log(spark, data_dir), keep=keep, stage=_staged)
 
 
-def preprocess_logs(spark: SparkSession, src: DataFrame, dst: str) -> DataFrame:
+def preprocess_logs(spark: SparkSession, src, dst: str) -> DataFrame:
     """Raw lines to event records written as JSON lines at ``dst`` (replacing
     earlier output); returns lines read and kept, counted during the same write
-    with ``observe`` so the log is scanned once."""
+    with ``observe`` so the log is scanned once.
+
+    ``src`` is a DataFrame of lines or the path of an access-log table.
+    """
     from pyspark.sql import Observation
 
+    if isinstance(src, str):
+        src = spread(files.read_access_log(spark, src))
     obs = Observation("ingest")
     flagged = src.observe(
         obs,

@@ -61,6 +61,16 @@ def read_events_json(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(EVENT_SCHEMA).json(path)
 
 
+def stream_event_files(spark: SparkSession, path: str, files_per_trigger: int | None = None) -> DataFrame:
+    """Landed JSON-lines files arriving in a folder, as a stream of the seven
+    event fields. Lines are read as text and decoded like topic payloads, so
+    a line holding an array or a scalar gives nulls instead of rows."""
+    reader = spark.readStream.option("lineSep", "\n")
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", int(files_per_trigger))
+    return decode_events(reader.text(path), "value")
+
+
 def write_event_lines(df: DataFrame, path: str) -> None:
     """Write the seven event fields as JSON lines, replacing the folder's
     earlier contents; nulls are written as JSON null so every line carries all

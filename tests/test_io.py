@@ -90,3 +90,32 @@ def test_replay_with_bursts_adds_each_drill(spark, data_root):
         assert (payload["ip"], payload["method"], payload["url"], payload["status"]) == (d.ip, d.method, d.url, d.status)
         assert payload["delta_t"] == 0.0 and payload["original_time"] is None
         assert r.event_time == d.at
+
+
+def test_preprocess_job_writes_json_and_counts_lines(spark, data_root, scratch):
+    sf_dir = os.path.join(data_root, "odd")
+    out = os.path.join(scratch, "preprocessed")
+    stats = logs.preprocess_logs(spark, os.path.join(sf_dir, "access_log.parquet"), out).collect()[0]
+    expected = logs.ingest_stats(spark, sf_dir).collect()[0]
+    assert (stats.lines_read, stats.lines_kept) == (expected.lines_read, expected.lines_kept)
+    back = files.read_events_json(spark, out)
+    assert _bag(back.collect()) == _bag(logs.preprocess_rows(spark, sf_dir).select(*EVENT_FIELDS).collect())
+
+
+def test_event_file_stream_decodes_like_the_topic(spark, data_root, scratch):
+    sf_dir = os.path.join(data_root, "odd")
+    lines = spark.read.parquet(f"{sf_dir}/event_lines.parquet")
+    folder = os.path.join(scratch, "landing")
+    lines.select("value").write.option("lineSep", "\n").text(folder)
+    out = os.path.join(scratch, "decoded")
+    query = (
+        files.stream_event_files(spark, folder)
+        .writeStream.format("parquet")
+        .option("path", out)
+        .option("checkpointLocation", os.path.join(scratch, "ckpt"))
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    got = spark.read.parquet(out)
+    assert _bag(got.collect()) == _bag(batch.read_event_lines(spark, sf_dir).select(*EVENT_FIELDS).collect())
