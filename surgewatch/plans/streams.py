@@ -279,22 +279,32 @@ def detect_bursts_file_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return flatten_windows(compacted_windows(spark, StreamRun(metrics)))
 
 
-def live_alert_from_topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole live system on the replayed topic: the stream keeps the
-    metrics changelog and, after each write, the alert status per batch."""
-    from surgewatch.streaming.alerts import LiveAlertSink, read_alert_status
+def run_live_alerts(spark: SparkSession, data_dir: str, stream: str = "live") -> tuple[str, str]:
+    """Stream the replayed topic into a metrics changelog and keep the alert
+    status current after each write; returns the changelog and alert folders."""
+    from surgewatch.streaming.alerts import LiveAlertSink
 
     _prepare(spark)
     feed, staged = topic_feed_for(spark, data_dir)
     feed.stage(spark, staged)
     work = new_work_dir(spark, "live")
-    store.create_metrics_table(spark, f"{work}/metrics")
+    metrics, alerts_path = f"{work}/metrics", f"{work}/alerts"
+    store.create_metrics_table(spark, metrics)
     counts = D.stream_window_counts(
         D.kept_events(read_feed(spark, feed)), TUNED.window_duration, TUNED.slide_duration, TUNED.watermark_delay
     )
-    sink = LiveAlertSink(f"{work}/metrics", f"{work}/alerts", TUNED, "live")
+    sink = LiveAlertSink(metrics, alerts_path, TUNED, stream)
     _run(D.start_checkpointed(counts, sink, D.checkpoint_lineage(spark, f"{work}/checkpoints"), None))
-    return read_alert_status(spark, f"{work}/alerts").select(
+    return metrics, alerts_path
+
+
+def live_alert_from_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole live system on the replayed topic: the stream keeps the
+    metrics changelog and, after each write, the alert status per batch."""
+    from surgewatch.streaming.alerts import read_alert_status
+
+    _, alerts_path = run_live_alerts(spark, data_dir)
+    return read_alert_status(spark, alerts_path).select(
         "stream", "batch_id", "latest_window_end", "latest_count", "delta", "recent_peak", "threshold", "is_alert"
     )
 

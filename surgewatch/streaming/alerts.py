@@ -35,7 +35,8 @@ def _write(df: DataFrame, path: str, batch_id: int) -> None:
 
 class LiveAlertSink:
     """``foreachBatch`` callback: append the batch to the metrics changelog,
-    then update the newest-windows snapshot and the alert status."""
+    then update the newest-windows snapshot and the alert status. A batch
+    that writes no metrics leaves both unchanged."""
 
     def __init__(self, metrics_path: str, alerts_path: str, preset: Preset = TUNED, stream: str = "detector"):
         self.metrics_path = metrics_path
@@ -48,7 +49,8 @@ class LiveAlertSink:
         spark = batch.sparkSession
         rows = flatten_windows(batch).persist()
         try:
-            store.append_batch(rows, self.metrics_path, batch_id, self.stream)
+            if store.append_batch(rows, self.metrics_path, batch_id, self.stream) == 0:
+                return
             fresh = rows.select(F.lit(self.stream).alias("stream"), "window_end", "count")
             earlier = [b for b in _batch_ids(spark, self.recent_path) if b < batch_id]
             if earlier:

@@ -151,3 +151,25 @@ def test_progress_accounts_for_every_record(spark, data_root):
     assert sum(r.records_read for r in prog) == total
     marks = [r.watermark for r in sorted(prog, key=lambda r: r.batch_id) if r.watermark is not None]
     assert marks == sorted(marks)
+
+
+def test_live_status_equals_history_of_what_it_wrote(spark, data_root):
+    from surgewatch.operators import metrics as M
+    from surgewatch.streaming.alerts import read_alert_status
+
+    sf_dir = os.path.join(data_root, "sf0.001")
+    metrics, alerts_path = streams.run_live_alerts(spark, sf_dir)
+    live = read_alert_status(spark, alerts_path).select(
+        "stream", "batch_id", "latest_window_end", "latest_count", "delta", "recent_peak", "is_alert"
+    )
+    history = M.alert_history(store.read_window_metrics(spark, metrics), TUNED)
+    assert sorted(map(tuple, live.collect())) == sorted(map(tuple, history.collect()))
+
+
+def test_spread_only_splits_narrow_scans(spark):
+    from surgewatch.config import spread
+
+    one = spark.range(1000).coalesce(1)
+    assert spread(one).rdd.getNumPartitions() == min(spark.sparkContext.defaultParallelism, 16)
+    many = spark.range(1000).repartition(spark.sparkContext.defaultParallelism * 2)
+    assert spread(many).rdd.getNumPartitions() == many.rdd.getNumPartitions()
