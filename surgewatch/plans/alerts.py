@@ -147,3 +147,12 @@ def alert_history_by_preset(spark: SparkSession, data_dir: str) -> DataFrame:
     presets = presets_from_table(files.read_table(spark, data_dir, "presets"))
     parts = [M.alert_history(log, p).select(F.lit(p.name).alias("preset"), "*") for p in presets]
     return union_events(*parts)
+
+DASHBOARD_SERIES_SQL = "WITH " + _KEPT_CTE + """,
+series AS (
+  SELECT stream, window_end, "count",
+    "count" - COALESCE(lag("count") OVER (PARTITION BY stream ORDER BY window_end), 0) AS delta,
+    max("count") OVER (PARTITION BY stream ORDER BY window_end ROWS BETWEEN 2 PRECEDING AND CURRENT ROW) AS recent_peak
+  FROM kept)
+SELECT stream, window_end, "count", delta, recent_peak, recent_peak > 300 AS above FROM series"""
+MERGE_COMPACTED_METRICS_SQL = COMPACT_WINDOW_METRICS_SQL

@@ -24,6 +24,8 @@ CASES = {
     "latest_windows": (alerts.latest_windows, alerts.LATEST_WINDOWS_SQL),
     "traffic_summary": (alerts.traffic_summary, alerts.TRAFFIC_SUMMARY_SQL),
     "alert_status": (alerts.alert_status, alerts.ALERT_STATUS_SQL),
+    "dashboard_series": (alerts.dashboard_series, alerts.DASHBOARD_SERIES_SQL),
+    "merge_compacted_metrics": (alerts.merge_compacted_metrics, alerts.MERGE_COMPACTED_METRICS_SQL),
     "read_window_metrics": (alerts.read_window_metrics, alerts.READ_WINDOW_METRICS_SQL),
 }
 
