@@ -235,3 +235,25 @@ SELECT CAST(t.threshold AS INTEGER) AS threshold,
        (SELECT count(*) FROM series WHERE n > t.threshold) AS windows_above,
        (SELECT COALESCE(max(n), 0) FROM series) AS peak
 FROM (VALUES (50), (100), (200), (300), (500), (1000)) t(threshold)"""
+
+_TOPIC_TIMED_CTE = """
+objects AS (
+  SELECT CASE WHEN json_valid(t) AND json_type(t) = 'OBJECT' THEN t END AS j
+  FROM (SELECT TRY(decode(value)) AS t FROM topic_records WHERE topic = 'access-events')),
+timed AS (
+  SELECT CASE WHEN json_type(j, '$.url') = 'VARCHAR' THEN json_extract_string(j, '$.url') END AS url,
+         CASE WHEN json_type(j, '$.timestamp_iso') = 'VARCHAR'
+              THEN TRY_CAST(trim(json_extract_string(j, '$.timestamp_iso')) AS TIMESTAMPTZ) END AS event_time
+  FROM objects),
+kept AS (
+  SELECT event_time FROM timed
+  WHERE url IS NOT NULL AND NOT suffix(url, '.png') AND NOT suffix(url, '.jpg') AND event_time IS NOT NULL)
+"""
+SLIDING_WINDOW_COUNTS_SQL = "WITH " + _TOPIC_TIMED_CTE + """,
+series AS (SELECT (epoch_us(event_time) // 2000000 - k) * 2 AS s, count(*) AS n FROM kept, range(5) r(k) GROUP BY 1)
+SELECT make_timestamp(s * 1000000) AS window_start, make_timestamp((s + 10) * 1000000) AS window_end, n AS "count"
+FROM series"""
+TUMBLING_WINDOW_COUNTS_SQL = "WITH " + _TOPIC_TIMED_CTE + """,
+series AS (SELECT epoch_us(event_time) // 60000000 AS m, count(*) AS n FROM kept GROUP BY 1)
+SELECT make_timestamp(m * 60000000) AS window_start, make_timestamp((m + 1) * 60000000) AS window_end, n AS "count"
+FROM series"""
