@@ -257,3 +257,24 @@ TUMBLING_WINDOW_COUNTS_SQL = "WITH " + _TOPIC_TIMED_CTE + """,
 series AS (SELECT epoch_us(event_time) // 60000000 AS m, count(*) AS n FROM kept GROUP BY 1)
 SELECT make_timestamp(m * 60000000) AS window_start, make_timestamp((m + 1) * 60000000) AS window_end, n AS "count"
 FROM series"""
+
+BACKTEST_BURST_BATCH_SQL = "WITH " + _TIMED_EVENTS_CTE.replace(
+    "  WHERE url IS NOT NULL AND NOT suffix(url, '.png') AND NOT suffix(url, '.jpg') AND event_time IS NOT NULL),",
+    "  WHERE url IS NOT NULL AND NOT suffix(url, '.png') AND NOT suffix(url, '.jpg') AND event_time IS NOT NULL\n"
+    f"  UNION ALL SELECT TIMESTAMPTZ '{BACKTEST_AT}+00' FROM range({BACKTEST_ROWS})),",
+) + """
+SELECT strftime(make_timestamp(s * 1000000), '%Y-%m-%d %H:%M:%S') AS window_start,
+       strftime(make_timestamp((s + 10) * 1000000), '%Y-%m-%d %H:%M:%S') AS window_end,
+       n AS "count"
+FROM series WHERE n > 300"""
+ANOMALY_EPISODES_SQL = "WITH " + _TIMED_EVENTS_CTE + """,
+hot AS (SELECT s, s + 10 AS e, n FROM series WHERE n > 300),
+marked AS (
+  SELECT *, CASE WHEN max(e) OVER (ORDER BY s ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) >= s
+                 THEN 0 ELSE 1 END AS opens
+  FROM hot),
+grouped AS (SELECT *, sum(opens) OVER (ORDER BY s ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS episode FROM marked)
+SELECT strftime(make_timestamp(min(s) * 1000000), '%Y-%m-%d %H:%M:%S') AS episode_start,
+       strftime(make_timestamp(max(e) * 1000000), '%Y-%m-%d %H:%M:%S') AS episode_end,
+       count(*) AS windows, max(n) AS peak
+FROM grouped GROUP BY episode"""

@@ -16,6 +16,8 @@ CASES = {
     "detect_bursts_batch": (batch.detect_bursts_batch, batch.DETECT_BURSTS_BATCH_SQL),
     "first_windows": (batch.first_windows, batch.FIRST_WINDOWS_SQL),
     "threshold_sweep": (batch.threshold_sweep, batch.THRESHOLD_SWEEP_SQL),
+    "backtest_burst_batch": (batch.backtest_burst_batch, batch.BACKTEST_BURST_BATCH_SQL),
+    "anomaly_episodes": (batch.anomaly_episodes, batch.ANOMALY_EPISODES_SQL),
     "sliding_window_counts": (batch.sliding_window_counts, batch.SLIDING_WINDOW_COUNTS_SQL),
     "tumbling_window_counts": (batch.tumbling_window_counts, batch.TUMBLING_WINDOW_COUNTS_SQL),
     "clean_window_metrics": (alerts.clean_window_metrics, alerts.CLEAN_WINDOW_METRICS_SQL),
