@@ -156,3 +156,16 @@ series AS (
   FROM kept)
 SELECT stream, window_end, "count", delta, recent_peak, recent_peak > 300 AS above FROM series"""
 MERGE_COMPACTED_METRICS_SQL = COMPACT_WINDOW_METRICS_SQL
+ALERT_STATUS_BY_PRESET_SQL = "WITH " + _CLEAN_METRICS_CTE + """,
+ranked AS (SELECT *, row_number() OVER (PARTITION BY stream ORDER BY window_end DESC) AS age FROM compacted),
+evaluated AS (
+  SELECT p.preset, r.stream, p.threshold,
+    max(CASE WHEN age = 1 THEN window_end END) AS latest_window_end,
+    max(CASE WHEN age = 1 THEN "count" END) AS latest_count,
+    max(CASE WHEN age = 2 AND age <= p.windows_kept THEN "count" END) AS prev,
+    max(CASE WHEN age <= p.alert_lookback AND age <= p.windows_kept THEN "count" END) AS recent_peak
+  FROM ranked r CROSS JOIN presets p
+  GROUP BY p.preset, r.stream, p.threshold)
+SELECT preset, stream, latest_window_end, latest_count, latest_count - COALESCE(prev, 0) AS delta,
+       recent_peak, recent_peak > threshold AS is_alert
+FROM evaluated"""

@@ -278,3 +278,45 @@ SELECT strftime(make_timestamp(min(s) * 1000000), '%Y-%m-%d %H:%M:%S') AS episod
        strftime(make_timestamp(max(e) * 1000000), '%Y-%m-%d %H:%M:%S') AS episode_end,
        count(*) AS windows, max(n) AS peak
 FROM grouped GROUP BY episode"""
+
+
+def _decode_sql(json_expr: str) -> str:
+    """DuckDB select list reading the seven event fields from JSON text."""
+    text = [
+        f"CASE WHEN json_type({json_expr}, '$.{f}') = 'VARCHAR' THEN json_extract_string({json_expr}, '$.{f}') END AS {f}"
+        for f in ("ip", "timestamp_iso", "original_time", "method", "url")
+    ]
+    status = (
+        f"CASE WHEN json_type({json_expr}, '$.status') IN ('BIGINT', 'UBIGINT') "
+        f"THEN TRY_CAST(json_extract({json_expr}, '$.status') AS INTEGER) END AS status"
+    )
+    delta = (
+        f"CASE WHEN json_type({json_expr}, '$.delta_t') IN ('BIGINT', 'UBIGINT', 'DOUBLE') "
+        f"THEN CAST(json_extract({json_expr}, '$.delta_t') AS DOUBLE) END AS delta_t"
+    )
+    return ",\n  ".join([*text, status, delta])
+
+
+READ_EVENT_LINES_SQL = f"""
+WITH src AS (
+  SELECT line_id, CASE WHEN json_valid(value) AND json_type(value) = 'OBJECT' THEN value END AS j FROM event_lines)
+SELECT line_id,
+  {_decode_sql("j")}
+FROM src"""
+DECODE_EVENT_PAYLOADS_SQL = f"""
+WITH src AS (
+  SELECT "partition", "offset", CASE WHEN json_valid(t) AND json_type(t) = 'OBJECT' THEN t END AS j
+  FROM (SELECT "partition", "offset", TRY(decode(value)) AS t FROM topic_records WHERE topic = 'access-events'))
+SELECT "partition", "offset",
+  {_decode_sql("j")}
+FROM src"""
+UNION_EVENT_SOURCES_SQL = f"""
+SELECT ip, timestamp_iso, original_time, method, url, status, delta_t FROM ({READ_EVENT_LINES_SQL})
+UNION ALL
+SELECT ip, timestamp_iso, original_time, method, url, status, delta_t FROM ({DECODE_EVENT_PAYLOADS_SQL})"""
+EVENT_TIMES_SQL = f"""
+SELECT line_id, timestamp_iso, CAST(TRY_CAST(trim(timestamp_iso) AS TIMESTAMPTZ) AS TIMESTAMP) AS event_time
+FROM ({READ_EVENT_LINES_SQL})"""
+FILTER_STATIC_ASSETS_SQL = f"""
+SELECT line_id, url FROM ({READ_EVENT_LINES_SQL})
+WHERE url IS NOT NULL AND NOT suffix(url, '.png') AND NOT suffix(url, '.jpg')"""

@@ -8,10 +8,16 @@ import pytest
 
 from surgewatch.plans import alerts, batch
 
-TABLES = ("event_lines", "metrics_log", "topic_records", "access_log")
+TABLES = ("event_lines", "metrics_log", "topic_records", "access_log", "presets")
 
 CASES = {
     "event_count": (batch.event_count, batch.EVENT_COUNT_SQL),
+    "read_event_lines": (batch.read_event_lines, batch.READ_EVENT_LINES_SQL),
+    "decode_event_payloads": (batch.decode_event_payloads, batch.DECODE_EVENT_PAYLOADS_SQL),
+    "union_event_sources": (batch.union_event_sources, batch.UNION_EVENT_SOURCES_SQL),
+    "event_times": (batch.event_times, batch.EVENT_TIMES_SQL),
+    "filter_static_assets": (batch.filter_static_assets, batch.FILTER_STATIC_ASSETS_SQL),
+    "alert_status_by_preset": (alerts.alert_status_by_preset, alerts.ALERT_STATUS_BY_PRESET_SQL),
     "flatten_window_counts": (batch.flatten_window_counts, batch.FLATTEN_WINDOW_COUNTS_SQL),
     "detect_bursts_batch": (batch.detect_bursts_batch, batch.DETECT_BURSTS_BATCH_SQL),
     "first_windows": (batch.first_windows, batch.FIRST_WINDOWS_SQL),
