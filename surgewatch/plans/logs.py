@@ -117,3 +117,24 @@ def detect_bursts_from_raw_logs(spark: SparkSession, data_dir: str) -> DataFrame
     kept = ev.filter_static_assets(rows.select("url", F.col("log_time").alias("event_time")), TUNED.static_suffixes)
     series = win.sliding_window_counts(kept, TUNED.window_duration, TUNED.slide_duration)
     return win.flatten_windows(win.threshold_anomalies(series, TUNED.threshold))
+
+
+# DuckDB statements for the ingest counts, over the access_log table. Its
+# regular expressions read \d and \w as ASCII (the library's take their
+# Unicode meaning); the day/Mon/year layout is checked before the date.
+_KEPT_CTE_SQL = r"""
+m AS (
+  SELECT file_name,
+    regexp_extract(value, '(\d+\.\d+\.\d+\.\d+) - - \[(.*?)\] "(\w+) (.*?) HTTP/1\.\d+" (\d+) (\d+)', 2) AS t,
+    COALESCE(regexp_matches(value, '(\d+\.\d+\.\d+\.\d+) - - \[(.*?)\] "(\w+) (.*?) HTTP/1\.\d+" (\d+) (\d+)'), false) AS ok
+  FROM access_log),
+k AS (
+  SELECT file_name,
+    ok AND regexp_matches(split_part(t, ' ', 1), '^\d{1,2}/[A-Za-z]{3}/\d{4}:\d{1,2}:\d{1,2}:\d{1,2}$')
+       AND try_strptime(split_part(t, ' ', 1), '%d/%b/%Y:%H:%M:%S') IS NOT NULL AS kept
+  FROM m)
+"""
+INGEST_STATS_BY_FILE_SQL = "WITH " + _KEPT_CTE_SQL + """
+SELECT file_name, count(*) AS lines_read, count(*) FILTER (WHERE kept) AS lines_kept FROM k GROUP BY file_name"""
+INGEST_STATS_SQL = "WITH " + _KEPT_CTE_SQL + """
+SELECT count(*) AS lines_read, count(*) FILTER (WHERE kept) AS lines_kept FROM k"""

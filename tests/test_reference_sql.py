@@ -6,12 +6,14 @@ import os
 import duckdb
 import pytest
 
-from surgewatch.plans import alerts, batch
+from surgewatch.plans import alerts, batch, logs
 
 TABLES = ("event_lines", "metrics_log", "topic_records", "access_log", "presets")
 
 CASES = {
     "event_count": (batch.event_count, batch.EVENT_COUNT_SQL),
+    "ingest_stats": (logs.ingest_stats, logs.INGEST_STATS_SQL),
+    "ingest_stats_by_file": (logs.ingest_stats_by_file, logs.INGEST_STATS_BY_FILE_SQL),
     "read_event_lines": (batch.read_event_lines, batch.READ_EVENT_LINES_SQL),
     "decode_event_payloads": (batch.decode_event_payloads, batch.DECODE_EVENT_PAYLOADS_SQL),
     "union_event_sources": (batch.union_event_sources, batch.UNION_EVENT_SOURCES_SQL),
