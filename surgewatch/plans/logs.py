@@ -138,3 +138,41 @@ INGEST_STATS_BY_FILE_SQL = "WITH " + _KEPT_CTE_SQL + """
 SELECT file_name, count(*) AS lines_read, count(*) FILTER (WHERE kept) AS lines_kept FROM k GROUP BY file_name"""
 INGEST_STATS_SQL = "WITH " + _KEPT_CTE_SQL + """
 SELECT count(*) AS lines_read, count(*) FILTER (WHERE kept) AS lines_kept FROM k"""
+
+_PARSED_CTE_SQL = r"""
+g AS (
+  SELECT line_id, file_name, line_no, value,
+    COALESCE(regexp_matches(value, '(\d+\.\d+\.\d+\.\d+) - - \[(.*?)\] "(\w+) (.*?) HTTP/1\.\d+" (\d+) (\d+)'), false) AS ok,
+    regexp_extract(value, '(\d+\.\d+\.\d+\.\d+) - - \[(.*?)\] "(\w+) (.*?) HTTP/1\.\d+" (\d+) (\d+)',
+                   ['ip', 'original_time', 'method', 'url', 'status']) AS f
+  FROM access_log),
+parsed AS (
+  SELECT line_id, file_name, line_no, value, ok, f.ip, f.original_time, f.method, f.url,
+    TRY_CAST(f.status AS INTEGER) AS status,
+    CASE WHEN regexp_matches(split_part(f.original_time, ' ', 1), '^\d{1,2}/[A-Za-z]{3}/\d{4}:\d{1,2}:\d{1,2}:\d{1,2}$')
+         THEN try_strptime(split_part(f.original_time, ' ', 1), '%d/%b/%Y:%H:%M:%S') END AS t
+  FROM g),
+kept AS (
+  SELECT *, strftime(t, '%Y-%m-%dT%H:%M:%S') AS timestamp_iso,
+    COALESCE(greatest(0.0, epoch(t) - epoch(lag(t) OVER (PARTITION BY file_name ORDER BY line_no))), 0.0) AS delta_t
+  FROM parsed WHERE ok AND t IS NOT NULL)
+"""
+PARSE_ACCESS_LINES_SQL = "WITH " + _PARSED_CTE_SQL + """
+SELECT line_id, ip, original_time, method, url, status FROM parsed WHERE ok"""
+PARSE_LOG_TIMES_SQL = "WITH " + _PARSED_CTE_SQL + """
+SELECT line_id, original_time, timestamp_iso FROM kept"""
+PREPROCESS_ACCESS_LOG_SQL = "WITH " + _PARSED_CTE_SQL + """
+SELECT line_id, ip, timestamp_iso, original_time, method, url, status, delta_t FROM kept"""
+INTER_ARRIVAL_TIMES_SQL = "WITH " + _PARSED_CTE_SQL + """
+SELECT line_id, delta_t FROM kept"""
+REJECTED_LINES_SQL = "WITH " + _PARSED_CTE_SQL + """
+SELECT line_id, file_name, value, CASE WHEN NOT ok THEN 'no_match' ELSE 'bad_time' END AS reason
+FROM parsed WHERE NOT ok OR t IS NULL"""
+DETECT_BURSTS_FROM_RAW_LOGS_SQL = "WITH " + _PARSED_CTE_SQL + """,
+series AS (
+  SELECT (CAST(epoch(t) AS BIGINT) // 2 - k) * 2 AS s, count(*) AS n
+  FROM kept, range(5) r(k) WHERE NOT suffix(url, '.png') AND NOT suffix(url, '.jpg') GROUP BY 1)
+SELECT strftime(make_timestamp(s * 1000000), '%Y-%m-%d %H:%M:%S') AS window_start,
+       strftime(make_timestamp((s + 10) * 1000000), '%Y-%m-%d %H:%M:%S') AS window_end,
+       n AS "count"
+FROM series WHERE n > 300"""

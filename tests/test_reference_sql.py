@@ -14,6 +14,12 @@ CASES = {
     "event_count": (batch.event_count, batch.EVENT_COUNT_SQL),
     "ingest_stats": (logs.ingest_stats, logs.INGEST_STATS_SQL),
     "ingest_stats_by_file": (logs.ingest_stats_by_file, logs.INGEST_STATS_BY_FILE_SQL),
+    "parse_access_lines": (logs.parse_access_lines, logs.PARSE_ACCESS_LINES_SQL),
+    "parse_log_times": (logs.parse_log_times, logs.PARSE_LOG_TIMES_SQL),
+    "preprocess_access_log": (logs.preprocess_access_log, logs.PREPROCESS_ACCESS_LOG_SQL),
+    "inter_arrival_times": (logs.inter_arrival_times, logs.INTER_ARRIVAL_TIMES_SQL),
+    "rejected_lines": (logs.rejected_lines, logs.REJECTED_LINES_SQL),
+    "detect_bursts_from_raw_logs": (logs.detect_bursts_from_raw_logs, logs.DETECT_BURSTS_FROM_RAW_LOGS_SQL),
     "read_event_lines": (batch.read_event_lines, batch.READ_EVENT_LINES_SQL),
     "decode_event_payloads": (batch.decode_event_payloads, batch.DECODE_EVENT_PAYLOADS_SQL),
     "union_event_sources": (batch.union_event_sources, batch.UNION_EVENT_SOURCES_SQL),
