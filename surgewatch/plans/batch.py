@@ -320,3 +320,12 @@ FROM ({READ_EVENT_LINES_SQL})"""
 FILTER_STATIC_ASSETS_SQL = f"""
 SELECT line_id, url FROM ({READ_EVENT_LINES_SQL})
 WHERE url IS NOT NULL AND NOT suffix(url, '.png') AND NOT suffix(url, '.jpg')"""
+WRITE_EVENT_LINES_SQL = f"""
+SELECT ip, timestamp_iso, original_time, method, url, status, delta_t FROM ({READ_EVENT_LINES_SQL})"""
+INJECT_BURST_SQL = f"""
+SELECT CAST(NULL AS BIGINT) AS drill_id, ip, timestamp_iso, original_time, method, url, status, delta_t
+FROM ({READ_EVENT_LINES_SQL})
+UNION ALL
+SELECT drill_id, ip, strftime("at", '%Y-%m-%d %H:%M:%S.%f') AS timestamp_iso, CAST(NULL AS VARCHAR) AS original_time,
+       method, url, status, CAST(NULL AS DOUBLE) AS delta_t
+FROM (SELECT *, unnest(range(n)) AS k FROM burst_drills)"""

@@ -176,3 +176,8 @@ SELECT strftime(make_timestamp(s * 1000000), '%Y-%m-%d %H:%M:%S') AS window_star
        strftime(make_timestamp((s + 10) * 1000000), '%Y-%m-%d %H:%M:%S') AS window_end,
        n AS "count"
 FROM series WHERE n > 300"""
+READ_ACCESS_LOG_SQL = "SELECT line_id, file_name, line_no, value FROM access_log"
+WRITE_EVENT_STORE_SQL = "WITH " + _PARSED_CTE_SQL + """
+SELECT line_id, ip, timestamp_iso, original_time, method, url, status, delta_t,
+       CAST(substr(timestamp_iso, 1, 10) AS DATE) AS event_date
+FROM kept"""

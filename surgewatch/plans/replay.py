@@ -97,3 +97,35 @@ def write_event_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     out = new_work_dir(spark, "event-lines")
     files.write_event_lines(files.read_event_lines(spark, table_path(data_dir, "event_lines")), out)
     return spark.read.schema(EVENT_SCHEMA).json(out)
+
+
+# DuckDB statements for the re-stamped timeline over the event_lines table:
+# per file in line order, the origin plus the running sum of gaps (exact
+# decimals; missing, non-numeric or negative gaps count 0) over the speed-up.
+_REBASED_CTE_SQL = f"""
+objects AS (
+  SELECT line_id, file_name, value,
+    CASE WHEN json_type(value, '$.delta_t') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+         THEN TRY_CAST(json_extract(value, '$.delta_t') AS DOUBLE) END AS d
+  FROM event_lines WHERE json_valid(value) AND json_type(value) = 'OBJECT'),
+gaps AS (
+  SELECT *, CASE WHEN d IS NULL OR d < 0 OR isinf(d) OR isnan(d) THEN CAST(0 AS DECIMAL(38, 12))
+                 ELSE CAST(d AS DECIMAL(38, 12)) END AS g
+  FROM objects),
+rebased AS (
+  SELECT line_id, value,
+    make_timestamp(epoch_us(TIMESTAMP '{REPLAY_START}')
+      + CAST(round(sum(g) OVER (PARTITION BY file_name ORDER BY line_id) * 1000000 / {SPEED_UP}) AS BIGINT)) AS event_time
+  FROM gaps)
+"""
+REBASE_TIMELINE_SQL = "WITH " + _REBASED_CTE_SQL + "SELECT line_id, event_time FROM rebased"
+REPLAYED_WINDOW_COUNTS_SQL = "WITH " + _REBASED_CTE_SQL + """,
+kept AS (
+  SELECT event_time FROM rebased
+  WHERE json_type(value, '$.url') = 'VARCHAR' AND NOT suffix(json_extract_string(value, '$.url'), '.png')
+    AND NOT suffix(json_extract_string(value, '$.url'), '.jpg')),
+series AS (SELECT (epoch_us(event_time) // 2000000 - k) * 2 AS s, count(*) AS n FROM kept, range(5) r(k) GROUP BY 1)
+SELECT strftime(make_timestamp(s * 1000000), '%Y-%m-%d %H:%M:%S') AS window_start,
+       strftime(make_timestamp((s + 10) * 1000000), '%Y-%m-%d %H:%M:%S') AS window_end,
+       n AS "count"
+FROM series"""

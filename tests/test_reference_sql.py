@@ -6,12 +6,18 @@ import os
 import duckdb
 import pytest
 
-from surgewatch.plans import alerts, batch, logs
+from surgewatch.plans import alerts, batch, logs, replay
 
-TABLES = ("event_lines", "metrics_log", "topic_records", "access_log", "presets")
+TABLES = ("event_lines", "metrics_log", "topic_records", "access_log", "presets", "burst_drills")
 
 CASES = {
     "event_count": (batch.event_count, batch.EVENT_COUNT_SQL),
+    "read_access_log": (logs.read_access_log, logs.READ_ACCESS_LOG_SQL),
+    "write_event_store": (logs.write_event_store, logs.WRITE_EVENT_STORE_SQL),
+    "write_event_lines": (replay.write_event_lines, batch.WRITE_EVENT_LINES_SQL),
+    "inject_burst": (batch.inject_burst, batch.INJECT_BURST_SQL),
+    "rebase_timeline": (replay.rebase_timeline, replay.REBASE_TIMELINE_SQL),
+    "replayed_window_counts": (replay.replayed_window_counts, replay.REPLAYED_WINDOW_COUNTS_SQL),
     "ingest_stats": (logs.ingest_stats, logs.INGEST_STATS_SQL),
     "ingest_stats_by_file": (logs.ingest_stats_by_file, logs.INGEST_STATS_BY_FILE_SQL),
     "parse_access_lines": (logs.parse_access_lines, logs.PARSE_ACCESS_LINES_SQL),
