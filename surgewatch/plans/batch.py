@@ -329,3 +329,14 @@ UNION ALL
 SELECT drill_id, ip, strftime("at", '%Y-%m-%d %H:%M:%S.%f') AS timestamp_iso, CAST(NULL AS VARCHAR) AS original_time,
        method, url, status, CAST(NULL AS DOUBLE) AS delta_t
 FROM (SELECT *, unnest(range(n)) AS k FROM burst_drills)"""
+BACKTEST_BURST_DRILLS_SQL = "WITH " + _TIMED_EVENTS_CTE + """,
+d AS (SELECT drill_id, n AS rows_added, url AS drill_url, epoch_us("at") // 2000000 AS p FROM burst_drills),
+touched AS (
+  SELECT drill_id, rows_added, (p - k) * 2 AS s,
+    CASE WHEN drill_url IS NOT NULL AND NOT suffix(drill_url, '.png') AND NOT suffix(drill_url, '.jpg')
+         THEN rows_added ELSE 0 END AS added
+  FROM d, range(5) r(k))
+SELECT drill_id, rows_added AS n, max(COALESCE(series.n, 0) + added) AS peak,
+       max(COALESCE(series.n, 0) + added) > 300 AS detected
+FROM touched LEFT JOIN series USING (s)
+GROUP BY drill_id, rows_added"""

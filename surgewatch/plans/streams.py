@@ -331,3 +331,9 @@ def read_topic_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{work}/records").select(
         "topic", "partition", "offset", "timestamp", "timestamp_type", "key", "value"
     )
+
+
+# DuckDB statement for what the topic subscription delivers.
+READ_TOPIC_EVENTS_SQL = """
+SELECT topic, "partition", "offset", CAST("timestamp" AS TIMESTAMP) AS "timestamp", timestamp_type, key, value
+FROM topic_records WHERE topic = 'access-events'"""

@@ -6,12 +6,14 @@ import os
 import duckdb
 import pytest
 
-from surgewatch.plans import alerts, batch, logs, replay
+from surgewatch.plans import alerts, batch, logs, replay, streams
 
 TABLES = ("event_lines", "metrics_log", "topic_records", "access_log", "presets", "burst_drills")
 
 CASES = {
     "event_count": (batch.event_count, batch.EVENT_COUNT_SQL),
+    "backtest_burst_drills": (batch.backtest_burst_drills, batch.BACKTEST_BURST_DRILLS_SQL),
+    "read_topic_events": (streams.read_topic_events, streams.READ_TOPIC_EVENTS_SQL),
     "read_access_log": (logs.read_access_log, logs.READ_ACCESS_LOG_SQL),
     "write_event_store": (logs.write_event_store, logs.WRITE_EVENT_STORE_SQL),
     "write_event_lines": (replay.write_event_lines, batch.WRITE_EVENT_LINES_SQL),
