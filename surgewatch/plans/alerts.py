@@ -169,3 +169,39 @@ evaluated AS (
 SELECT preset, stream, latest_window_end, latest_count, latest_count - COALESCE(prev, 0) AS delta,
        recent_peak, recent_peak > threshold AS is_alert
 FROM evaluated"""
+
+# The alert rule as of every batch, stated by brute force: each batch joined
+# with all rows of its stream up to it.
+_AS_OF_CTE = _CLEAN_METRICS_CTE + """,
+batches AS (SELECT DISTINCT stream, batch_id FROM metrics_log),
+as_of AS (
+  SELECT b.stream, b.batch_id AS as_of, c.window_end, max(c."count") AS "count"
+  FROM batches b JOIN clean c ON c.stream = b.stream AND c.batch_id <= b.batch_id
+  GROUP BY b.stream, b.batch_id, c.window_end),
+aged AS (SELECT *, row_number() OVER (PARTITION BY stream, as_of ORDER BY window_end DESC) AS age FROM as_of)
+"""
+
+
+def _history_sql(keep: str, lookback: str, threshold: str, extra_from: str = "", keys: str = "") -> str:
+    return f"""
+SELECT {keys}stream, as_of AS batch_id,
+  max(CASE WHEN age = 1 THEN window_end END) AS latest_window_end,
+  max(CASE WHEN age = 1 THEN "count" END) AS latest_count,
+  max(CASE WHEN age = 1 THEN "count" END) - COALESCE(max(CASE WHEN age = 2 AND age <= {keep} THEN "count" END), 0) AS delta,
+  max(CASE WHEN age <= {lookback} AND age <= {keep} THEN "count" END) AS recent_peak,
+  max(CASE WHEN age <= {lookback} AND age <= {keep} THEN "count" END) > {threshold} AS is_alert
+FROM aged{extra_from}
+GROUP BY {keys}stream, as_of{", " + threshold if extra_from else ""}"""
+
+
+ALERT_HISTORY_SQL = "WITH " + _AS_OF_CTE + _history_sql("40", "3", "300")
+ALERT_HISTORY_BY_PRESET_SQL = "WITH " + _AS_OF_CTE + _history_sql(
+    "p.windows_kept", "p.alert_lookback", "p.threshold", " CROSS JOIN presets p", "p.preset, "
+).replace("GROUP BY p.preset, stream, as_of", "GROUP BY p.preset, p.windows_kept, p.alert_lookback, stream, as_of")
+MISSED_BURST_AUDIT_SQL = "WITH " + _AS_OF_CTE + """,
+history AS (""" + _history_sql("40", "3", "300") + """),
+bursts AS (SELECT stream, count(*) FILTER (WHERE "count" > 300) AS burst_windows FROM compacted GROUP BY stream),
+alerting AS (SELECT stream, count(*) FILTER (WHERE is_alert) AS alert_batches FROM history GROUP BY stream)
+SELECT b.stream, b.burst_windows, COALESCE(a.alert_batches, 0) AS alert_batches,
+       b.burst_windows > 0 AND COALESCE(a.alert_batches, 0) = 0 AS missed
+FROM bursts b LEFT JOIN alerting a USING (stream)"""

@@ -340,3 +340,27 @@ SELECT drill_id, rows_added AS n, max(COALESCE(series.n, 0) + added) AS peak,
        max(COALESCE(series.n, 0) + added) > 300 AS detected
 FROM touched LEFT JOIN series USING (s)
 GROUP BY drill_id, rows_added"""
+DETECT_BURSTS_BY_PRESET_SQL = """
+WITH objects AS (
+  SELECT CASE WHEN json_valid(value) AND json_type(value) = 'OBJECT' THEN value END AS j FROM event_lines),
+timed AS (
+  SELECT CASE WHEN json_type(j, '$.url') = 'VARCHAR' THEN json_extract_string(j, '$.url') END AS url,
+         CASE WHEN json_type(j, '$.timestamp_iso') = 'VARCHAR'
+              THEN TRY_CAST(trim(json_extract_string(j, '$.timestamp_iso')) AS TIMESTAMPTZ) END AS event_time
+  FROM objects),
+p AS (
+  SELECT preset, threshold, static_suffixes,
+    CAST(epoch(CAST(window_duration AS INTERVAL)) * 1000000 AS BIGINT) AS size_us,
+    CAST(epoch(CAST(slide_duration AS INTERVAL)) * 1000000 AS BIGINT) AS slide_us
+  FROM presets),
+kept AS (
+  SELECT p.*, t.event_time FROM timed t CROSS JOIN p
+  WHERE t.url IS NOT NULL AND t.event_time IS NOT NULL
+    AND len(list_filter(p.static_suffixes, lambda x: suffix(t.url, x))) = 0),
+series AS (
+  SELECT preset, threshold, size_us, slide_us, (epoch_us(event_time) // slide_us - k) * slide_us AS s_us, count(*) AS n
+  FROM kept, LATERAL (SELECT unnest(range(CAST(size_us // slide_us AS BIGINT))) AS k)
+  GROUP BY ALL)
+SELECT preset, strftime(make_timestamp(s_us), '%Y-%m-%d %H:%M:%S') AS window_start,
+       strftime(make_timestamp(s_us + size_us), '%Y-%m-%d %H:%M:%S') AS window_end, n AS "count"
+FROM series WHERE n > threshold"""

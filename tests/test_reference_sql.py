@@ -34,6 +34,10 @@ CASES = {
     "event_times": (batch.event_times, batch.EVENT_TIMES_SQL),
     "filter_static_assets": (batch.filter_static_assets, batch.FILTER_STATIC_ASSETS_SQL),
     "alert_status_by_preset": (alerts.alert_status_by_preset, alerts.ALERT_STATUS_BY_PRESET_SQL),
+    "alert_history": (alerts.alert_history, alerts.ALERT_HISTORY_SQL),
+    "alert_history_by_preset": (alerts.alert_history_by_preset, alerts.ALERT_HISTORY_BY_PRESET_SQL),
+    "missed_burst_audit": (alerts.missed_burst_audit, alerts.MISSED_BURST_AUDIT_SQL),
+    "detect_bursts_by_preset": (batch.detect_bursts_by_preset, batch.DETECT_BURSTS_BY_PRESET_SQL),
     "flatten_window_counts": (batch.flatten_window_counts, batch.FLATTEN_WINDOW_COUNTS_SQL),
     "detect_bursts_batch": (batch.detect_bursts_batch, batch.DETECT_BURSTS_BATCH_SQL),
     "first_windows": (batch.first_windows, batch.FIRST_WINDOWS_SQL),
