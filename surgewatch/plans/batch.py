@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from surgewatch.config import TUNED, Preset, duration_micros, presets_from_table, table_path, use_utc
+from surgewatch.config import TUNED, Preset, duration_micros, materialize, presets_from_table, table_path, use_utc
 from surgewatch.operators import events as ev
 from surgewatch.operators import windows as win
 from surgewatch.schema import EVENT_FIELDS
@@ -138,9 +138,15 @@ def backtest_burst_drills(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def detect_bursts_by_preset(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The batch detector under each preset's window, slide, suffixes and threshold."""
-    events = timed_event_lines(spark, data_dir)
+    """The batch detector under each preset's window, slide, suffixes and threshold.
+
+    The records are decoded once into a narrow table (URL and event time) in
+    the shared work area, which every preset then reads.
+    """
     presets = presets_from_table(files.read_table(spark, data_dir, "presets"))
+    events = timed_event_lines(spark, data_dir).select("url", "event_time")
+    if len(presets) > 1:
+        events = materialize(events, "timed-events")
     parts = [
         detect_bursts(events, p).select(F.lit(p.name).alias("preset"), "window_start", "window_end", "count")
         for p in presets
