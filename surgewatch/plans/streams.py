@@ -65,22 +65,28 @@ def run_topic_detector(
     stop_after: int | None = None,
     name: str = "detector",
     interrupt_at: int | None = None,
+    staged_feed: tuple | None = None,
 ) -> StreamRun:
     """Replay the topic archive through the detector.
 
     With ``stop_after`` the query is stopped once that many slices are read and
     resumed from its checkpoint for the rest. With ``interrupt_at`` it first
     fails right after writing that batch (before the commit), and the resumed
-    run repeats the batch.
+    run repeats the batch. ``staged_feed`` reuses a feed already staged in
+    full (a ``(feed, staging)`` pair), so several runs replay the same files.
     """
     _prepare(spark)
-    feed, staged = topic_feed_for(spark, data_dir)
+    if staged_feed is None:
+        feed, staged = topic_feed_for(spark, data_dir)
+    else:
+        feed, staged = staged_feed
     work = new_work_dir(spark, "stream")
     run = StreamRun(f"{work}/metrics")
     n = len(feed.slices)
     cuts = [0, n] if stop_after is None else [0, min(stop_after, n), n]
     for i, (lo, hi) in enumerate(zip(cuts, cuts[1:])):
-        feed.stage(spark, staged, start=lo, upto=hi)
+        if staged_feed is None:
+            feed.stage(spark, staged, start=lo, upto=hi)
         drill = interrupt_at if i == 0 else None
         query = D.detect_bursts_stream(
             read_feed(spark, feed), run.metrics_path, f"{work}/checkpoints", preset, name, trigger=None,
@@ -259,9 +265,12 @@ def stream_counts_by_preset(spark: SparkSession, data_dir: str) -> DataFrame:
     """The streaming count under each preset's window, slide, delay and
     suffixes, compacted per window."""
     presets = presets_from_table(files.read_table(spark, data_dir, "presets"))
+    _prepare(spark)
+    feed, staged = topic_feed_for(spark, data_dir)
+    feed.stage(spark, staged)
     parts = []
     for p in presets:
-        run = run_topic_detector(spark, data_dir, p, name=f"detector-{p.name}")
+        run = run_topic_detector(spark, data_dir, p, name=f"detector-{p.name}", staged_feed=(feed, staged))
         parts.append(compacted_windows(spark, run).select(F.lit(p.name).alias("preset"), "*"))
     return union_events(*parts)
 
