@@ -175,6 +175,5 @@ def payload_map(payload: Column) -> Column:
 
 def with_field(fields: Column, name: str, text: Column) -> Column:
     """JSON text of a payload map with one field replaced by a string value."""
-    quoted = F.parse_json(F.to_json(F.struct(text.alias("v"))).substr(F.lit(6), F.length(text) + 2))
     kept = F.map_filter(fields, lambda k, v: k != F.lit(name))
-    return F.to_json(F.map_concat(kept, F.create_map(F.lit(name), quoted)))
+    return F.to_json(F.map_concat(kept, F.create_map(F.lit(name), text.cast("variant"))))
