@@ -182,3 +182,15 @@ def test_alert_history_under_the_initial_preset(spark, data_root):
         for r in alerts.alert_history_by_preset(spark, sf_dir).where("preset = 'initial'").collect()
     }
     assert got == expected
+
+
+def test_merge_rewrites_only_touched_streams(spark, scratch):
+    table = os.path.join(scratch, "compacted")
+    both = _log(spark, [("a", "x", "2019-01-22 03:56:52", "4", 0), ("b", "x", "2019-01-22 03:56:52", "9", 0)])
+    store.merge_compacted(spark, both, table)
+    b_dir = os.path.join(table, "stream=b")
+    before = {f: os.path.getmtime(os.path.join(b_dir, f)) for f in os.listdir(b_dir)}
+    later = _log(spark, [("a", "x", "2019-01-22 03:56:52", "7", 1), ("a", "x", "2019-01-22 03:56:54", "2", 1)])
+    merged = sorted(map(tuple, store.merge_compacted(spark, later, table).collect()))
+    assert merged == [("a", "2019-01-22 03:56:52", 7), ("a", "2019-01-22 03:56:54", 2), ("b", "2019-01-22 03:56:52", 9)]
+    assert {f: os.path.getmtime(os.path.join(b_dir, f)) for f in os.listdir(b_dir)} == before
