@@ -59,9 +59,9 @@ class LiveAlertSink:
             recent = M.newest_windows(
                 fresh.groupBy("stream", "window_end").agg(F.max("count").alias("count")), self.preset.windows_kept
             ).drop("age")
-            recent = recent.checkpoint(eager=True)
             _write(recent, self.recent_path, batch_id)
-            _write(M.alert_status(recent, self.preset), self.status_path, batch_id)
+            written = spark.read.parquet(f"{self.recent_path}/batch_id={int(batch_id)}")
+            _write(M.alert_status(written, self.preset), self.status_path, batch_id)
         finally:
             rows.unpersist()
 
