@@ -7,7 +7,6 @@ and planted-burst size; window and slide are the same.
 
 from __future__ import annotations
 
-import os
 import re
 import tempfile
 import uuid
@@ -59,17 +58,16 @@ _UNIT_MICROS = {
 }
 
 
+_PART = r"(\d+)\s*(microsecond|millisecond|second|minute|hour|day)s?"
+
+
 def duration_micros(text: str) -> int:
-    """Length of a duration such as ``"10 seconds"`` or ``"1 minute"`` in microseconds."""
-    total = 0
-    parts = re.findall(r"(\d+)\s*([a-z]+?)s?\b", text.strip().lower())
-    if not parts:
+    """Length of a duration such as ``"10 seconds"`` or ``"1 minute 30 seconds"``
+    in microseconds. Text that is not wholly made of such parts is an error."""
+    plain = text.strip().lower()
+    if not re.fullmatch(rf"{_PART}(\s+{_PART})*", plain):
         raise ValueError(f"not a duration: {text!r}")
-    for amount, unit in parts:
-        if unit not in _UNIT_MICROS:
-            raise ValueError(f"unknown unit in duration {text!r}")
-        total += int(amount) * _UNIT_MICROS[unit]
-    return total
+    return sum(int(amount) * _UNIT_MICROS[unit] for amount, unit in re.findall(_PART, plain))
 
 
 def presets_from_table(df: DataFrame) -> list[Preset]:
@@ -118,42 +116,52 @@ def work_root(spark: SparkSession) -> str:
     return root
 
 
+# Work folders made by this process; only these may be released.
+_made: set[str] = set()
+
+
+def _filesystem(spark: SparkSession, path: str):
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
-    """A new, unique folder below the work root for one run of one job."""
-    root = work_root(spark)
-    if root.startswith("file:"):
-        root = root[len("file:"):]
-    path = f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
+    """A new, unique folder below the work root for one run of one job.
+
+    The folder is made on the file system that the work root names, which is
+    the one Spark writes to.
+    """
+    path = f"{work_root(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
+    fs, hpath = _filesystem(spark, path)
+    fs.mkdirs(hpath)
+    _made.add(path)
     return path
 
 
+def release_work_dir(spark: SparkSession, path: str) -> None:
+    """Remove a folder that ``new_work_dir`` made in this process, once nothing
+    reads it any more. Any other path is left alone."""
+    if path in _made:
+        fs, hpath = _filesystem(spark, path)
+        fs.delete(hpath, True)
+        _made.discard(path)
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Location of a named table in a folder holding one Parquet table per name."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-# At most this many partitions per input split when a scan is spread.
-SPREAD_FACTOR = 16
-
-
 def spread(df: DataFrame) -> DataFrame:
     """Spread a scan that arrives in fewer partitions than the session's
     default parallelism (for example one large row group) before CPU-heavy
     per-row work such as regex parsing or JSON decoding.
 
-    The target is the default parallelism, but at most ``SPREAD_FACTOR``
-    partitions per input split, so a small input on a large cluster is not cut
-    into thousands of tiny tasks. A large input already arrives in many splits
-    and is returned unchanged, so no shuffle is added at scale.
+    A large input already arrives in many splits and is returned unchanged, so
+    no shuffle is added at scale.
     """
-    try:
-        splits = df.rdd.getNumPartitions()
-        target = min(df.sparkSession.sparkContext.defaultParallelism, max(1, splits) * SPREAD_FACTOR)
-    except Exception:
-        return df
-    return df.repartition(target) if splits < target else df
+    target = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
 
 
 def materialize(df: DataFrame, purpose: str) -> DataFrame:

@@ -170,6 +170,6 @@ def test_spread_only_splits_narrow_scans(spark):
     from surgewatch.config import spread
 
     one = spark.range(1000).coalesce(1)
-    assert spread(one).rdd.getNumPartitions() == min(spark.sparkContext.defaultParallelism, 16)
+    assert spread(one).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
     many = spark.range(1000).repartition(spark.sparkContext.defaultParallelism * 2)
     assert spread(many).rdd.getNumPartitions() == many.rdd.getNumPartitions()
