@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from surgewatch.config import table_path
-from surgewatch.llm import repeated_bytes, repeated_words
+from surgewatch.llm import quality, repeated_bytes, repeated_words, simhash, toxicity
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,3 +33,23 @@ def repeated_words_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = repeated_words.remove_repeated_words(_documents(spark, data_dir))
     return rows.select(F.col("id").alias("doc_id"), F.col("n_units").alias("n_words"), _total("count").alias("n_removed"),
                        F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's fingerprint and the smallest document it is linked to."""
+    rows = simhash.near_duplicate_groups(_documents(spark, data_dir))
+    return rows.select(F.col("id").alias("doc_id"), F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
+                       F.col("group").alias("component_id"))
+
+
+def clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and verdict of line-first cleaning for every document."""
+    rows = quality.clean_documents(_documents(spark, data_dir))
+    return rows.select(F.col("id").alias("doc_id"), *quality.COUNTS, "base_failed", "kept", "kept_share")
+
+
+def toxicity_severity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected severity and grade of every document."""
+    docs = _documents(spark, data_dir)
+    model = toxicity.fit_severity(docs, spark.read.parquet(table_path(data_dir, "labels")))
+    return toxicity.score_severity(docs, model).withColumnRenamed("id", "doc_id")
