@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from surgewatch.config import table_path
-from surgewatch.llm import quality, repeated_bytes, repeated_words, simhash, toxicity
+from surgewatch.llm import packing, quality, repeated_bytes, repeated_words, simhash, toxicity
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,3 +53,10 @@ def toxicity_severity(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _documents(spark, data_dir)
     model = toxicity.fit_severity(docs, spark.read.parquet(table_path(data_dir, "labels")))
     return toxicity.score_severity(docs, model).withColumnRenamed("id", "doc_id")
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's tokens placed in training sequences next to similar ones."""
+    rows = packing.pack_documents(_documents(spark, data_dir))
+    return rows.select(F.col("id").alias("doc_id"), "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
+                       F.col("sequence").alias("sequence_id"), "offset")
