@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from surgewatch.config import table_path
-from surgewatch.llm import packing, quality, repeated_bytes, repeated_words, simhash, toxicity
+from surgewatch.llm import neighbours, packing, quality, repeated_bytes, repeated_words, simhash, toxicity
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,3 +60,9 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = packing.pack_documents(_documents(spark, data_dir))
     return rows.select(F.col("id").alias("doc_id"), "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
                        F.col("sequence").alias("sequence_id"), "offset")
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth vector."""
+    rows = neighbours.nearest(spark.read.parquet(table_path(data_dir, "embeddings")), F.col("vec_id") % 20 == 0)
+    return rows.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
