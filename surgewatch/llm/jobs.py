@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from surgewatch.config import table_path
-from surgewatch.llm import neighbours, packing, quality, repeated_bytes, repeated_words, simhash, toxicity
+from surgewatch.llm import licenses, mixing, neighbours, packing, quality, repeated_bytes, repeated_words, secrets, simhash, toxicity
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,3 +66,27 @@ def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth vector."""
     rows = neighbours.nearest(spark.read.parquet(table_path(data_dir, "embeddings")), F.col("vec_id") % 20 == 0)
     return rows.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The license notices that documents hold."""
+    return licenses.find_notices(_documents(spark, data_dir)).withColumnRenamed("id", "doc_id")
+
+
+def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's place in a corpus mixed from all sources."""
+    return mixing.mix_sources(_documents(spark, data_dir)).withColumnRenamed("id", "doc_id")
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where documents hold credentials."""
+    def written(found: Column) -> Column:
+        return F.array_join(F.transform(found, lambda f: F.concat_ws(":", f["kind"], f["start"], f["end"])), ",")
+
+    def many(kind: str) -> Column:
+        return F.size(F.filter("found", lambda f: f["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+
+    base = F.filter("found", lambda f: f["kind"] != "model")
+    return secrets.scan_secrets(_documents(spark, data_dir)).select(
+        F.col("id").alias("doc_id"), many("assign"), many("access"), many("hex"), F.sha2(written(base), 256).alias("base_sha256"),
+        written(F.col("found")).alias("spans"))

@@ -25,6 +25,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 # Most labelled documents used for fitting, and most words weighed.
 MAX_LABELLED = 8000
@@ -166,10 +167,12 @@ def fit_severity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     return SeverityModel(dict(zip(words, weights.tolist())), tuple(thresholds.tolist()), best_cut(chance, toxic))
 
 
-def score_severity(docs: DataFrame, model: SeverityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def score_severity(docs: DataFrame, model: SeverityModel, id_col: str = "doc_id", text_col: str = "text",
+                   payload: list[str] | None = None) -> DataFrame:
     """One row per input row: ``id``, ``severity`` (expected grade, 0 to 3),
     ``grade`` (the highest grade at least as likely as not) and ``toxic`` (a grade
-    above zero is likelier than the model's cut). Null and empty texts hold no words and get what the thresholds
+    above zero is likelier than the model's cut), and the columns of ``payload`` in
+    a struct of that name. Null and empty texts hold no words and get what the thresholds
     alone give, which is close to zero."""
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -178,7 +181,10 @@ def score_severity(docs: DataFrame, model: SeverityModel, id_col: str = "doc_id"
             grades = [int((c >= 0.5).sum()) for c in chances]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([float(c.sum()) for c in chances], pa.float64()), pa.array(grades, pa.int32()),
-                 pa.array([bool(c[0] >= model.cut) for c in chances], pa.bool_())], ["id", "severity", "grade", "toxic"])
+                 pa.array([bool(c[0] >= model.cut) for c in chances], pa.bool_()), *batch.columns[2:]],
+                ["id", "severity", "grade", "toxic", *(["payload"] if payload else [])])
 
-    rows = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).cast("string").alias("text"))
-    return rows.mapInArrow(scored, "id bigint, severity double, grade int, toxic boolean")
+    rows = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).cast("string").alias("text"),
+                       *([F.struct(*payload).alias("payload")] if payload else []))
+    schema = StructType.fromDDL("id bigint, severity double, grade int, toxic boolean")
+    return rows.mapInArrow(scored, schema.add(rows.schema["payload"]) if payload else schema)
