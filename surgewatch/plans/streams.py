@@ -22,12 +22,12 @@ from surgewatch.plans.batch import event_series, timed_topic_events
 from surgewatch.sources import files, topic
 from surgewatch.sources import metrics_store as store
 from surgewatch.streaming import detector as D
-from surgewatch.streaming.replay import Feed, file_feed, topic_feed
+from surgewatch.streaming.replay import Archive, Feed, file_archive, play, topic_archive
 from surgewatch.streaming.sources import read_feed
 
 REPLAY_SLICE = "2 hours"
-# Slices read before the recovery drill stops the detector.
-RESTART_AFTER = 5
+# The batch after whose write the recovery drill stops the detector.
+INTERRUPTED_BATCH = 3
 
 
 @dataclass
@@ -36,64 +36,47 @@ class StreamRun:
     progress: list = field(default_factory=list)
 
 
-def _prepare(spark: SparkSession) -> None:
-    use_utc(spark)
-    spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", "100000")
-
-
-def _run(query, interrupted_ok: bool = False) -> list:
+def _finish(query) -> list | None:
+    """Wait for a query and return its progress reports; None after a drill's interruption."""
     try:
         query.awaitTermination()
     except Exception as err:
-        if not (interrupted_ok and "stopped after writing batch" in str(err)):
-            raise
-    else:
-        if query.exception() is not None:
-            raise RuntimeError(str(query.exception()))
+        if "stopped after writing batch" in str(err):
+            return None
+        raise
     return [json.loads(p.json) for p in query.recentProgress]
 
 
-def topic_feed_for(spark: SparkSession, data_dir: str) -> tuple[Feed, str]:
-    archive = topic.read_topic_archive(spark, table_path(data_dir, "topic_records"))
-    return topic_feed(spark, archive, REPLAY_SLICE)
+def topic_archive_for(spark: SparkSession, data_dir: str) -> Archive:
+    use_utc(spark)
+    return topic_archive(topic.read_topic_archive(spark, table_path(data_dir, "topic_records")), REPLAY_SLICE)
 
 
-def run_topic_detector(
-    spark: SparkSession,
-    data_dir: str,
-    preset: Preset = TUNED,
-    stop_after: int | None = None,
-    name: str = "detector",
-    interrupt_at: int | None = None,
-    staged_feed: tuple | None = None,
+def run_detector(
+    spark: SparkSession, archive: Archive, preset: Preset = TUNED, name: str = "detector", interrupt_at: int | None = None
 ) -> StreamRun:
-    """Replay the topic archive through the detector.
-
-    With ``stop_after`` the query is stopped once that many slices are read and
-    resumed from its checkpoint for the rest. With ``interrupt_at`` it first
-    fails right after writing that batch (before the commit), and the resumed
-    run repeats the batch. ``staged_feed`` reuses a feed already staged in
-    full (a ``(feed, staging)`` pair), so several runs replay the same files.
-    """
-    _prepare(spark)
-    if staged_feed is None:
-        feed, staged = topic_feed_for(spark, data_dir)
-    else:
-        feed, staged = staged_feed
+    """Play an archive through the detector, which stops after every slice and
+    resumes from its checkpoint. With ``interrupt_at`` it fails right after
+    writing that batch (before the commit), and the resumed run repeats it."""
     work = new_work_dir(spark, "stream")
-    run = StreamRun(f"{work}/metrics")
-    n = len(feed.slices)
-    cuts = [0, n] if stop_after is None else [0, min(stop_after, n), n]
-    for i, (lo, hi) in enumerate(zip(cuts, cuts[1:])):
-        if staged_feed is None:
-            feed.stage(spark, staged, start=lo, upto=hi)
-        drill = interrupt_at if i == 0 else None
-        query = D.detect_bursts_stream(
-            read_feed(spark, feed), run.metrics_path, f"{work}/checkpoints", preset, name, trigger=None,
-            interrupt_at=drill,
-        )
-        run.progress.extend(_run(query, interrupted_ok=drill is not None))
-    return run
+    metrics, drills = f"{work}/metrics", [interrupt_at]
+
+    def start(feed: Feed):
+        return D.detect_bursts_stream(
+            read_feed(spark, feed), metrics, f"{work}/checkpoints", preset, name, trigger=None, interrupt_at=drills[-1])
+
+    def finish(query) -> list | None:
+        done = _finish(query)
+        if done is None:
+            drills.append(None)
+        return done
+
+    return StreamRun(metrics, play(spark, archive, start, finish))
+
+
+def run_topic_detector(spark: SparkSession, data_dir: str, preset: Preset = TUNED, interrupt_at: int | None = None) -> StreamRun:
+    """Replay the topic archive through the detector."""
+    return run_detector(spark, topic_archive_for(spark, data_dir), preset, interrupt_at=interrupt_at)
 
 
 def compacted_windows(spark: SparkSession, run: StreamRun) -> DataFrame:
@@ -125,7 +108,7 @@ def append_window_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def restart_stream_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The detector stopped part-way (right after writing a batch it had not
     yet committed) and resumed from its checkpoint until all input is read."""
-    run = run_topic_detector(spark, data_dir, stop_after=RESTART_AFTER, interrupt_at=RESTART_AFTER - 2)
+    run = run_topic_detector(spark, data_dir, interrupt_at=INTERRUPTED_BATCH)
     return flatten_windows(compacted_windows(spark, run))
 
 
@@ -165,21 +148,24 @@ class _ClosedSink:
         self.path = path
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(int(batch_id)).cast("bigint")).write.mode("append").parquet(self.path)
+        # A folder per batch: a repeated batch replaces its windows.
+        batch.write.mode("overwrite").parquet(f"{self.path}/batch_id={int(batch_id)}")
 
 
 def stream_closed_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final window counts emitted once the watermark closes each window."""
-    _prepare(spark)
-    feed, staged = topic_feed_for(spark, data_dir)
-    feed.stage(spark, staged)
+    archive = topic_archive_for(spark, data_dir)
     work = new_work_dir(spark, "closed")
-    counts = D.stream_window_counts(
-        D.kept_events(read_feed(spark, feed)), TUNED.window_duration, TUNED.slide_duration, TUNED.watermark_delay
-    )
-    out = f"{work}/closed"
-    spark.createDataFrame([], "window_start timestamp, window_end timestamp, count bigint, batch_id bigint").write.parquet(out)
-    _run(D.start_checkpointed(counts, _ClosedSink(out), f"{work}/checkpoint", None, output_mode="append"))
+    out, schema = f"{work}/closed", "window_start timestamp, window_end timestamp, count bigint"
+    spark.createDataFrame([], schema).write.parquet(f"{out}/batch_id=-1")
+
+    def start(feed: Feed):
+        counts = D.stream_window_counts(
+            D.kept_events(read_feed(spark, feed)), TUNED.window_duration, TUNED.slide_duration, TUNED.watermark_delay
+        )
+        return D.start_checkpointed(counts, _ClosedSink(out), f"{work}/checkpoint", None, output_mode="append")
+
+    play(spark, archive, start, _finish)
     return spark.read.parquet(out).select("window_start", "window_end", "count")
 
 
@@ -194,14 +180,16 @@ class _MaxSink:
 def late_data_bound(spark: SparkSession, data_dir: str) -> DataFrame:
     """The watermark after the whole topic has been read: the largest kept
     event time minus the 30 s delay, kept exactly to the microsecond."""
-    _prepare(spark)
-    feed, staged = topic_feed_for(spark, data_dir)
-    feed.stage(spark, staged)
+    archive = topic_archive_for(spark, data_dir)
     work = new_work_dir(spark, "bound")
-    latest = D.kept_events(read_feed(spark, feed)).agg(F.max("event_time").alias("max_event_time"))
     out = f"{work}/bound"
+
+    def start(feed: Feed):
+        latest = D.kept_events(read_feed(spark, feed)).agg(F.max("event_time").alias("max_event_time"))
+        return D.start_checkpointed(latest, _MaxSink(out), f"{work}/checkpoint", None, output_mode="complete")
+
     spark.createDataFrame([], "max_event_time timestamp").write.parquet(out)
-    _run(D.start_checkpointed(latest, _MaxSink(out), f"{work}/checkpoint", None, output_mode="complete"))
+    play(spark, archive, start, _finish)
     delay = duration_micros(TUNED.watermark_delay)
     bound = spark.read.parquet(out).where(F.col("max_event_time").isNotNull())
     return bound.select(
@@ -222,13 +210,14 @@ def _progress_frame(spark: SparkSession, progress: list) -> DataFrame:
             int(sum(int(o.get("numRowsDroppedByWatermark") or 0) for o in ops)),
             p.get("timestamp"),
             int((p.get("durationMs") or {}).get("triggerExecution") or 0),
+            p["arrived_ms"],
         ))
     df = spark.createDataFrame(
-        rows, "batch_id bigint, records_read bigint, watermark string, rows_dropped bigint, started string, duration_ms bigint"
+        rows, "batch_id bigint, records_read bigint, watermark string, rows_dropped bigint, started string, duration_ms bigint, arrived_ms bigint"
     )
     return df.select(
         "batch_id", "records_read", F.to_timestamp("watermark").alias("watermark"), "rows_dropped",
-        F.to_timestamp("started").alias("started_at"), "duration_ms",
+        F.to_timestamp("started").alias("started_at"), "duration_ms", F.timestamp_millis("arrived_ms").alias("arrived_at"),
     )
 
 
@@ -244,20 +233,22 @@ def watermark_progress(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_detection_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each window whose streamed count first exceeds the threshold: the
-    batch that showed it, when that batch's records became available (its
-    trigger time) and when the metrics row was written (batch end)."""
+    batch that showed it, when that batch's records had landed, when the
+    metrics row was written (batch end), and the time between."""
     run = run_topic_detector(spark, data_dir)
+    return detection_latency(spark, run)
+
+
+def detection_latency(spark: SparkSession, run: StreamRun, threshold: int = TUNED.threshold) -> DataFrame:
     log = M.clean_metrics(store.read_window_metrics(spark, run.metrics_path))
-    first = log.where(F.col("count") > F.lit(TUNED.threshold)).groupBy("window_start", "window_end").agg(
+    first = log.where(F.col("count") > F.lit(threshold)).groupBy("window_start", "window_end").agg(
         F.min("batch_id").alias("batch_id")
     )
     prog = _progress_frame(spark, run.progress).where(F.col("records_read") > 0)
-    out = first.join(prog.select("batch_id", "started_at", "duration_ms"), "batch_id", "left")
-    return out.select(
-        "window_start", "window_end", "batch_id",
-        F.col("started_at").alias("arrived_at"),
-        F.timestamp_millis(F.unix_millis("started_at") + F.col("duration_ms")).alias("detected_at"),
-        F.col("duration_ms").alias("latency_ms"),
+    seen = F.timestamp_millis(F.unix_millis("started_at") + F.col("duration_ms"))
+    return first.join(prog, "batch_id", "left").select(
+        "window_start", "window_end", "batch_id", "arrived_at", seen.alias("detected_at"),
+        (F.unix_millis(seen) - F.unix_millis("arrived_at")).alias("latency_ms"),
     )
 
 
@@ -265,27 +256,19 @@ def stream_counts_by_preset(spark: SparkSession, data_dir: str) -> DataFrame:
     """The streaming count under each preset's window, slide, delay and
     suffixes, compacted per window."""
     presets = presets_from_table(files.read_table(spark, data_dir, "presets"))
-    _prepare(spark)
-    feed, staged = topic_feed_for(spark, data_dir)
-    feed.stage(spark, staged)
+    archive = topic_archive_for(spark, data_dir)
     parts = []
     for p in presets:
-        run = run_topic_detector(spark, data_dir, p, name=f"detector-{p.name}", staged_feed=(feed, staged))
+        run = run_detector(spark, archive, p, f"detector-{p.name}")
         parts.append(compacted_windows(spark, run).select(F.lit(p.name).alias("preset"), "*"))
     return union_events(*parts)
 
 
 def detect_bursts_file_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The detector over landed event files, one file per micro-batch in name order."""
-    _prepare(spark)
-    lines = files.read_table(spark, data_dir, "event_lines")
-    feed, staged = file_feed(spark, lines)
-    feed.stage(spark, staged)
-    work = new_work_dir(spark, "file-stream")
-    metrics = f"{work}/metrics"
-    query = D.detect_bursts_stream(read_feed(spark, feed), metrics, f"{work}/checkpoints", TUNED, "files", trigger=None)
-    _run(query)
-    return flatten_windows(compacted_windows(spark, StreamRun(metrics)))
+    use_utc(spark)
+    archive = file_archive(files.read_table(spark, data_dir, "event_lines"))
+    return flatten_windows(compacted_windows(spark, run_detector(spark, archive, name="files")))
 
 
 def run_live_alerts(spark: SparkSession, data_dir: str, stream: str = "live") -> tuple[str, str]:
@@ -293,17 +276,18 @@ def run_live_alerts(spark: SparkSession, data_dir: str, stream: str = "live") ->
     status current after each write; returns the changelog and alert folders."""
     from surgewatch.streaming.alerts import LiveAlertSink
 
-    _prepare(spark)
-    feed, staged = topic_feed_for(spark, data_dir)
-    feed.stage(spark, staged)
+    archive = topic_archive_for(spark, data_dir)
     work = new_work_dir(spark, "live")
     metrics, alerts_path = f"{work}/metrics", f"{work}/alerts"
     store.create_metrics_table(spark, metrics)
-    counts = D.stream_window_counts(
-        D.kept_events(read_feed(spark, feed)), TUNED.window_duration, TUNED.slide_duration, TUNED.watermark_delay
-    )
-    sink = LiveAlertSink(metrics, alerts_path, TUNED, stream)
-    _run(D.start_checkpointed(counts, sink, D.checkpoint_lineage(spark, f"{work}/checkpoints"), None))
+
+    def start(feed: Feed):
+        counts = D.stream_window_counts(
+            D.kept_events(read_feed(spark, feed)), TUNED.window_duration, TUNED.slide_duration, TUNED.watermark_delay
+        )
+        return D.start_checkpointed(counts, LiveAlertSink(metrics, alerts_path, TUNED, stream), f"{work}/checkpoint", None)
+
+    play(spark, archive, start, _finish)
     return metrics, alerts_path
 
 
@@ -324,19 +308,15 @@ def read_topic_events(spark: SparkSession, data_dir: str) -> DataFrame:
     what the stream delivered. The stream's checkpoint keeps its position."""
     from surgewatch.config import DEFAULT_TOPIC
 
-    _prepare(spark)
-    feed, staged = topic_feed_for(spark, data_dir)
-    feed.stage(spark, staged)
+    archive = topic_archive_for(spark, data_dir)
     work = new_work_dir(spark, "topic-read")
-    records = read_feed(spark, feed).where(F.col("topic") == F.lit(DEFAULT_TOPIC))
-    query = (
-        records.writeStream.format("parquet")
-        .option("path", f"{work}/records")
-        .option("checkpointLocation", f"{work}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    _run(query)
+
+    def start(feed: Feed):
+        records = read_feed(spark, feed).where(F.col("topic") == F.lit(DEFAULT_TOPIC))
+        writer = records.writeStream.format("parquet").option("path", f"{work}/records")
+        return writer.option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start()
+
+    play(spark, archive, start, _finish)
     return spark.read.parquet(f"{work}/records").select(
         "topic", "partition", "offset", "timestamp", "timestamp_type", "key", "value"
     )

@@ -18,9 +18,9 @@ from surgewatch.operators.events import decode_events, encoded
 from surgewatch.schema import EVENT_FIELDS
 
 
-def read_topic_archive(spark: SparkSession, path: str, topic: str | None = DEFAULT_TOPIC) -> DataFrame:
-    """Records of an archived topic, duplicates included; rows of other topics
-    are left out when ``topic`` is given."""
+def read_topic_archive(spark: SparkSession, path: str, topic: str | None = None) -> DataFrame:
+    """Records of a topic archive, duplicates included; with ``topic``, those of
+    that topic only."""
     df = spark.read.parquet(path)
     return df.where(F.col("topic") == F.lit(topic)) if topic else df
 

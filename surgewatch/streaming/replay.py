@@ -1,67 +1,85 @@
 """Present archived data as a stream, in arrival order.
 
-A topic archive (or a folder of landed files) is replayed by writing it into a
-feed folder one arrival slice at a time: slice ``k`` holds the records that
-arrived in the k-th interval of ``slice_width`` (or the k-th landed file). A
-file-stream query reading the feed with ``maxFilesPerTrigger=1`` then takes one
-slice per micro-batch in order, so batches see records in arrival order, as
-they would from the live topic. The rows are first written once, partitioned
-by slice, by one distributed job; each slice is then copied into the feed as a
-single file, in order, so file modification times follow arrival order.
+An archive is written once, partitioned into arrival slices: the records that
+arrived in one interval, or one landed file. ``play`` then lets the slices
+arrive one after another. Each is written to a feed folder by many tasks, and the
+query takes all of it at once and stops; the next run goes on from its
+checkpoint. So batches see records in arrival order, as from the live topic, and
+neither the writing nor the reading of a slice depends on a single task.
 """
 
 from __future__ import annotations
 
+import time
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from surgewatch.config import duration_micros, new_work_dir
 
+NO_DATA_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
+
 
 @dataclass
 class Feed:
     path: str
-    slices: list
     fmt: str  # "parquet" or "text"
 
-    def stage(self, spark: SparkSession, staged: str, upto: int | None = None, start: int = 0) -> None:
-        for k in self.slices[start:upto]:
-            part = spark.read.parquet(f"{staged}/_slice={k}")
-            if self.fmt == "text":
-                part.select("value").coalesce(1).write.mode("append").text(self.path)
-            else:
-                part.coalesce(1).write.mode("append").parquet(self.path)
 
+@dataclass
+class Archive:
+    """Stored records in arrival slices, ready to be played."""
+
+    path: str
+    slices: list
+    fmt: str
+
+    def land(self, spark: SparkSession, number: int, feed: Feed) -> None:
+        """Write one slice into a feed, all files of it before the query looks."""
+        part = spark.read.parquet(self.path).where(F.col("arrival") == F.lit(self.slices[number])).drop("arrival")
+        writer = (part.select("value") if self.fmt == "text" else part).write.mode("append")
+        writer.text(feed.path) if self.fmt == "text" else writer.parquet(feed.path)
 
-def _slice_ids(df: DataFrame) -> list:
-    # One id per arrival slice: bounded by the replayed time span, not by rows.
-    return [r[0] for r in df.select("_slice").distinct().orderBy("_slice").collect()]
 
+def _archive(rows: DataFrame, arrival: Column, fmt: str) -> Archive:
+    spark, path = rows.sparkSession, new_work_dir(rows.sparkSession, "replay-archive")
+    rows.withColumn("arrival", arrival).write.mode("overwrite").partitionBy("arrival").parquet(path)
+    # One name per slice: as many as the folders just written.
+    names = spark.read.parquet(path).select("arrival").distinct().collect()
+    return Archive(path, sorted(r[0] for r in names if r[0] is not None), fmt)
 
-def topic_feed(
-    spark: SparkSession, archive: DataFrame, slice_width: str = "1 hour", time_col: str = "timestamp"
-) -> tuple[Feed, str]:
-    """Stage a topic archive for replay by arrival time; returns the feed and
-    the staging folder. Records archived twice arrive twice."""
+
+def topic_archive(archive: DataFrame, slice_width: str = "1 hour", time_col: str = "timestamp") -> Archive:
+    """A topic archive by arrival time; records archived twice arrive twice."""
     width = duration_micros(slice_width)
-    staged = new_work_dir(spark, "replay-staged")
-    sliced = archive.withColumn("_slice", F.floor(F.unix_micros(F.col(time_col)) / F.lit(width)).cast("bigint"))
-    sliced.write.mode("overwrite").partitionBy("_slice").parquet(staged)
-    ids = _slice_ids(spark.read.parquet(staged))
-    feed = Feed(new_work_dir(spark, "replay-feed"), ids, "parquet")
-    return feed, staged
-
-
-def file_feed(spark: SparkSession, lines: DataFrame, file_col: str = "file_name") -> tuple[Feed, str]:
-    """Stage landed JSON-lines files for replay, one file per slice in name
-    order; ``lines`` has ``file_name``, ``line_id`` and ``value``."""
-    staged = new_work_dir(spark, "replay-staged")
-    names = lines.select(file_col).distinct()
-    # One row per landed file: the only globally ordered step.
-    ranked = names.withColumn("_slice", F.dense_rank().over(Window.orderBy(file_col)))
-    sliced = lines.join(ranked, file_col)
-    sliced.write.mode("overwrite").partitionBy("_slice").parquet(staged)
-    ids = _slice_ids(spark.read.parquet(staged))
-    return Feed(new_work_dir(spark, "replay-feed"), ids, "text"), staged
+    return _archive(archive, F.expr(f"unix_micros({time_col}) div {width}"), "parquet")
+
+
+def file_archive(lines: DataFrame, file_col: str = "file_name") -> Archive:
+    """Landed JSON-lines files, one slice each, in name order."""
+    return _archive(lines.select("value", file_col), F.concat(F.lit("file "), F.col(file_col)), "text")
+
+
+def play(spark: SparkSession, archive: Archive, start: Callable[[Feed], StreamingQuery], finish: Callable) -> list[dict]:
+    """Let every slice arrive and run the query on it.
+
+    ``start`` starts the query on a feed with an ``availableNow`` trigger and the
+    same checkpoint each time. ``finish`` waits for it and returns its progress
+    reports, or None if it was interrupted and has to go on. Reports carry
+    ``arrived_ms``, the time at which their slice had landed.
+    """
+    feed = Feed(new_work_dir(spark, "replay-feed"), archive.fmt)
+    reports: list[dict] = []
+    for number in range(len(archive.slices)):
+        archive.land(spark, number, feed)
+        arrived = int(time.time() * 1000)
+        # Only the end of the replay needs a batch that just moves the watermark.
+        spark.conf.set(NO_DATA_BATCHES, str(number == len(archive.slices) - 1).lower())
+        done = None
+        while done is None:
+            done = finish(start(feed))
+        reports += [report | {"arrived_ms": arrived} for report in done]
+    return reports

@@ -8,9 +8,11 @@ from surgewatch.schema import TOPIC_SCHEMA
 from surgewatch.streaming.replay import Feed
 
 
-def read_feed(spark: SparkSession, feed: Feed) -> DataFrame:
-    """The feed as a stream, one staged slice per micro-batch, in order."""
-    reader = spark.readStream.option("maxFilesPerTrigger", 1)
+def read_feed(spark: SparkSession, feed: Feed, files_per_batch: int | None = None) -> DataFrame:
+    """The feed as a stream; a micro-batch takes all that has landed, or so many files."""
+    reader = spark.readStream
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if feed.fmt == "text":
         return reader.text(feed.path)
     return reader.schema(TOPIC_SCHEMA).parquet(feed.path)

@@ -21,13 +21,13 @@ def _payload(second):
 
 
 def _run_batches(spark, scratch, batches, name="t"):
-    feed = Feed(os.path.join(scratch, "feed"), [], "text")
+    feed = Feed(os.path.join(scratch, "feed"), "text")
     for seconds in batches:
         spark.createDataFrame([(_payload(s),) for s in seconds], "value string").coalesce(1).write.mode(
             "append"
         ).text(feed.path)
     metrics = os.path.join(scratch, "metrics")
-    query = D.detect_bursts_stream(read_feed(spark, feed), metrics, os.path.join(scratch, "ckpt"), TUNED, name, trigger=None)
+    query = D.detect_bursts_stream(read_feed(spark, feed, 1), metrics, os.path.join(scratch, "ckpt"), TUNED, name, trigger=None)
     query.awaitTermination()
     progress = [json.loads(p.json) for p in query.recentProgress]
     log = store.read_window_metrics(spark, metrics)
