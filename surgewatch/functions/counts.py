@@ -9,7 +9,8 @@ def count_value(text: Column) -> Column:
     null, empty or non-numeric text gives 0."""
     as_text = F.trim(text.cast("string"))
     whole = as_text.try_cast("bigint")
-    fractional = as_text.try_cast("decimal(38,6)").cast("bigint")
+    # 18 decimals leave room for every bigint; a count beyond that is not readable.
+    fractional = F.regexp_replace(as_text, r"(\.\d{18})\d+$", "$1").try_cast("decimal(38,18)").try_cast("bigint")
     return F.coalesce(whole, fractional, F.lit(0).cast("bigint"))
 
 

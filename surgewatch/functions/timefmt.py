@@ -4,11 +4,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+# A full date and time; a cast alone also takes a bare year or a time of today.
+ISO_TIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d*)?\s*(Z|UTC|[+-]\d{2}(:?\d{2})?)?$"
+
+
 def event_time(iso_text: Column) -> Column:
     """Event time from ISO-8601 text: ``T`` or space separator, optional fraction
     and zone; text without a zone is read in the session zone (UTC). Unreadable
     text gives null instead of failing the job."""
-    return F.trim(iso_text).try_cast("timestamp")
+    text = F.trim(iso_text)
+    return F.when(text.rlike(ISO_TIME), text.try_cast("timestamp"))
 
 
 def text_seconds(ts: Column) -> Column:

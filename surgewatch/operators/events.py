@@ -29,9 +29,10 @@ def _decode_schema(fields: Iterable[str]) -> str:
 
 
 def payload_text(payload: Column) -> Column:
-    """The payload as text; bytes that are not valid UTF-8 give null."""
+    """The payload as text; bytes that are not valid UTF-8, and text that goes on
+    after its JSON object, give null."""
     text = payload.cast("string")
-    return F.when(F.is_valid_utf8(text), text)
+    return F.when(F.is_valid_utf8(text) & text.rlike(r"\}\s*$"), text)
 
 
 def decoded(payload: Column, fields: Iterable[str] = EVENT_FIELDS) -> Column:
@@ -44,7 +45,7 @@ def decoded(payload: Column, fields: Iterable[str] = EVENT_FIELDS) -> Column:
     reads keeps the parse cheap.
     """
     wanted = tuple(fields)
-    parsed = F.from_json(payload_text(payload), _decode_schema(wanted), {"mode": "PERMISSIVE"})
+    parsed = F.from_json(payload_text(payload), _decode_schema(wanted), {"mode": "PERMISSIVE", "allowNonNumericNumbers": "false"})
     out = []
     for f in EVENT_SCHEMA.fields:
         if f.name not in wanted:

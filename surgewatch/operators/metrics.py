@@ -152,6 +152,10 @@ def alert_history(log: DataFrame, preset: Preset = TUNED, bucket_chars: int = HO
     with all windows.
     """
     k = _alert_depth(preset)
+    # A stream's batches are numbered 0, 1, 2, ... so that gaps between their ids cost nothing.
+    order = F.row_number().over(Window.partitionBy("stream").orderBy("batch_id")).cast("bigint") - 1
+    numbers = log.select("stream", "batch_id").distinct().withColumn("number", order)
+    log = log.join(numbers, ["stream", "batch_id"]).drop("batch_id").withColumnRenamed("number", "batch_id")
     clean = clean_metrics(log)
     per_batch = clean.groupBy("stream", "window_end", "batch_id").agg(F.max("count").alias("bmax"))
     first = per_batch.groupBy("stream", "window_end").agg(F.min("batch_id").alias("f"))
@@ -180,9 +184,9 @@ def alert_history(log: DataFrame, preset: Preset = TUNED, bucket_chars: int = HO
         "age",
         F.row_number().over(Window.partitionBy("stream", "as_of").orderBy(F.col("window_end").desc())),
     )
-    out = _evaluate(top, ["stream", "as_of"], preset)
+    out = _evaluate(top, ["stream", "as_of"], preset).join(numbers.withColumnRenamed("number", "as_of"), ["stream", "as_of"])
     return out.select(
-        "stream", F.col("as_of").alias("batch_id"), "latest_window_end", "latest_count", "delta",
+        "stream", "batch_id", "latest_window_end", "latest_count", "delta",
         "recent_peak", "is_alert",
     )
 

@@ -43,7 +43,7 @@ def sliding_window_counts(
     per = size_us // slide_us
     panes = (
         df.where(t.isNotNull())
-        .select(F.floor(F.unix_micros(t) / F.lit(slide_us)).alias("pane"))
+        .select((F.unix_micros(t) - F.pmod(F.unix_micros(t), F.lit(slide_us))).alias("pane"))
         .groupBy("pane")
         .agg(F.count(F.lit(1)).alias("n"))
     )
@@ -51,13 +51,13 @@ def sliding_window_counts(
         windows = panes.select(F.col("pane").alias("first_pane"), F.col("n").alias("count"))
     else:
         windows = (
-            panes.select(F.explode(F.sequence(F.col("pane") - (per - 1), F.col("pane"))).alias("first_pane"), "n")
+            panes.select(F.explode(F.sequence(F.col("pane") - (per - 1) * slide_us, F.col("pane"), F.lit(slide_us).cast("bigint"))).alias("first_pane"), "n")
             .groupBy("first_pane")
             .agg(F.sum("n").alias("count"))
         )
     return windows.select(
-        F.timestamp_micros(F.col("first_pane") * F.lit(slide_us)).alias("window_start"),
-        F.timestamp_micros(F.col("first_pane") * F.lit(slide_us) + F.lit(size_us)).alias("window_end"),
+        F.timestamp_micros("first_pane").alias("window_start"),
+        F.timestamp_micros(F.col("first_pane") + F.lit(size_us)).alias("window_end"),
         F.col("count").cast("bigint").alias("count"),
     )
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,9 +12,11 @@ from surgewatch.operators import events as ev
 from surgewatch.operators import parse as P
 from surgewatch.operators import windows as win
 from surgewatch.operators.sequence import inter_arrival_times as _gaps
-from surgewatch.schema import EVENT_FIELDS, EVENT_SCHEMA
+from surgewatch.schema import EVENT_FIELDS
 from surgewatch.sources import files
 
+log = logging.getLogger(__name__)
+
 
 def access_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw lines spread over the cluster for parsing."""
@@ -70,16 +74,25 @@ def preprocess_logs(spark: SparkSession, src, dst: str) -> DataFrame:
 
 
 def preprocess_access_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw log to event records with gaps, written as JSON lines and read back.
+    """Raw log to event records with gaps: their seven fields are written as JSON
+    lines, the lines read and kept are logged, and the records are returned with
+    their line id."""
+    rows, stats = preprocess_to(spark, data_dir, new_work_dir(spark, "events-json"))
+    log.info("%s lines read, %s kept", stats["lines_read"], stats["lines_kept"])
+    return rows
+
+
+def preprocess_to(spark: SparkSession, data_dir: str, dst: str) -> tuple[DataFrame, dict]:
+    """Preprocess the access log into JSON lines at ``dst`` (replacing earlier
+    output); returns the stored records with ``line_id``, and how many lines
+    were read and kept in the same run."""
+    from pyspark.sql import Observation
 
-    The records are written to a fresh folder in the shared work area and the
-    result is that folder read with the event schema, joined to its line id.
-    """
-    rows = preprocess_rows(spark, data_dir)
-    out = new_work_dir(spark, "events-json")
-    rows.select(F.col("line_id"), *EVENT_FIELDS).write.mode("overwrite").option("ignoreNullFields", "false").json(out)
-    schema = "line_id bigint, " + ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in EVENT_SCHEMA.fields)
-    return spark.read.schema(schema).json(out)
+    read = Observation("lines-read")
+    lines = access_log(spark, data_dir).observe(read, F.count(F.lit(1)).alias("lines_read"))
+    rows = materialize(P.preprocess(lines, keep=("line_id",), stage=_staged), "events")
+    files.write_event_lines(rows.select(*EVENT_FIELDS), dst)
+    return rows, {"lines_read": int(read.get["lines_read"]), "lines_kept": rows.count()}
 
 
 def write_event_store(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,6 @@ from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from surgewatch.operators.metrics import clean_metrics
 from surgewatch.schema import COMPACTED_SCHEMA, METRICS_SCHEMA
@@ -32,11 +31,8 @@ def read_window_metrics(spark: SparkSession, path: str) -> DataFrame:
     empty table with the fixed five-column schema."""
     if not _exists(spark, path):
         return spark.createDataFrame([], METRICS_SCHEMA)
-    try:
-        df = spark.read.parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], METRICS_SCHEMA)
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in METRICS_SCHEMA.fields])
+    # The declared schema keeps a stream named 007 from being read as a number.
+    return spark.read.schema(METRICS_SCHEMA).parquet(path).select(*METRICS_SCHEMA.names)
 
 
 def create_metrics_table(spark: SparkSession, path: str) -> None:
@@ -99,7 +95,7 @@ def merge_compacted(spark: SparkSession, log: DataFrame, table: str) -> DataFram
     """
     incoming = clean_metrics(log).groupBy("stream", "window_end").agg(F.max("count").alias("count"))
     if _exists(spark, table):
-        stored = spark.read.parquet(table).select("stream", "window_end", "count")
+        stored = read_compacted(spark, table)
         touched = incoming.select("stream").distinct()
         stored = stored.join(touched, "stream", "left_semi")
         incoming = incoming.unionByName(stored).groupBy("stream", "window_end").agg(F.max("count").alias("count"))
@@ -117,4 +113,4 @@ def merge_compacted(spark: SparkSession, log: DataFrame, table: str) -> DataFram
 def read_compacted(spark: SparkSession, table: str) -> DataFrame:
     if not _exists(spark, table):
         return spark.createDataFrame([], COMPACTED_SCHEMA)
-    return spark.read.parquet(table).select("stream", "window_end", F.col("count").cast("bigint"))
+    return spark.read.schema(COMPACTED_SCHEMA).parquet(table).select(*COMPACTED_SCHEMA.names)
