@@ -23,13 +23,13 @@ windows, which are dealt by the hash of the whole window instead.
 from __future__ import annotations
 
 import uuid
-import zlib
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -70,6 +70,15 @@ class Units:
     once_per_document: bool
 
 
+def _squeeze(data: bytes) -> bytes:
+    """Compressed bytes: what is shuffled and stored here is mostly text and rising numbers."""
+    return zstandard.ZstdCompressor(level=5).compress(data)
+
+
+def _loosen(data: bytes) -> bytes:
+    return zstandard.ZstdDecompressor().decompress(data)
+
+
 def _ints(values, kind=np.int64) -> bytes:
     return np.ascontiguousarray(values, dtype=kind).tobytes()
 
@@ -89,7 +98,7 @@ def pack(docs: DataFrame, id_col: str, text_col: str, path: str) -> DataFrame:
 
         def full():
             return _table(CHUNK_SCHEMA, chunk=[uuid.uuid4().hex], ids=[ids], sizes=[[len(t) for t in texts]],
-                          texts=[zlib.compress(b"".join(texts), 1)], n_bytes=[size])
+                          texts=[_squeeze(b"".join(texts))], n_bytes=[size])
 
         for batch in batches:
             for key, text in zip(batch.column(0), batch.column(1)):
@@ -110,7 +119,7 @@ def pack(docs: DataFrame, id_col: str, text_col: str, path: str) -> DataFrame:
 
 def unpack(chunk: dict) -> Iterator[tuple[int | None, bytes]]:
     """The identifiers and texts of one chunk row."""
-    data, at = memoryview(zlib.decompress(chunk["texts"])), 0
+    data, at = memoryview(_loosen(chunk["texts"])), 0
     for key, size in zip(chunk["ids"], chunk["sizes"]):
         yield key, bytes(data[at : at + size])
         at += size
@@ -269,11 +278,11 @@ def runs(chunks: DataFrame, replies: DataFrame, units: Units, n_buckets: int) ->
             for bucket, held in by_bucket.items():
                 which = [n for n, _ in held]
                 for name, value in zip(rows, (
-                    chunk["chunk"], bucket, _ints(which, np.int32), b"".join(s for _, s in held),
+                    chunk["chunk"], bucket, _ints(which, np.int32), _squeeze(b"".join(s for _, s in held)),
                     _ints([len(s) for _, s in held], np.int32), _ints([owners[n] for n in which]),
                     _ints([copies[n] for n in which], np.int32), None)):
                     rows[name].append(value)
-            for name, value in zip(rows, (chunk["chunk"], -1, None, None, None, None, None, _ints(np.array(places or np.empty((0, 3))).T))):
+            for name, value in zip(rows, (chunk["chunk"], -1, None, None, None, None, None, _squeeze(_ints(np.array(places or np.empty((0, 3))).T)))):
                 rows[name].append(value)
             batches.append(_table(RUN_SCHEMA, **rows))
         return pa.Table.from_batches(batches, batches[0].schema if batches else _table(RUN_SCHEMA, **{
@@ -298,7 +307,7 @@ def judged(held: DataFrame, judge: Callable) -> DataFrame:
         for row in table.select(["numbers", "strings", "sizes", "owners", "copies"]).to_batches():
             for r in range(row.num_rows):
                 numbers, data, sizes, least, many = (row.column(c)[r].as_py() for c in range(5))
-                at = 0
+                data, at = _loosen(data), 0
                 own = np.empty(len(sizes) // 4, np.int64)
                 for i, (size, owner, n) in enumerate(zip(np.frombuffer(sizes, np.int32).tolist(),
                                                          np.frombuffer(least, np.int64).tolist(),
@@ -319,7 +328,7 @@ def judged(held: DataFrame, judge: Callable) -> DataFrame:
         for numbers, own in back:
             a, b = np.searchsorted(which, own), np.searchsorted(which, own, side="right")
             at = _expand(a, b - a)
-            out.append(_ints(np.stack([np.repeat(numbers, b - a), first[at], count[at], bound[at]])))
+            out.append(_squeeze(_ints(np.stack([np.repeat(numbers, b - a), first[at], count[at], bound[at]]))))
         return pa.Table.from_batches([_table(VERDICT_SCHEMA, chunk=names, verdicts=out)])
 
     return held.where("bucket >= 0").drop("places").groupBy("bucket").applyInArrow(decide, VERDICT_SCHEMA)
@@ -348,8 +357,8 @@ def settle(chunks: DataFrame, held: DataFrame, verdicts: DataFrame, units: Units
         verdicts.select("chunk", F.lit(None).cast("binary").alias("places"), "verdicts"))
 
     def lay(_, left: pa.Table, right: pa.Table) -> pa.Table:
-        places = [np.frombuffer(x.as_py(), np.int64).reshape(3, -1) for x in right["places"] if x.is_valid]
-        said = [np.frombuffer(x.as_py(), np.int64).reshape(4, -1) for x in right["verdicts"] if x.is_valid]
+        places = [np.frombuffer(_loosen(x.as_py()), np.int64).reshape(3, -1) for x in right["places"] if x.is_valid]
+        said = [np.frombuffer(_loosen(x.as_py()), np.int64).reshape(4, -1) for x in right["verdicts"] if x.is_valid]
         places = np.concatenate(places or [np.empty((3, 0), np.int64)], axis=1)
         said = np.concatenate(said or [np.empty((4, 0), np.int64)], axis=1)
         said = said[:, np.argsort(said[0], kind="stable")]
