@@ -175,6 +175,12 @@ def payload_map(payload: Column) -> Column:
 
 
 def with_field(fields: Column, name: str, text: Column) -> Column:
-    """JSON text of a payload map with one field replaced by a string value."""
-    kept = F.map_filter(fields, lambda k, v: k != F.lit(name))
-    return F.to_json(F.map_concat(kept, F.create_map(F.lit(name), text.cast("variant"))))
+    """JSON text of a payload map with one field replaced by a string value.
+
+    The field is joined on as text: a payload may repeat a key, which a new map
+    would not take.
+    """
+    kept = F.to_json(F.map_filter(fields, lambda k, v: k != F.lit(name)))
+    added = F.to_json(F.struct(text.alias(name)), {"ignoreNullFields": "false"})
+    rest = kept.substr(F.lit(1), F.length(kept) - 1)
+    return F.when(kept == "{}", added).otherwise(F.concat(rest, F.lit(","), F.substring(added, 2, 1 << 20)))

@@ -38,6 +38,14 @@ def compact_metrics(df: DataFrame, keys: tuple = ("stream", "window_end")) -> Da
     return clean.groupBy(*keys).agg(F.max("count").alias("count"))
 
 
+def batch_counts(log: DataFrame) -> DataFrame:
+    """The changelog with one row per stream, batch and window end: all that the
+    alert history needs of it. Unreadable ends become null; such a row still
+    tells that its batch ran."""
+    end = F.when(window_end_valid(F.col("window_end")), F.col("window_end"))
+    return log.groupBy("stream", "batch_id", end.alias("window_end")).agg(F.max(count_value(F.col("count"))).alias("count"))
+
+
 def _by_end(desc: bool = False):
     order = F.col("window_end").desc() if desc else F.col("window_end")
     return Window.partitionBy("stream").orderBy(order)
@@ -87,9 +95,10 @@ def dashboard_series(compacted: DataFrame, preset: Preset = TUNED) -> DataFrame:
     whether the peak is above the threshold. Windows outside the kept set do
     not count as previous."""
     kept = newest_windows(compacted, preset.windows_kept).drop("age")
-    # At most windows_kept rows per stream: one chunk each.
-    kept = window_deltas(kept, F.lit(0))
-    kept = recent_peaks(kept, preset.alert_lookback, F.lit(0))
+    # At most windows_kept rows per stream, so a plain window does.
+    before = F.coalesce(F.lag("count").over(_by_end()), F.lit(0))
+    peak = F.max("count").over(_by_end().rowsBetween(1 - max(1, preset.alert_lookback), 0))
+    kept = kept.withColumn("delta", F.col("count") - before).withColumn("recent_peak", peak)
     return kept.withColumn("above", F.col("recent_peak") > F.lit(preset.threshold))
 
 
@@ -170,7 +179,7 @@ def alert_history(log: DataFrame, preset: Preset = TUNED, bucket_chars: int = HO
     steps = per_batch.withColumn(
         "run", F.max("bmax").over(by_window.rowsBetween(Window.unboundedPreceding, 0))
     ).withColumn("next_b", F.lead("batch_id").over(by_window))
-    steps = steps.join(spans, ["stream", "window_end"]).join(last_batch, "stream")
+    steps = steps.join(spans.join(last_batch, "stream"), ["stream", "window_end"])
     hi = F.least(
         F.coalesce(F.col("next_b"), F.col("_stop")), F.coalesce(F.col("until"), F.col("_stop"))
     )
@@ -194,7 +203,7 @@ def alert_history(log: DataFrame, preset: Preset = TUNED, bucket_chars: int = HO
 def missed_bursts(log: DataFrame, preset: Preset = TUNED) -> DataFrame:
     """Per stream: compacted windows above the threshold, batches in which the
     live rule alerted, and ``missed`` when a burst never raised an alert."""
-    compacted = compact_metrics(log)
+    compacted = compact_metrics(clean_metrics(log))
     bursts = compacted.groupBy("stream").agg(
         F.count_if(F.col("count") > F.lit(preset.threshold)).cast("bigint").alias("burst_windows")
     )

@@ -15,6 +15,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_CHUNK_ROWS = 1 << 20
+# A gap of this many seconds leads past the last timestamp, the end of the year 9999.
+FAR_SECONDS = 10**12
+LAST_MICROS = 253_402_300_799_999_999
 
 
 def _chunk(order_col: str, chunk_rows: int) -> Column:
@@ -78,10 +81,14 @@ def rebase_timeline(
 
     A missing, non-numeric, infinite or negative gap counts 0. Gaps are summed
     as exact decimals (not doubles), so the result does not depend on how rows
-    are split into tasks; the time is then rounded to the microsecond.
+    are split into tasks; the time is then rounded to the microsecond. A time
+    after the year 9999 is null.
     """
-    gap = F.col(delta_col).try_cast("decimal(38,12)")
-    gap = F.when(gap.isNull() | (gap < 0), F.lit(0).cast("decimal(38,12)")).otherwise(gap)
+    size = F.col(delta_col).try_cast("double")
+    far = F.lit(FAR_SECONDS).cast("decimal(38,12)")
+    gap = F.when((size >= 0) & (size < FAR_SECONDS), F.col(delta_col).try_cast("decimal(38,12)")).when(
+        (size >= FAR_SECONDS) & (size < float("inf")), far)
+    gap = F.coalesce(gap, F.lit(0).cast("decimal(38,12)"))
     rows = df.withColumn("_chunk", _chunk(order_col, chunk_rows)).withColumn("_gap", gap)
     ordered = Window.partitionBy(file_col, "_chunk").orderBy(order_col)
     rows = rows.withColumn("_run", F.sum("_gap").over(ordered.rowsBetween(Window.unboundedPreceding, 0)))
@@ -91,9 +98,10 @@ def rebase_timeline(
     carry = totals.select(file_col, "_chunk", F.coalesce(F.sum("_total").over(before), F.lit(0)).alias("_carry"))
     joined = _null_safe_join(rows, carry, [file_col, "_chunk"])
     total = F.col("_run") + F.coalesce(F.col("_carry"), F.lit(0))
-    offset_us = F.round(total * F.lit(1_000_000) / F.lit(speed_up)).cast("bigint")
+    offset_us = F.round(total * F.lit(1_000_000) / F.lit(speed_up))
     start_us = F.unix_micros(F.to_timestamp(F.lit(start)))
-    return joined.withColumn(out, F.timestamp_micros(start_us + offset_us)).drop(
+    moved = F.when(offset_us <= F.lit(LAST_MICROS) - start_us, F.timestamp_micros(start_us + offset_us.cast("bigint")))
+    return joined.withColumn(out, moved).drop(
         "_chunk", "_gap", "_run", "_carry", "_is_last"
     )
 
@@ -115,9 +123,9 @@ def number_lines(lines: DataFrame) -> DataFrame:
     file_sizes = splits.groupBy("file_name").agg(F.sum("_n").alias("_fn"))
     files_before = Window.orderBy("file_name").rowsBetween(Window.unboundedPreceding, -1)
     file_sizes = file_sizes.withColumn("_fbefore", F.coalesce(F.sum("_fn").over(files_before), F.lit(0)))
-    out = rows.join(splits.select("file_name", "block", "_before"), ["file_name", "block"]).join(
-        file_sizes.select("file_name", "_fbefore"), "file_name"
-    )
+    # Lines meet their offsets by split, so that a large file is not one join key.
+    offsets = splits.join(file_sizes, "file_name").select("file_name", "block", "_before", "_fbefore")
+    out = rows.join(offsets, ["file_name", "block"])
     line_no = (F.col("_pos") + F.col("_before")).cast("bigint")
     return out.select(
         (F.col("_fbefore") + line_no - 1).cast("bigint").alias("line_id"),

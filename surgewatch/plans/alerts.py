@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from surgewatch.config import TUNED, new_work_dir, presets_from_table, table_path, use_utc
+from surgewatch.config import TUNED, materialize, new_work_dir, presets_from_table, table_path, use_utc
 from surgewatch.operators import metrics as M
 from surgewatch.operators.events import union_events
 from surgewatch.sources import files
@@ -17,6 +17,16 @@ def metrics_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read_window_metrics(spark, table_path(data_dir, "metrics_log"))
 
 
+def _compacted_once(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The compacted changelog, stored for plans that read it several times."""
+    return materialize(M.compact_metrics(metrics_log(spark, data_dir)), "compacted")
+
+
+def _batches_once(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The changelog's counts per batch, stored for plans that read them several times."""
+    return materialize(M.batch_counts(metrics_log(spark, data_dir)), "batch-counts")
+
+
 def read_window_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The changelog as stored; a missing store gives an empty table."""
     return metrics_log(spark, data_dir)
@@ -56,12 +66,12 @@ def latest_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def window_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored window's count minus the previous stored window's."""
-    return M.window_deltas(M.compact_metrics(metrics_log(spark, data_dir)))
+    return M.window_deltas(_compacted_once(spark, data_dir))
 
 
 def recent_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored window's peak over itself and the two windows before."""
-    return M.recent_peaks(M.compact_metrics(metrics_log(spark, data_dir)), TUNED.alert_lookback)
+    return M.recent_peaks(_compacted_once(spark, data_dir), TUNED.alert_lookback)
 
 
 def dashboard_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,12 +97,12 @@ def alert_status_by_preset(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alert_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alert state of every stream as of each of its batches."""
-    return M.alert_history(metrics_log(spark, data_dir), TUNED)
+    return M.alert_history(_batches_once(spark, data_dir), TUNED)
 
 
 def missed_burst_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streams whose compacted counts show a burst the live rule never raised."""
-    return M.missed_bursts(metrics_log(spark, data_dir), TUNED)
+    return M.missed_bursts(_batches_once(spark, data_dir), TUNED)
 
 
 # DuckDB statements stating what the metrics queries return, over the tables
@@ -143,7 +153,7 @@ READ_WINDOW_METRICS_SQL = "SELECT stream, window_start, window_end, \"count\", b
 
 def alert_history_by_preset(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alert state of every stream as of each batch under each preset."""
-    log = metrics_log(spark, data_dir)
+    log = _batches_once(spark, data_dir)
     presets = presets_from_table(files.read_table(spark, data_dir, "presets"))
     parts = [M.alert_history(log, p).select(F.lit(p.name).alias("preset"), "*") for p in presets]
     return union_events(*parts)

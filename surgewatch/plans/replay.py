@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from surgewatch.config import TUNED, materialize, spread, table_path, use_utc
+from surgewatch.functions.pinning import pinned
 from surgewatch.functions.timefmt import text_micros
 from surgewatch.operators import events as ev
 from surgewatch.operators import windows as win
@@ -21,24 +22,26 @@ SPEED_UP = 2.0
 
 
 def _objects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Landed lines that are JSON objects, with their recorded gap."""
+    """Landed lines that are JSON objects, with their recorded gap and URL."""
     use_utc(spark)
     lines = spread(spark.read.parquet(table_path(data_dir, "event_lines")))
-    gap = ev.decoded(F.col("value"), ["delta_t"]).getField("delta_t")
-    return lines.where(ev.is_json_object(F.col("value"))).select("line_id", "file_name", "value", gap.alias("delta_t"))
+    value = F.col("value")
+    read = F.when(ev.is_json_object(value), ev.decoded(value, ["url", "delta_t"]))
+    rows = lines.select("line_id", "file_name", "value", pinned(read).alias("event")).where("event is not null")
+    return rows.select("line_id", "file_name", "value", "event.url", "event.delta_t")
 
 
-def replay_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Kept lines re-stamped per file. The lines are written once to the work
-    area, so the per-chunk summaries and the rows read them without parsing
-    the payloads twice."""
-    rows = materialize(_objects(spark, data_dir), "replay-objects")
-    return _rebase(rows, REPLAY_START, SPEED_UP, "delta_t", "file_name", "line_id")
+def replay_rows(spark: SparkSession, data_dir: str, carried: tuple = ("value",)) -> DataFrame:
+    """Kept lines re-stamped per file, with the ``carried`` columns (``value``,
+    ``url``). These are written once to the work area, so the per-chunk
+    summaries and the rows read them without parsing the payloads twice."""
+    rows = _objects(spark, data_dir).select("line_id", "file_name", "delta_t", *carried)
+    return _rebase(materialize(rows, "replay-objects"), REPLAY_START, SPEED_UP, "delta_t", "file_name", "line_id")
 
 
 def rebase_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored records re-stamped from the replay origin at double speed."""
-    return replay_rows(spark, data_dir).select("line_id", "event_time")
+    return replay_rows(spark, data_dir, ()).select("line_id", "event_time")
 
 
 def _message(rows: DataFrame) -> DataFrame:
@@ -72,7 +75,7 @@ def replay_with_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def replayed_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sliding-window traffic of the replayed timeline (filtered, counted)."""
-    rows = replay_rows(spark, data_dir).withColumn("url", ev.decoded(F.col("value"), ["url"]).getField("url"))
+    rows = replay_rows(spark, data_dir, ("url",))
     kept = ev.filter_static_assets(rows.select("url", "event_time"), TUNED.static_suffixes)
     series = win.sliding_window_counts(kept, TUNED.window_duration, TUNED.slide_duration)
     return win.flatten_windows(series)

@@ -34,9 +34,8 @@ def read_text_log(spark: SparkSession, path: str) -> DataFrame:
     split, so no global sort is needed to number lines. ``line_no`` is made
     1-based per file with a window over (file, split) summaries only.
     """
-    # Lines end at "\n" only, so a carriage return inside a line is kept.
-    lines = spark.read.option("lineSep", "\n").text(path).select(
-        F.col("_metadata.file_path").alias("file_name"),
+    lines = text_lines(spark, path).select(
+        "file_name",
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("mid"),
         "value",
@@ -44,6 +43,12 @@ def read_text_log(spark: SparkSession, path: str) -> DataFrame:
     return number_lines(lines)
 
 
+def text_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Raw log files as lines with ``file_name``, in no order. Lines end at a line
+    feed only, so a carriage return inside a line is kept."""
+    return spark.read.option("lineSep", "\n").text(path).withColumn("file_name", F.col("_metadata.file_path"))
+
+
 def read_event_lines(
     spark: SparkSession, path: str, keep_file: bool = False, fields: tuple = EVENT_FIELDS
 ) -> DataFrame:

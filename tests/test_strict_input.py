@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from surgewatch.config import TUNED, duration_micros, use_utc
 from surgewatch.functions.counts import count_value
 from surgewatch.functions.timefmt import event_time
-from surgewatch.operators import events, metrics, windows
+from surgewatch.operators import events, metrics, sequence, windows
 from surgewatch.sources import metrics_store as store
 
 
@@ -38,6 +38,22 @@ def test_payloads_must_be_one_plain_object(spark):
     assert [(r["url"], r["delta_t"]) for r in events.decode_events(rows).collect()] == [("/a", None), (None, None), ("/b", 1.5)]
 
 
+def test_replaced_field_leaves_repeated_keys(spark):
+    # Payloads made up for the test; the first repeats a key.
+    rows = spark.createDataFrame([('{"a":1,"a":"x","t":"old"}',), ('{"t":1}',), ("{}",), ("[1]",)], "value string")
+    new = events.with_field(events.payload_map(F.col("value")), "t", F.lit('n"w'))
+    got = [r[0] for r in rows.select(new).collect()]
+    assert got == ['{"a":1,"a":"x","t":"n\\"w"}', '{"t":"n\\"w"}', '{"t":"n\\"w"}', None]
+
+
+def test_odd_gaps_move_a_timeline_without_failing(spark):
+    use_utc(spark)
+    gaps = [3.0, None, -1.0, float("nan"), float("inf"), 4.0, 1e15, 1e300, 1.0]
+    rows = spark.createDataFrame([(i, "f", g) for i, g in enumerate(gaps)], "line_id bigint, file_name string, delta_t double")
+    moved = sequence.rebase_timeline(rows, "2026-06-01 00:00:00").orderBy("line_id").select(F.date_format("event_time", "ss.S")).collect()
+    assert [r[0] for r in moved] == ["01.5"] * 5 + ["03.5"] + [None] * 3
+
+
 def test_panes_are_exact_for_late_dates(spark):
     use_utc(spark)
     rows = spark.sql("SELECT timestamp '9999-12-31 23:59:37.999999' AS event_time")
