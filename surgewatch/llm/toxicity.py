@@ -14,14 +14,13 @@ Fitting uses a bounded sample of labelled documents; every document is scored.
 from __future__ import annotations
 
 import re
-import sys
-from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -65,28 +64,34 @@ def _marks(words: list[str]) -> list[str]:
     return [f"{seed}:{min(xxhash.xxh64_intdigest(s, seed) for s in shingles)}" for seed in range(4)]
 
 
-def choose_words(texts: Iterable[set[str]], toxic: np.ndarray, least: float = 30.0) -> list[str]:
-    """From each text's features, those whose presence is tied to toxic labels beyond doubt: a likelihood
-    ratio statistic above ``least``, and more common in toxic texts."""
-    inside, every = Counter(), Counter()
-    for words, bad in zip(texts, toxic):
-        every.update(words)
-        if bad:
-            inside.update(words)
-    n, n_bad = len(toxic), int(toxic.sum())
-    names = list(inside)
-    a, total = np.array([inside[w] for w in names], float), np.array([every[w] for w in names], float)
+def vocabulary_features(vocabulary: pa.Array) -> tuple[np.ndarray, pa.Array]:
+    """The ``features`` of each word of a vocabulary, as columns of numbers (-1 for
+    none), and the features' names."""
+    forms = [vocabulary]
+    for k in range(4, 8):
+        head = pc.binary_join_element_wise(pc.utf8_slice_codeunits(vocabulary, 0, k), "*", "")
+        forms.append(pc.if_else(pc.greater(pc.utf8_length(vocabulary), k), head, pa.scalar(None, pa.string())))
+    coded = pa.concat_arrays(forms).dictionary_encode()
+    return coded.indices.fill_null(-1).to_numpy().reshape(len(forms), -1), coded.dictionary
+
+
+def choose_features(names: pa.Array, inside: np.ndarray, every: np.ndarray, n_bad: int, n: int, least: float = 30.0) -> dict[str, int]:
+    """Those features whose presence is tied to toxic labels beyond doubt, with their numbers: a likelihood
+    ratio statistic above ``least``, and more common in toxic texts. ``inside`` and ``every`` count the
+    toxic texts and all texts that hold each feature."""
+    some = np.flatnonzero(inside)
+    a, total = inside[some].astype(float), every[some].astype(float)
     table = np.array([a, total - a, n_bad - a, n - n_bad - total + a])
     mean = np.array([total * n_bad, total * (n - n_bad), (n - total) * n_bad, (n - total) * (n - n_bad)]) / n
     with np.errstate(divide="ignore", invalid="ignore"):
         score = 2 * np.where(table > 0, table * np.log(table / mean), 0).sum(axis=0)
-    found = [(-score[k], names[k]) for k in np.flatnonzero((score > least) & (a > mean[0])).tolist()]
-    chosen: dict[str, None] = {}
-    for _, word in sorted(found):
+    found = [(-score[k], names[some[k]].as_py(), int(some[k])) for k in np.flatnonzero((score > least) & (a > mean[0])).tolist()]
+    chosen: dict[str, int] = {}
+    for _, word, number in sorted(found):
         # A longer form says nothing beyond a beginning that is chosen already.
         if not any(word[:k] + "*" in chosen for k in range(4, len(word.rstrip("*")))):
-            chosen[word] = None
-    return list(chosen)[:MAX_WORDS]
+            chosen[word] = number
+    return dict(list(chosen.items())[:MAX_WORDS])
 
 
 def fit_ordinal(x: np.ndarray, grade: np.ndarray, penalty: float = 1e-4, steps: int = 1000) -> tuple[np.ndarray, np.ndarray]:
@@ -144,22 +149,36 @@ def fit_severity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     # The chosen labels are few by construction, so they travel to the documents.
     sample = texts.join(F.broadcast(chosen), F.col("id") == F.col("label_id")).select("text", "is_toxic").mapInArrow(
         counted, "words array<string>, marks array<string>, toxic boolean")
-    seen, found, toxic = set(), [], []
-    for row in sample.collect():
-        if not seen.intersection(row["marks"]):
-            found.append([sys.intern(w) for w in row["words"]])
-            toxic.append(row["toxic"])
-        seen.update(row["marks"])
-    toxic = np.array(toxic, bool)
-    words = choose_words(map(features, found), toxic) if toxic.any() and not toxic.all() else []
+    # Words are held once and numbered, so that the sample takes little of the driver's memory.
+    table = sample.toArrow()
+    seen, rows = set(), []
+    for row, marks in enumerate(table["marks"]):
+        marks = marks.as_py()
+        if not seen.intersection(marks):
+            rows.append(row)
+        seen.update(marks)
+    toxic = table["toxic"].to_numpy()[rows].astype(bool)
+    lists = table["words"].combine_chunks()
+    coded, ends = lists.flatten().cast(pa.string()).dictionary_encode(), lists.offsets.to_numpy()
+    forms, names = vocabulary_features(coded.dictionary)
+    held_words = coded.indices.to_numpy()
+    texts = [held_words[ends[r] : ends[r + 1]] for r in rows]
+    inside, every = np.zeros(len(names), np.int64), np.zeros(len(names), np.int64)
+    for text, bad in zip(texts, toxic):
+        own = np.unique(forms[:, text])
+        own = own[own >= 0]
+        every[own] += 1
+        inside[own] += bad
+    words = choose_features(names, inside, every, int(toxic.sum()), len(toxic)) if toxic.any() and not toxic.all() else {}
     if not words:
         return SeverityModel({}, (30.0,) * GRADES)
-    place, heads = {w: k for k, w in enumerate(words)}, {w[:4].rstrip("*") for w in words}
-    x, held = np.zeros((len(found), len(words))), np.zeros(len(found), int)
-    for i, text in enumerate(found):
-        hits = [place.keys() & features([w]) for w in text if w[:4] in heads]
-        x[i, [place[f] for hit in hits for f in hit]] = 1
-        held[i] = sum(map(bool, hits))
+    place = np.full(len(names) + 1, -1)
+    place[list(words.values())] = np.arange(len(words))
+    x, held = np.zeros((len(texts), len(words))), np.zeros(len(texts), int)
+    for i, text in enumerate(texts):
+        hits = place[forms[:, text]]
+        x[i, hits[hits >= 0]] = 1
+        held[i] = (hits >= 0).any(axis=0).sum()
     grade = np.where(toxic, 1 + (held > 1) + (held > 3), 0)
     weights, thresholds = fit_ordinal(x, grade)
     thresholds = np.append(thresholds, np.full(GRADES - len(thresholds), 30.0))
