@@ -4,8 +4,9 @@ for what the patterns miss.
 The patterns cover assignments to password-like names, access-key identifiers and
 long hexadecimal strings; what they find always stays. Every other long token
 that mixes letters and digits is a candidate. A convolutional network in numpy
-reads its characters and those around it and gives the chance that it is a
-secret. The network is trained on labelled findings; its chances are calibrated
+reads its characters and those on both sides and gives the chance that it is a
+secret; a long candidate is read whole in overlapping windows, and its highest
+chance counts. The network is trained on labelled findings; its chances are calibrated
 on held-out ones, and the threshold is the highest that keeps the wanted recall.
 """
 
@@ -15,6 +16,7 @@ import random
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +33,8 @@ CANDIDATE = re.compile(rf"[{_TOKEN}]{{16,}}")
 # Every match of ASSIGN holds one of these in lower case.
 NAMES = (b"passw", b"secret", b"token", b"api")
 
-BEFORE, INSIDE = 24, 40  # characters read before a candidate and of it
+BEFORE, INSIDE, AFTER = 24, 40, 12  # characters of a window: before a candidate, of it and after it
+STEP = 20  # characters from one window of a long candidate to the next
 FILTERS, WIDTH, DEPTH = 24, 5, 8
 RECALL = 0.98
 
@@ -58,11 +61,20 @@ def candidates(text: str, found: list[tuple[int, int, str]]) -> list[tuple[int,
     return out
 
 
-def _codes(windows: list[tuple[str, str]]) -> np.ndarray:
-    """Characters before and in each candidate as numbers; 0 pads, 1 is any other character."""
-    out = np.zeros((len(windows), BEFORE + INSIDE), np.int64)
-    for row, (before, token) in zip(out, windows):
-        for at, part in ((BEFORE - len(before[-BEFORE:]), before[-BEFORE:]), (BEFORE, token[:INSIDE])):
+def windows(text: str, start: int, end: int) -> Iterator[tuple[str, str, str]]:
+    """Overlapping windows over all of a candidate, as text before, in and after each."""
+    last = max(start, end - INSIDE)
+    for a in (*range(start, last, STEP), last):
+        b = min(end, a + INSIDE)
+        yield text[max(0, a - BEFORE) : a], text[a:b], text[b : b + AFTER]
+
+
+def _codes(windows: list[tuple]) -> np.ndarray:
+    """Characters before, in and (if given) after each candidate as numbers; 0 pads, 1 is any other character."""
+    out = np.zeros((len(windows), BEFORE + INSIDE + AFTER), np.int64)
+    for row, (before, token, *after) in zip(out, windows):
+        for at, part in ((BEFORE - len(before[-BEFORE:]), before[-BEFORE:]), (BEFORE, token[:INSIDE]),
+                         (BEFORE + INSIDE, "".join(after)[:AFTER])):
             row[at : at + len(part)] = [ord(c) - 30 if 32 <= ord(c) < 127 else 1 for c in part]
     return out
 
@@ -76,14 +88,15 @@ class SecretModel:
     def score(self, codes: np.ndarray) -> np.ndarray:
         return np.concatenate([_forward(self.weights, codes[a : a + 1024])[-1] for a in range(0, len(codes), 1024)] or [np.empty(0)])
 
-    def chance(self, windows: list[tuple[str, str]]) -> np.ndarray:
+    def chance(self, windows: list[tuple]) -> np.ndarray:
         return 1 / (1 + np.exp(-np.clip(self.scale[0] * self.score(_codes(windows)) + self.scale[1], -30, 30)))
 
 
 def _forward(weights: list, codes: np.ndarray):
     table, filters, bias, out, shift = weights
     letters = table[codes]
-    inside = np.broadcast_to((np.arange(codes.shape[1]) >= BEFORE)[None, :, None], (*codes.shape, 1)).astype(float)
+    at = np.arange(codes.shape[1])
+    inside = np.broadcast_to(((at >= BEFORE) & (at < BEFORE + INSIDE))[None, :, None], (*codes.shape, 1)).astype(float)
     x = np.concatenate([letters, inside], axis=2)
     cols = np.lib.stride_tricks.sliding_window_view(x, WIDTH, axis=1).reshape(len(codes), codes.shape[1] - WIDTH + 1, -1)
     hidden = np.maximum(cols @ filters + bias, 0)
@@ -108,12 +121,12 @@ def _gradient(weights: list, codes: np.ndarray, label: np.ndarray) -> list:
             np.concatenate([peak, mean], axis=1).T @ error, np.array([error.sum()])]
 
 
-def fit_secrets(findings: list[tuple[str, str, bool]], recall: float = RECALL, rounds: int = 12) -> SecretModel:
-    """Train on labelled findings (text before, token, whether it is a secret).
+def fit_secrets(findings: list[tuple], recall: float = RECALL, rounds: int = 12) -> SecretModel:
+    """Train on labelled findings (text before, token, whether it is a secret and, if known, text after).
     Three quarters fit the network; the rest calibrate it and set the threshold."""
     pick = np.random.default_rng(3)
     order = pick.permutation(len(findings))
-    codes = _codes([findings[i][:2] for i in order])
+    codes = _codes([(*findings[i][:2], *findings[i][3:]) for i in order])
     label = np.array([findings[i][2] for i in order], float)
     n = len(order) * 3 // 4
     weights = [pick.normal(size=(98, DEPTH)) * 0.3, pick.normal(size=((DEPTH + 1) * WIDTH, FILTERS)) * 0.2, np.zeros(FILTERS),
@@ -135,10 +148,11 @@ def fit_secrets(findings: list[tuple[str, str, bool]], recall: float = RECALL, r
     return SecretModel(weights, (a, b), min(0.9, float(chance[int((1 - recall) * len(chance))])))
 
 
-def example_findings(n: int = 3000, seed: int = 1) -> list[tuple[str, str, bool]]:
+def example_findings(n: int = 3000, seed: int = 1) -> list[tuple[str, str, bool, str]]:
     """Labelled findings for training, all made up: random strings in the shapes of
     common credentials, and harmless tokens such as file names, addresses, versions
-    and record numbers."""
+    and record numbers. Some are windows of longer strings, joined from harmless
+    parts with or without a credential among them."""
     pick = random.Random(seed)
     lower, digits = "abcdefghijklmnopqrstuvwxyz", "0123456789"
     letters = lower + lower.upper()
@@ -168,8 +182,18 @@ def example_findings(n: int = 3000, seed: int = 1) -> list[tuple[str, str, bool]
         is_secret = pick.random() < 0.5
         token = pick.choice(secret if is_secret else harmless)()
         before = " ".join(word() for _ in range(4)) + " " + (pick.choice(names) if pick.random() < (0.5 if is_secret else 0.1) else "")
+        after = pick.choice(["", "", " ", "' ", "\" ", ", ", ". "])
+        after += word() + " " + word() if after else ""
+        if pick.random() < 0.4:
+            join = pick.choice("//.=_-")
+            head, tail = (join.join(pick.choice(harmless)() for _ in range(pick.randint(low, 3))) for low in (1, 0))
+            at, long = len(head) + 1, join.join([head, token, *([tail] if tail else [])])
+            # A window of a credential's string shows half of it or more.
+            low, high = (at - INSIDE + min(len(token), INSIDE) // 2, at + len(token) // 2) if is_secret else (0, len(long))
+            start = max(0, min(pick.randint(low, high), len(long) - INSIDE))
+            before, token, after = before + long[:start], long[start : start + INSIDE], long[start + INSIDE :] + after
         if len(token) >= 16:
-            rows.append((before, token, is_secret))
+            rows.append((before[-BEFORE:], token, is_secret, after[:AFTER]))
     return rows
 
 
@@ -177,7 +201,10 @@ def all_spans(texts: list[str], model: SecretModel) -> list[list[tuple[int, int,
     """Findings of patterns and network in each text, by start and kind."""
     found = [base_spans(t) for t in texts]
     asked = [(k, a, b) for k, text in enumerate(texts) for a, b in candidates(text, found[k])]
-    chance = model.chance([(texts[k][max(0, a - BEFORE) : a], texts[k][a:b]) for k, a, b in asked])
+    chance = np.zeros(len(asked))
+    parts = ((n, window) for n, (k, a, b) in enumerate(asked) for window in windows(texts[k], a, b))
+    while some := list(islice(parts, 1024)):
+        np.maximum.at(chance, [n for n, _ in some], model.chance([window for _, window in some]))
     for (k, a, b), p in zip(asked, chance.tolist()):
         if p >= model.threshold:
             found[k].append((a, b, "model"))
