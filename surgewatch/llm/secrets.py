@@ -29,7 +29,8 @@ _TOKEN = "A-Za-z0-9+/_.=-"
 ASSIGN = re.compile(rf"""(?ai:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([{_TOKEN}]+)""")
 ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX = re.compile(r"[0-9a-f]{32,}")
-CANDIDATE = re.compile(rf"[{_TOKEN}]{{16,}}")
+SHORTEST = 16
+CANDIDATE = re.compile(rf"[{_TOKEN}]{{{SHORTEST},}}")
 # Every match of ASSIGN holds one of these in lower case.
 NAMES = (b"passw", b"secret", b"token", b"api")
 
@@ -51,13 +52,14 @@ def base_spans(text: str) -> list[tuple[int, int, str]]:
 
 
 def candidates(text: str, found: list[tuple[int, int, str]]) -> list[tuple[int, int]]:
-    """Long tokens with letters and digits that no pattern has found."""
+    """Long tokens with letters and digits, without the parts that patterns have found."""
     out = []
     for m in CANDIDATE.finditer(text):
-        token = m[0]
-        if not token.isalpha() and re.search("[0-9]", token) and re.search("[A-Za-z]", token):
-            if not any(a < m.end() and m.start() < b for a, b, _ in found):
-                out.append(m.span())
+        at, end = m.span()
+        for a, b in [*((a, b) for a, b, _ in found if a < end and at < b), (end, end)]:
+            if a - at >= SHORTEST and re.search("[0-9]", text[at:a]) and re.search("[A-Za-z]", text[at:a]):
+                out.append((at, a))
+            at = max(at, b)
     return out
 
 
