@@ -1,12 +1,16 @@
 """Pack documents into training sequences with lexical neighbours side by side.
 
-Documents are tokenised once and dealt to shards. Each shard builds an inverted
-index of its documents over token ids, weighted by BM25 with document
-frequencies of the whole corpus. A seed document opens a sequence; the index
+Documents are tokenised once and dealt to shards by the rarest tokens that they
+share with a shard's worth of others, so that similar documents of the whole
+corpus meet. Each shard builds an inverted index of its documents over token ids,
+weighted by BM25 with document frequencies of the whole corpus. A seed document opens a sequence; the index
 returns its best unused neighbours, which fill the window greedily. The last one
 is cut where the window ends and its rest seeds the next sequence, so sequences
 are full. What is left at the end of a shard is cut to powers of two, which need
 no padding either.
+
+A sequence's number is the place of its first token in the corpus as it came in,
+so sequences in the order of their numbers follow the order of the documents.
 """
 
 from __future__ import annotations
@@ -14,12 +18,14 @@ from __future__ import annotations
 import os
 import re
 from array import array
+from collections import Counter
 from collections.abc import Iterator
 from functools import cache
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from surgewatch.config import new_work_dir
@@ -35,6 +41,7 @@ NEIGHBOURS = 16
 K1, B = 1.2, 0.75
 # Distinct words whose ids are remembered while tokenising.
 CACHE = 1 << 19
+LAST_RANK = (1 << 21) - 1
 
 
 # Letters that the tokenizer keeps as they are once in lower case, so that a word of them is one piece.
@@ -90,20 +97,54 @@ def word_tokenizer(path: str) -> WordTokenizer:
     return WordTokenizer(path)
 
 
-def tokenised(docs: DataFrame, tokenizer_path: str, id_col: str, text_col: str) -> DataFrame:
-    """``id`` and ``tokens`` (little-endian 32-bit ids, closed by the end id) of each document."""
+def tokenised(docs: DataFrame, tokenizer_path: str, id_col: str, text_col: str, part: Column) -> DataFrame:
+    """``id`` and ``tokens`` (little-endian 32-bit ids, closed by the end id) of each
+    document, its ``part`` and the number of tokens there up to its ``last``."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = word_tokenizer(tokenizer_path)
         end = np.array([END], "<u4").tobytes()
+        read: Counter[str] = Counter()
         for batch in batches:
             for at in range(0, batch.num_rows, 512):
-                part = batch.slice(at, 512)
-                tokens = [words.ids(t.as_py() or "") + end for t in part.column(1)]
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(tokens, pa.binary())], ["id", "tokens"])
-
-    rows = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).cast("string").alias("text"))
-    return rows.mapInArrow(encode, "id bigint, tokens binary")
+                some = batch.slice(at, 512)
+                tokens = [words.ids(t.as_py() or "") + end for t in some.column(1)]
+                last = []
+                for name, data in zip(some.column(2).to_pylist(), tokens):
+                    read[name] += len(data) // 4
+                    last.append(read[name])
+                yield pa.RecordBatch.from_arrays([some.column(0), pa.array(tokens, pa.binary()), some.column(2), pa.array(last, pa.int64())],
+                                                 ["id", "tokens", "part", "last"])
+
+    rows = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).cast("string").alias("text"), part.alias("part"))
+    return rows.mapInArrow(encode, "id bigint, tokens binary, part string, last bigint")
+
+
+def part_starts(tokens: DataFrame) -> tuple[dict[str, int], int]:
+    """How many tokens come before each part, and in all. Numbers in names are compared as numbers."""
+    sizes = {r["part"]: r["n"] for r in tokens.groupBy("part").agg(F.max("last").alias("n")).collect()}
+    names = sorted(sizes, key=lambda name: [int(x) if k % 2 else x for k, x in enumerate(re.split("([0-9]+)", name))])
+    return dict(zip(names, accumulate((sizes[name] for name in names), initial=0))), sum(sizes.values())
+
+
+def similarity_keys(texts: list[np.ndarray], rank: np.ndarray) -> np.ndarray:
+    """The three tokens of lowest rank in each text as one number, lowest first."""
+    sizes = np.array([len(t) for t in texts])
+    starts = np.cumsum(sizes) - sizes
+    ranks, keys = rank[np.concatenate(texts)], np.zeros(len(texts), np.int64)
+    for _ in range(3):
+        least = np.minimum.reduceat(ranks, starts)
+        keys = keys << 21 | least
+        ranks[ranks == np.repeat(least, sizes)] = LAST_RANK
+    return keys
+
+
+def token_ranks(frequency: np.ndarray) -> np.ndarray:
+    """Tokens from rare to common; those that too few documents hold to fill a shard come last."""
+    shared = np.flatnonzero(frequency >= SHARD_DOCS // 2)
+    rank = np.full(len(frequency), LAST_RANK, np.int64)
+    rank[shared[np.argsort(frequency[shared], kind="stable")]] = np.minimum(np.arange(len(shared)), LAST_RANK)
+    return rank
 
 
 def document_frequencies(tokens: DataFrame) -> tuple[np.ndarray, int]:
@@ -210,51 +251,64 @@ def pack_shard(texts: list[np.ndarray], weight: np.ndarray, window: int = WINDOW
 
 
 def pack_documents(docs: DataFrame, tokenizer_path: str | None = None, id_col: str = "doc_id", text_col: str = "text",
-                   window: int = WINDOW) -> DataFrame:
+                   window: int = WINDOW, part: Column | None = None) -> DataFrame:
     """Cut and place every token of every document in exactly one sequence.
 
     Returns a row per piece: ``id``, ``start`` and ``length`` in the document's
     ids, ``ids`` (the token ids, little-endian 32-bit), ``doc_tokens``,
     ``sequence`` and ``offset`` there. A sequence has ``window`` tokens or a
-    power of two. Null and empty texts hold the end id only. Rows that repeat an
+    power of two, and its number is the place of its first token in the corpus.
+    The corpus is in the order of ``part`` and of rows in each part; parts are
+    Spark's partitions by default. Null and empty texts hold the end id only. Rows that repeat an
     identifier are packed one by one. ``tokenizer_path`` defaults to
     ``word_bpe_49k.json`` in the folder that TOKENIZER_DIR names.
     """
     spark = docs.sparkSession
     tokenizer_path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     path = f"{new_work_dir(spark, 'packing')}/tokens"
-    tokenised(docs, tokenizer_path, id_col, text_col).write.option("compression", "zstd").parquet(path)
-    tokens = spark.read.schema("id bigint, tokens binary").parquet(path)
+    part = F.spark_partition_id().cast("string") if part is None else part
+    tokenised(docs, tokenizer_path, id_col, text_col, part).write.option("compression", "zstd").parquet(path)
+    tokens = spark.read.schema("id bigint, tokens binary, part string, last bigint").parquet(path)
     frequency, n = document_frequencies(tokens)
     weight = np.log1p((n - frequency + 0.5) / (frequency + 0.5))
 
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from pyspark import TaskContext
-
-        shard = TaskContext.get().partitionId() << 40
+    rank, (starts, total) = token_ranks(frequency), part_starts(tokens)
 
-        def packed(ids: list, texts: list[np.ndarray]) -> pa.RecordBatch:
-            nonlocal shard
+    def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, 512):
+                some = batch.slice(at, 512)
+                texts = [np.frombuffer(data.as_py(), "<u4") for data in some.column(1)]
+                place = [starts[name] + last - len(t) for name, last, t in zip(some.column(2).to_pylist(), some.column(3).to_pylist(), texts)]
+                yield pa.RecordBatch.from_arrays([pa.array(similarity_keys(texts, rank)), pa.array(place, pa.int64()), some.column(0), some.column(1)],
+                                                 ["key", "place", "id", "tokens"])
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def packed(ids: list, places: list[int], texts: list[np.ndarray]) -> pa.RecordBatch:
             rows = list(pack_shard(texts, weight, window))
             doc, start, length, sequence, offset = zip(*rows)
-            out = pa.RecordBatch.from_arrays(
+            first = {s: places[d] + a for d, a, _, s, at in rows if at == 0}
+            return pa.RecordBatch.from_arrays(
                 [pa.array([ids[d] for d in doc], pa.int64()), pa.array(start, pa.int64()), pa.array(length, pa.int64()),
                  pa.array([texts[d][a : a + n].tobytes() for d, a, n, *_ in rows], pa.binary()),
-                 pa.array([len(texts[d]) for d in doc], pa.int64()), pa.array([shard + s for s in sequence], pa.int64()),
+                 pa.array([len(texts[d]) for d in doc], pa.int64()), pa.array([first[s] for s in sequence], pa.int64()),
                  pa.array(offset, pa.int64())], ["id", "start", "length", "ids", "doc_tokens", "sequence", "offset"])
-            shard += sequence[-1] + 1
-            return out
 
-        ids, texts, size = [], [], 0
+        ids, places, texts, size = [], [], [], 0
         for batch in batches:
-            for key, data in zip(batch.column(0), batch.column(1)):
+            for place, key, data in zip(*batch.columns):
                 ids.append(key.as_py())
+                places.append(place.as_py())
                 texts.append(np.frombuffer(data.as_py(), "<u4"))
                 size += len(texts[-1])
                 if len(ids) == SHARD_DOCS or size >= SHARD_TOKENS:
-                    yield packed(ids, texts)
-                    ids, texts, size = [], [], 0
+                    yield packed(ids, places, texts)
+                    ids, places, texts, size = [], [], [], 0
         if ids:
-            yield packed(ids, texts)
+            yield packed(ids, places, texts)
 
-    return tokens.mapInArrow(place, "id bigint, start bigint, length bigint, ids binary, doc_tokens bigint, sequence bigint, offset bigint")
+    # Somewhat more ranges than full shards, so that most ranges are one shard.
+    shards = 1 + int(1.25 * max(n / SHARD_DOCS, total / SHARD_TOKENS))
+    near = tokens.mapInArrow(keyed, "key bigint, place bigint, id bigint, tokens binary")
+    near = near.repartitionByRange(shards, "key", "place").sortWithinPartitions("key", "place").select("place", "id", "tokens")
+    return near.mapInArrow(pack, "id bigint, start bigint, length bigint, ids binary, doc_tokens bigint, sequence bigint, offset bigint")

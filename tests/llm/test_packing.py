@@ -62,3 +62,18 @@ def test_neighbours_share_rare_tokens():
 
 def test_empty_table(spark, tokenizer_path):
     assert packing.pack_documents(spark.createDataFrame([], SCHEMA), tokenizer_path).collect() == []
+
+
+def test_similar_documents_meet_from_all_over_the_corpus(spark, monkeypatch, tokenizer_path):
+    monkeypatch.setattr(packing, "SHARD_DOCS", 40)
+    pick = random.Random(3)
+    word = lambda: "".join(pick.choice("abcdefgh") for _ in range(2))
+    topics = ["river", "engine", "doctor", "piano", "castle", "planet", "soccer", "butter", "window", "lawyer"]
+    # Neighbouring rows are of different topics, so each topic is spread over all rows.
+    rows = [(k, " ".join([*(word() for _ in range(60)), *[topics[k // 40]] * 3]), "x", 1) for k in range(400)]
+    rows = [rows[k % 10 * 40 + k // 10] for k in range(400)]
+    pieces = packing.pack_documents(spark.createDataFrame(rows, SCHEMA).coalesce(1), tokenizer_path).orderBy("sequence", "offset").collect()
+    pairs = [(a["id"] // 40, b["id"] // 40) for a, b in zip(pieces, pieces[1:]) if a["sequence"] == b["sequence"]]
+    assert sum(a == b for a, b in pairs) > 0.8 * len(pairs)
+    place = {r[0]: k for k, r in enumerate(rows)}
+    assert max(abs(place[a["id"]] - place[b["id"]]) for a, b in zip(pieces, pieces[1:]) if a["sequence"] == b["sequence"]) > 200
