@@ -56,8 +56,8 @@ def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """All documents' tokens in training sequences."""
-    return packing.pack_documents(docs).withColumnRenamed("id", "doc_id")
+    """All documents' tokens in training sequences, numbered in the order of the stored documents."""
+    return packing.pack_documents(docs, part=packing.file_part()).withColumnRenamed("id", "doc_id")
 
 
 STAGES = [

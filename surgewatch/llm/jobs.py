@@ -57,7 +57,7 @@ def toxicity_severity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's tokens placed in training sequences next to similar ones."""
-    rows = packing.pack_documents(_documents(spark, data_dir))
+    rows = packing.pack_documents(_documents(spark, data_dir), part=packing.file_part())
     return rows.select(F.col("id").alias("doc_id"), "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
                        F.col("sequence").alias("sequence_id"), "offset")
 

@@ -97,6 +97,11 @@ def word_tokenizer(path: str) -> WordTokenizer:
     return WordTokenizer(path)
 
 
+def file_part() -> Column:
+    """The piece of a file that a row is read from, for tables read from files."""
+    return F.concat_ws(":", F.col("_metadata.file_path"), F.col("_metadata.file_block_start").cast("string"))
+
+
 def tokenised(docs: DataFrame, tokenizer_path: str, id_col: str, text_col: str, part: Column) -> DataFrame:
     """``id`` and ``tokens`` (little-endian 32-bit ids, closed by the end id) of each
     document, its ``part`` and the number of tokens there up to its ``last``."""
@@ -259,7 +264,8 @@ def pack_documents(docs: DataFrame, tokenizer_path: str | None = None, id_col: s
     ``sequence`` and ``offset`` there. A sequence has ``window`` tokens or a
     power of two, and its number is the place of its first token in the corpus.
     The corpus is in the order of ``part`` and of rows in each part; parts are
-    Spark's partitions by default. Null and empty texts hold the end id only. Rows that repeat an
+    Spark's partitions by default. A table read from files needs ``file_part()``,
+    as Spark does not read files in their order. Null and empty texts hold the end id only. Rows that repeat an
     identifier are packed one by one. ``tokenizer_path`` defaults to
     ``word_bpe_49k.json`` in the folder that TOKENIZER_DIR names.
     """

@@ -29,3 +29,14 @@ def test_stages_take_effect_and_keep_clean_documents(spark, tmp_path):
     assert "abcdef0123456789" not in got[400] and "[REDACTED]" in got[400]
     pieces = corpus_pipeline.run(spark, str(tmp_path))
     assert {r["doc_id"] for r in pieces.select("doc_id").collect()} == set(got)
+
+
+def test_sequences_follow_the_mixed_order_over_several_files(spark, tmp_path):
+    schema = "doc_id bigint, text string, source string"
+    docs = spark.createDataFrame([(k, "plain words " * (20 + k), "aab"[k % 3]) for k in range(300)], schema)
+    mixed = corpus_pipeline.mix(spark, docs, str(tmp_path))
+    place = {r["doc_id"]: k for k, r in enumerate(mixed.collect())}
+    mixed.write.option("maxRecordsPerFile", 25).parquet(f"{tmp_path}/mixed")
+    pieces = corpus_pipeline.pack(spark, spark.read.parquet(f"{tmp_path}/mixed"), str(tmp_path))
+    first = [place[r["doc_id"]] for r in pieces.where("offset = 0").orderBy("sequence").collect()]
+    assert len(first) > 20 and first == sorted(first)
