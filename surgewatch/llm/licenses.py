@@ -22,10 +22,9 @@ from surgewatch.functions.pinning import pinned
 SHINGLE = 5
 BANDS = 64
 CONTAINED = 0.8
-# Longest notice, in words, that a window of twice the length is cut for.
-LENGTHS = (6, 12, 24, 48, 96)
+SHORTEST = 6  # words of the shortest notices that windows are cut for; lengths double from there
 
-# Notices by which works state their license.
+# Notices by which works state their license, and texts of short licenses.
 NOTICES = {
     "Apache-2.0": "Licensed under the Apache License, Version 2.0",
     "Apache-2.0 header": "you may not use this file except in compliance with the License. You may obtain a copy of the License at",
@@ -41,6 +40,34 @@ NOTICES = {
     "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0",
     "CC0-1.0": "has waived all copyright and related or neighboring rights to this work",
     "Unlicense": "This is free and unencumbered software released into the public domain",
+    "MIT text": (
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+        "documentation files (the 'Software'), to deal in the Software without restriction, including without limitation "
+        "the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and "
+        "to permit persons to whom the Software is furnished to do so, subject to the following conditions: The above "
+        "copyright notice and this permission notice shall be included in all copies or substantial portions of the "
+        "Software. THE SOFTWARE IS PROVIDED 'AS IS', WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT "
+        "NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO "
+        "EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN "
+        "ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR "
+        "OTHER DEALINGS IN THE SOFTWARE."
+    ),
+    "BSD-3-Clause text": (
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+        "following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this "
+        "list of conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above "
+        "copyright notice, this list of conditions and the following disclaimer in the documentation and/or other "
+        "materials provided with the distribution. 3. Neither the name of the copyright holder nor the names of its "
+        "contributors may be used to endorse or promote products derived from this software without specific prior "
+        "written permission. THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS 'AS IS' AND ANY "
+        "EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND "
+        "FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE "
+        "LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT "
+        "LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS "
+        "INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT "
+        "(INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE "
+        "POSSIBILITY OF SUCH DAMAGE."
+    ),
 }
 
 
@@ -74,25 +101,29 @@ def find_notices(docs: DataFrame, notices: dict[str, str] | None = None, id_col:
     Returns ``id``, ``license``, ``word`` (first word of the best window) and
     ``contained`` (share of the notice's shingles in it, 0.8 or more), one row
     per document and license. Null, empty and shorter texts hold none, and rows
-    that share an identifier are reported together. A notice needs five words.
+    that share an identifier are reported together. A notice needs five words and
+    may be as long as a whole license.
     """
     spark = docs.sparkSession
     table = json.dumps([{"license": k, "notice": v} for k, v in (notices or NOTICES).items()])
     known = spark.range(1).select(F.inline(F.from_json(F.lit(table), "array<struct<license:string,notice:string>>")))
     known = known.select("license", _words(F.col("notice")).alias("words")).select(
-        "license", F.array_distinct(_shingles("words")).alias("wanted"))
-    length = F.size("wanted") + SHINGLE - 1
-    fits = F.array_min(F.filter(F.array(*map(F.lit, LENGTHS)), lambda n: n >= length))
-    known = known.select("license", "wanted", fits.alias("length"))
+        "license", F.size("words").alias("n"), F.array_distinct(_shingles("words")).alias("wanted")).where("wanted is not null")
     # The notices are a fixed short list: their hashes are constants of the plan.
-    every = F.array(*(F.lit(h) for r in known.select("wanted").collect() for h in r["wanted"]))
+    listed = known.select("n", "wanted").collect()
+    every = F.array(*map(F.lit, sorted({h for r in listed for h in r["wanted"]}))).cast("array<bigint>")
+    lengths = [SHORTEST]
+    while lengths[-1] < max((r["n"] for r in listed), default=0):
+        lengths.append(2 * lengths[-1])
+    fits = F.array_min(F.filter(F.array(*map(F.lit, lengths)), lambda n: n >= F.col("n")))
+    known = known.select("license", "wanted", fits.alias("length"))
 
     # Pinned: each step is computed once per row, not again inside every use of it.
     words = docs.select(F.col(id_col).alias("id"), pinned(_words(F.col(text_col).cast("string"))).alias("words"))
     hashed = words.select("id", pinned(_shingles("words")).alias("shingles"))
     # Only a window with a shingle of some notice can meet one in a band, and few documents have any.
     near = hashed.where(F.arrays_overlap("shingles", every))
-    windows = near.select("id", F.inline(F.flatten(F.array(*(_windows("shingles", n, every) for n in LENGTHS)))))
+    windows = near.select("id", F.inline(F.flatten(F.array(*(_windows("shingles", n, every) for n in lengths)))))
     met = windows.select("id", "word", "length", "held", F.inline(_bands(F.col("held"))))
     bands = known.select("license", "wanted", "length", F.inline(_bands(F.col("wanted"))))
     contained = F.size(F.array_intersect("wanted", "held")) / F.size("wanted")

@@ -24,3 +24,13 @@ def test_every_notice_is_found_wherever_it_stands(spark):
     assert want | {(None, "MIT")} <= found
     assert len(got) == len(found) and not {k for k, _ in found if k and k >= 900}
     assert licenses.find_notices(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_whole_license_texts_are_found(spark):
+    pick = random.Random(2)
+    words = lambda n: " ".join("".join(pick.choice("abcdefgh") for _ in range(5)) for _ in range(n))
+    long = words(700)
+    rows = [(1, f"{words(50)} {long} {words(90)}", "x", 1), (2, f"{words(130)} {licenses.NOTICES['MIT text']}", "x", 1)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    assert [(r["id"], r["license"]) for r in licenses.find_notices(docs, {"long": long}).collect()] == [(1, "long")]
+    assert (2, "MIT text") in {(r["id"], r["license"]) for r in licenses.find_notices(docs).collect()}
