@@ -10,7 +10,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from surgewatch.config import table_path
-from surgewatch.llm import licenses, mixing, neighbours, packing, quality, repeated_bytes, repeated_words, secrets, simhash, toxicity
+from surgewatch.llm import (
+    collocations, exact_copies, licenses, mixing, neighbours, packing, quality, repeated_bytes, repeated_words, secrets, simhash,
+    toxicity,
+)
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,3 +93,13 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     return secrets.scan_secrets(_documents(spark, data_dir)).select(
         F.col("id").alias("doc_id"), many("assign"), many("access"), many("hex"), F.sha2(written(base), 256).alias("base_sha256"),
         written(F.col("found")).alias("spans"))
+
+
+def equal_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents with identical texts and the one that stays of each."""
+    return exact_copies.group_equal_texts(_documents(spark, data_dir)).withColumnRenamed("id", "doc_id")
+
+
+def phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The strongest phrases of each language."""
+    return collocations.find_phrases(_documents(spark, data_dir))
