@@ -6,14 +6,15 @@ beginnings, and tells each beginning how often it goes on as the longer phrase.
 The same pass over the stream in suffix order gives the counts of its endings.
 A pass remembers only the phrases that the current one begins with.
 
-Most word sequences of a corpus are rare. To keep them out of the streams, a
-first reading counts every word and word pair by hash, and marks the frequent
-ones in a bit table of fixed size. A chance hit there only adds a sequence to the
-count streams, where its exact count removes it.
+Most word sequences of a corpus are rare. To keep them out of the streams, two
+readings count them by hash, words and pairs first and then what frequent pairs
+make up, and mark the frequent ones in a bit table of fixed size. A chance hit
+there only adds a sequence to the count streams, where its exact count removes it.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,7 +26,9 @@ from pyspark.sql import functions as F
 from surgewatch.config import new_work_dir
 
 # Text counted at once inside a task, in bytes.
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
+# Different sequences a task adds up before it passes their counts on.
+HELD_COUNTS = 300_000
 # Size of the table of frequent words and pairs: 2 ** 27 bits are 16 MB.
 TABLE_BITS = 27
 # The table is counted in this many sections, by the first bits of a hash.
@@ -57,18 +60,35 @@ class Words:
         encoded = spelled.dictionary_encode()
         self.spellings = encoded.dictionary.to_pylist()
         self.word = encoded.indices.to_numpy().astype(np.int64)
-        pieces = np.cumsum(ENDS[data])[start] if len(start) else start
+        pieces = np.cumsum(ENDS[data], dtype=np.int32)[start] if len(start) else start
         self.opens = np.concatenate(([True], pieces[1:] != pieces[:-1]))[: len(start)]
         seed = xxhash.xxh64_intdigest(lang)
         self.hash = np.array([xxhash.xxh64_intdigest(w, seed) for w in self.spellings], np.uint64)
 
-    def pair_hashes(self) -> np.ndarray:
-        """A hash of each word with the one after it."""
-        h = self.hash[self.word]
-        with np.errstate(over="ignore"):
-            mixed = (h[:-1] ^ (h[:-1] >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9) + h[1:]
-            mixed = (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0x94D049BB133111EB)
-        return mixed ^ (mixed >> np.uint64(31))
+    def sequences(self, longest: int, table: np.ndarray | None, known: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Size, starts and hashes of the sequences inside one piece of text.
+
+        Those of up to ``known`` words must be marked in ``table``. A longer one is
+        made of two that overlap, so both of these were given before.
+        """
+        single = hashes = self.hash[self.word]
+        at = np.arange(len(single))
+        for size in range(1, longest + 1):
+            if size > 1:
+                given = np.zeros(len(single) + 1, bool)
+                given[at] = True
+                goes_on = np.flatnonzero(given[at + 1])
+                goes_on = goes_on[~self.opens[at[goes_on] + size - 1]]
+                at = at[goes_on]
+                with np.errstate(over="ignore"):
+                    hashes = (hashes[goes_on] ^ (hashes[goes_on] >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
+                    hashes = (hashes + single[at + size - 1]) * np.uint64(0x94D049BB133111EB)
+                    hashes ^= hashes >> np.uint64(31)
+            if size <= known:
+                place = (hashes >> np.uint64(64 - TABLE_BITS)).astype(np.int64)
+                marked = (table[place >> 3] >> (7 - (place & 7)).astype(np.uint8)) & 1 == 1
+                at, hashes = at[marked], hashes[marked]
+            yield size, at, hashes
 
 
 def _word_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Words]]:
@@ -94,13 +114,19 @@ def _ints(data: list[bytes], kind) -> np.ndarray:
     return np.concatenate([np.frombuffer(x, kind) for x in data] or [np.empty(0, kind)])
 
 
-def _frequent(rows: DataFrame, least: int) -> np.ndarray:
-    """Bit table of the hashes that occur ``least`` times or more."""
+def _frequent(rows: DataFrame, least: int, sizes: range, marked: np.ndarray | None = None) -> np.ndarray:
+    """Bit table of sequences that occur ``least`` times or more.
+
+    Counts sequences of these ``sizes``, the longer ones only where all shorter
+    ones inside are in ``marked``, and adds them to it.
+    """
     shift, low = np.uint64(64 - TABLE_BITS), TABLE_BITS - SECTION_BITS
+    shared = rows.sparkSession.sparkContext.broadcast(marked)
 
     def count(batches):
         for _, block in _word_blocks(batches):
-            places = np.concatenate([block.hash[block.word], block.pair_hashes()[~block.opens[1:]]]) >> shift
+            found = block.sequences(sizes[-1], shared.value, sizes[0] - 1)
+            places = np.concatenate([hashes for size, _, hashes in found if size in sizes]) >> shift
             places, counts = np.unique(places.astype(np.uint32), return_counts=True)
             cuts = np.searchsorted(places, np.arange((1 << SECTION_BITS) + 1) << low)
             kept = np.flatnonzero(np.diff(cuts))
@@ -124,28 +150,22 @@ def _frequent(rows: DataFrame, least: int) -> np.ndarray:
     sections = rows.mapInArrow(count, SECTION_SCHEMA).groupBy("section").applyInArrow(add, "section int, bits binary")
     for row in sections.toLocalIterator():  # the table has a fixed size
         table[row.section] = np.frombuffer(row.bits, np.uint8)
-    return table.ravel()
-
-
-def _sequences(block: Words, table: np.ndarray, longest: int) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
-    """Start and count of each different sequence of 1 to ``longest`` words whose words and pairs are marked."""
-    def marked(hashes: np.ndarray) -> np.ndarray:
-        place = (hashes >> np.uint64(64 - TABLE_BITS)).astype(np.int64)
-        return (table[place >> 3] >> (7 - (place & 7)).astype(np.uint8)) & 1 == 1
-
-    good = marked(block.hash)[block.word]
-    joined = marked(block.pair_hashes()) & ~block.opens[1:] & good[1:] & good[:-1]
-    at, name = np.flatnonzero(good), block.word[good]
-    for size in range(1, longest + 1):
-        if size > 1:
-            # A longer sequence is named by its beginning and its last word.
-            goes_on = (at + size - 1 < len(block.word)) & joined[np.minimum(at + size - 2, len(joined) - 1)] if len(joined) else at < 0
-            at, name = at[goes_on], name[goes_on] * len(block.spellings)
-            name = name + block.word[at + size - 1]
+    return table.ravel() if marked is None else table.ravel() | marked
+
+
+def _count_block(block: Words, table: np.ndarray, longest: int) -> Iterator[tuple[tuple, int]]:
+    """Each different marked sequence of a block as words, with its count."""
+    name = np.zeros(len(block.word), np.int64)
+    for size, at, _ in block.sequences(longest, table, longest):
         if not len(at):
             return
-        _, first, name, counts = np.unique(name, return_index=True, return_inverse=True, return_counts=True)
-        yield at[first], counts, size
+        # A sequence is named by its beginning and its last word, not by its hash.
+        names = name[at] * len(block.spellings) + block.word[at + size - 1]
+        _, first, own, counts = np.unique(names, return_index=True, return_inverse=True, return_counts=True)
+        name[at] = own
+        spelled = block.word[at[first][:, None] + np.arange(size)]
+        for words, count in zip(spelled.tolist(), counts.tolist()):
+            yield tuple(block.spellings[w] for w in words), count
 
 
 def _count_stream(rows: DataFrame, table: np.ndarray, longest: int) -> DataFrame:
@@ -153,14 +173,24 @@ def _count_stream(rows: DataFrame, table: np.ndarray, longest: int) -> DataFrame
     shared = rows.sparkSession.sparkContext.broadcast(table)
 
     def count(batches):
+        held: dict[str, Counter] = {}
+
+        def written() -> pa.RecordBatch:
+            langs = [lang for lang, counts in held.items() for _ in counts]
+            words = [[w.decode(errors="replace") for w in words] for counts in held.values() for words in counts]
+            many = [n for counts in held.values() for n in counts.values()]
+            held.clear()
+            return pa.record_batch([pa.array(langs, pa.string()), pa.array(words, pa.list_(pa.string())), pa.array(many, pa.int64())],
+                                   names=["lang", "words", "count"])
+
         for lang, block in _word_blocks(batches):
-            words, counts = [[]], [len(block.word)]
-            for start, many, size in _sequences(block, shared.value, longest):
-                spelled = block.word[start[:, None] + np.arange(size)]
-                words += [[block.spellings[w].decode("utf-8", "replace") for w in row] for row in spelled.tolist()]
-                counts += many.tolist()
-            yield pa.record_batch([pa.array([lang] * len(words)), pa.array(words, pa.list_(pa.string())), pa.array(counts, pa.int64())],
-                                  names=["lang", "words", "count"])
+            counts = held.setdefault(lang, Counter())
+            counts[()] += len(block.word)
+            for words, many in _count_block(block, shared.value, longest):
+                counts[words] += many
+            if sum(map(len, held.values())) > HELD_COUNTS:
+                yield written()
+        yield written()
 
     return rows.mapInArrow(count, COUNT_SCHEMA).groupBy("lang", "words").agg(F.sum("count").alias("count"))
 
@@ -218,7 +248,10 @@ def find_phrases(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
     work = new_work_dir(spark, "phrases")
     rows = docs.select(F.coalesce(F.col(lang_col).cast("string"), F.lit("und")).alias("lang"),
                        F.col(text_col).cast("binary").alias("text")).where(F.octet_length("text") > 0)
-    counted = _count_stream(rows, _frequent(rows, least), longest)
+    table = _frequent(rows, least, range(1, 3))
+    if longest > 2:
+        table = _frequent(rows, least, range(3, longest + 1), table)
+    counted = _count_stream(rows, table, longest)
     counted.where((F.col("count") >= least) | (F.size("words") == 0)).write.parquet(f"{work}/counts")
     counted = spark.read.schema(COUNT_SCHEMA).parquet(f"{work}/counts")
 
