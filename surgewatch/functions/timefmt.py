@@ -10,9 +10,9 @@ ISO_TIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d*)?\s*(Z|UTC|[+-]\d{2}(
 
 def event_time(iso_text: Column) -> Column:
     """Event time from ISO-8601 text: ``T`` or space separator, optional fraction
-    and zone; text without a zone is read in the session zone (UTC). Unreadable
+    and zone, white space around it ignored; text without a zone is read in the session zone (UTC). Unreadable
     text gives null instead of failing the job."""
-    text = F.trim(iso_text)
+    text = F.trim(iso_text, F.lit(" \t\n\x0b\f\r"))
     return F.when(text.rlike(ISO_TIME), text.try_cast("timestamp"))
 
 

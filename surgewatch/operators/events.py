@@ -3,6 +3,7 @@ assets, union sources and plant bursts for backtests."""
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
@@ -22,17 +23,29 @@ _TEXT_FIELDS = ("ip", "timestamp_iso", "original_time", "method", "url")
 def _decode_schema(fields: Iterable[str]) -> str:
     wanted = set(fields)
     return ", ".join(
-        f"{f.name} variant" if f.name in _TEXT_FIELDS else f"{f.name} {f.dataType.simpleString()}"
+        f"{f.name}: variant" if f.name in _TEXT_FIELDS else f"{f.name}: {f.dataType.simpleString()}"
         for f in EVENT_SCHEMA.fields
         if f.name in wanted
     )
 
 
-def payload_text(payload: Column) -> Column:
-    """The payload as text; bytes that are not valid UTF-8, and text that goes on
-    after its JSON object, give null."""
+_JSON_OPTIONS = {"mode": "PERMISSIVE", "allowNonNumericNumbers": "false", "allowSingleQuotes": "false"}
+
+
+def parsed_object(payload: Column, schema: str) -> Column:
+    """The payload read with ``schema`` (fields of a struct) if it is exactly one
+    JSON object; else null.
+
+    Spark's parser stops at the end of the first value and ignores what follows.
+    So the payload is read as the first of two elements of an array. The second
+    holds the payload's own hash, which is lost if the payload closes the array.
+    """
     text = payload.cast("string")
-    return F.when(F.is_valid_utf8(text) & text.rlike(r"\}\s*$"), text)
+    text = F.when(F.is_valid_utf8(text), text)
+    seal = F.xxhash64(text)
+    both = F.concat(F.lit("["), text, F.lit(',{"seal":'), seal.cast("string"), F.lit("}]"))
+    read = F.from_json(both, f"array<struct<{schema}seal: bigint>>", _JSON_OPTIONS)
+    return F.when((F.size(read) == 2) & (F.get(read, F.lit(1)).getField("seal") == seal), F.get(read, F.lit(0)))
 
 
 def decoded(payload: Column, fields: Iterable[str] = EVENT_FIELDS) -> Column:
@@ -45,7 +58,7 @@ def decoded(payload: Column, fields: Iterable[str] = EVENT_FIELDS) -> Column:
     reads keeps the parse cheap.
     """
     wanted = tuple(fields)
-    parsed = F.from_json(payload_text(payload), _decode_schema(wanted), {"mode": "PERMISSIVE", "allowNonNumericNumbers": "false"})
+    parsed = parsed_object(payload, _decode_schema(wanted) + ", ")
     out = []
     for f in EVENT_SCHEMA.fields:
         if f.name not in wanted:
@@ -69,7 +82,7 @@ def decode_events(
 
 def is_json_object(payload: Column) -> Column:
     """True when the payload is valid UTF-8 holding a well-formed JSON object."""
-    return F.json_object_keys(payload_text(payload)).isNotNull()
+    return parsed_object(payload, "").isNotNull()
 
 
 def encoded(fields: Iterable[Column] | None = None) -> Column:
@@ -168,19 +181,30 @@ def drill_rows(
     )
 
 
-def payload_map(payload: Column) -> Column:
-    """The payload as a map of field name to JSON value (VARIANT), keeping
-    unknown fields and value types; null when it is not a JSON object."""
-    return F.from_json(payload_text(payload), "map<string,variant>")
+def _quoted(text: Column) -> Column:
+    """A string as JSON."""
+    listed = F.to_json(F.array(text))
+    return F.substring(listed, F.lit(2), F.length(listed) - 2)
 
 
-def with_field(fields: Column, name: str, text: Column) -> Column:
-    """JSON text of a payload map with one field replaced by a string value.
+def with_field(payload: Column, name: str, value: Column) -> Column:
+    """JSON text of an object with one field set to a string; null for other payloads.
 
-    The field is joined on as text: a payload may repeat a key, which a new map
-    would not take.
+    The rest of the text stays as it is, so no number loses a digit. Only where
+    the name also occurs elsewhere in the text, in a nested object for example,
+    is the object written anew.
     """
-    kept = F.to_json(F.map_filter(fields, lambda k, v: k != F.lit(name)))
-    added = F.to_json(F.struct(text.alias(name)), {"ignoreNullFields": "false"})
-    rest = kept.substr(F.lit(1), F.length(kept) - 1)
-    return F.when(kept == "{}", added).otherwise(F.concat(rest, F.lit(","), F.substring(added, 2, 1 << 20)))
+    text = F.rtrim(payload.cast("string"), F.lit(" \t\r\n"))
+    keys, new = F.json_object_keys(text), _quoted(value)
+    key = rf'(?<!\\)"{re.escape(name)}"\s*:\s*'
+    times = F.size(F.filter(keys, lambda k: k == name))
+    in_place = (times == 1) & (F.regexp_count(text, F.lit(key)) == 1) & text.rlike(key + r'["\w.+-]')
+    literal = F.replace(F.replace(new, F.lit("\\"), F.lit("\\\\")), F.lit("$"), F.lit("\\$"))
+    replaced = F.regexp_replace(text, F.lit(rf'({key})("(?:[^"\\]|\\.)*+"|[\w.+-]+)'), F.concat(F.lit("$1"), literal))
+
+    fields = F.from_json(text, "map<string,variant>")
+    others = F.to_json(F.map_filter(fields, lambda k, v: k != F.lit(name)))
+    rest = F.when(times == 0, text).otherwise(others)
+    comma = F.when(F.size(keys) > times, ",").otherwise("")
+    added = F.concat(F.substring(rest, F.lit(1), F.length(rest) - 1), comma, _quoted(F.lit(name)), F.lit(":"), new, F.lit("}"))
+    return F.when(keys.isNotNull(), F.when(in_place, replaced).otherwise(added))

@@ -12,6 +12,10 @@ from surgewatch.sources import files
 from surgewatch.sources import metrics_store as store
 
 
+# Stored changelogs are delivered again in about this many steps.
+DELIVERIES = 40
+
+
 def metrics_log(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
     return store.read_window_metrics(spark, table_path(data_dir, "metrics_log"))
@@ -48,6 +52,21 @@ def merge_compacted_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.merge_compacted(spark, metrics_log(spark, data_dir), table)
 
 
+def merge_metrics_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The changelog delivered again, some batches at a time, to a table that merges
+    old ones meanwhile. At the end each stream's first batch is retried with counts of 0."""
+    log = metrics_log(spark, data_dir)
+    path = new_work_dir(spark, "merged-metrics")
+    last = log.agg(F.max("batch_id")).first()[0]
+    step = -(-((last or 0) + 1) // DELIVERIES)
+    for first in range(0, (last or 0) + 1, step):
+        store.append_batches(log.where(F.col("batch_id").between(first, first + step - 1)), path)
+        store.merge_batches(spark, path)
+    lowest = log.groupBy("stream").agg(F.min("batch_id").alias("batch_id"))
+    store.append_batches(log.join(lowest, ["stream", "batch_id"], "left_semi").withColumn("count", F.lit("0")), path)
+    return store.read_window_metrics(spark, path)
+
+
 def threshold_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compacted windows whose count is above the threshold."""
     compacted = M.compact_metrics(metrics_log(spark, data_dir))

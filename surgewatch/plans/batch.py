@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from surgewatch.config import TUNED, Preset, duration_micros, materialize, presets_from_table, table_path, use_utc
@@ -115,24 +115,31 @@ def backtest_burst_drills(spark: SparkSession, data_dir: str) -> DataFrame:
     is traffic), so only the five affected windows of the history series are
     looked up: an equi-join on window start, no re-count per drill.
     """
-    preset = TUNED
-    series = event_series(timed_event_lines(spark, data_dir), preset)
-    size_us, slide_us = duration_micros(preset.window_duration), duration_micros(preset.slide_duration)
-    per = size_us // slide_us
+    series = event_series(timed_event_lines(spark, data_dir))
     drills = files.read_table(spark, data_dir, "burst_drills")
+    added = F.when(ev.not_static(F.col("url"), TUNED.static_suffixes), F.col("n")).otherwise(0)
+    return drill_verdicts(drills, series, added=added).drop("at")
+
+
+def drill_verdicts(drills: DataFrame, series: DataFrame, preset: Preset = TUNED, added: Column | None = None) -> DataFrame:
+    """Each drill's ``peak`` among the windows that contain its instant, 0 where
+    there are none, and whether that exceeds the threshold.
+
+    ``series`` has ``window_start`` (a timestamp) and ``count``; ``added`` is what
+    the drill itself adds to each window if the series does not hold it yet.
+    """
+    size_us, slide_us = duration_micros(preset.window_duration), duration_micros(preset.slide_duration)
     pane = F.floor(F.unix_micros(F.col("at")) / F.lit(slide_us))
     touched = drills.select(
-        "drill_id",
-        "n",
-        F.when(ev.not_static(F.col("url"), preset.static_suffixes), F.col("n")).otherwise(0).alias("added"),
-        F.explode(F.sequence(pane - (per - 1), pane)).alias("first_pane"),
+        "drill_id", "at", "n", (F.lit(0) if added is None else added).alias("added"),
+        F.explode(F.sequence(pane - (size_us // slide_us - 1), pane)).alias("first_pane"),
     ).withColumn("window_start", F.timestamp_micros(F.col("first_pane") * F.lit(slide_us)))
     joined = touched.join(series.select("window_start", "count"), "window_start", "left")
-    peak = joined.groupBy("drill_id", "n").agg(
+    peak = joined.groupBy("drill_id", "at", "n").agg(
         F.max(F.coalesce(F.col("count"), F.lit(0)) + F.col("added")).cast("bigint").alias("peak")
     )
     return peak.select(
-        "drill_id", F.col("n").cast("int").alias("n"), "peak",
+        "drill_id", "at", F.col("n").cast("int").alias("n"), "peak",
         (F.col("peak") > F.lit(preset.threshold)).alias("detected"),
     )
 
@@ -144,9 +151,7 @@ def detect_bursts_by_preset(spark: SparkSession, data_dir: str) -> DataFrame:
     the shared work area, which every preset then reads.
     """
     presets = presets_from_table(files.read_table(spark, data_dir, "presets"))
-    events = timed_event_lines(spark, data_dir).select("url", "event_time")
-    if len(presets) > 1:
-        events = materialize(events, "timed-events")
+    events = materialize(timed_event_lines(spark, data_dir).select("url", "event_time"), "timed-events")
     parts = [
         detect_bursts(events, p).select(F.lit(p.name).alias("preset"), "window_start", "window_end", "count")
         for p in presets

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,8 +13,6 @@ from surgewatch.operators.sequence import inter_arrival_times as _gaps
 from surgewatch.schema import EVENT_FIELDS
 from surgewatch.sources import files
 
-log = logging.getLogger(__name__)
-
 
 def access_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw lines spread over the cluster for parsing."""
@@ -75,13 +71,19 @@ def preprocess_logs(spark: SparkSession, src, dst: str) -> DataFrame:
 
 def preprocess_access_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw log to event records with gaps: their seven fields are written as JSON
-    lines, the lines read and kept are logged, and the records are returned with
-    their line id."""
-    rows, stats = preprocess_to(spark, data_dir, new_work_dir(spark, "events-json"))
-    log.info("%s lines read, %s kept", stats["lines_read"], stats["lines_kept"])
+    lines, with the numbers of lines read and kept beside them, and the records
+    are returned with their line id."""
+    out = new_work_dir(spark, "preprocessed")
+    rows, stats = preprocess_to(spark, data_dir, f"{out}/events")
+    write_line_counts(spark, stats, f"{out}/line_counts")
     return rows
 
 
+def write_line_counts(spark: SparkSession, stats: dict, path: str) -> None:
+    """Store how many lines a run read and kept, as one row."""
+    spark.createDataFrame([stats], "lines_read bigint, lines_kept bigint").write.mode("overwrite").parquet(path)
+
+
 def preprocess_to(spark: SparkSession, data_dir: str, dst: str) -> tuple[DataFrame, dict]:
     """Preprocess the access log into JSON lines at ``dst`` (replacing earlier
     output); returns the stored records with ``line_id``, and how many lines

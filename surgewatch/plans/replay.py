@@ -45,8 +45,7 @@ def rebase_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _message(rows: DataFrame) -> DataFrame:
-    fields = ev.payload_map(F.col("value"))
-    value = ev.with_field(fields, "timestamp_iso", text_micros(F.col("event_time")))
+    value = ev.with_field(F.col("value"), "timestamp_iso", text_micros(F.col("event_time")))
     return rows.select("line_id", "event_time", F.encode(value, "UTF-8").alias("value"))
 
 

@@ -47,9 +47,9 @@ def _finish(query) -> list | None:
     return [json.loads(p.json) for p in query.recentProgress]
 
 
-def topic_archive_for(spark: SparkSession, data_dir: str) -> Archive:
+def topic_archive_for(spark: SparkSession, data_dir: str, slice_width: str = REPLAY_SLICE) -> Archive:
     use_utc(spark)
-    return topic_archive(topic.read_topic_archive(spark, table_path(data_dir, "topic_records")), REPLAY_SLICE)
+    return topic_archive(topic.read_topic_archive(spark, table_path(data_dir, "topic_records")), slice_width)
 
 
 def run_detector(

@@ -62,6 +62,7 @@ class LiveAlertSink:
             _write(recent, self.recent_path, batch_id)
             written = spark.read.parquet(f"{self.recent_path}/batch_id={int(batch_id)}")
             _write(M.alert_status(written, self.preset), self.status_path, batch_id)
+            store.merge_batches(spark, self.metrics_path)
         finally:
             rows.unpersist()
 

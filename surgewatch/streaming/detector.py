@@ -53,8 +53,8 @@ def stream_window_counts(
 class MetricsSink:
     """``foreachBatch`` callback appending changed windows to the changelog.
 
-    The write is the batch's only action, so the stateful plan runs once; an
-    empty batch leaves nothing in the changelog.
+    The write is the only action on the batch, so the stateful plan runs once; an
+    empty batch leaves nothing in the changelog. Old batches are merged now and then.
     """
 
     def __init__(self, path: str, stream: str):
@@ -62,7 +62,8 @@ class MetricsSink:
         self.stream = stream
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        store.append_batch(flatten_windows(batch), self.path, batch_id, self.stream)
+        if store.append_batch(flatten_windows(batch), self.path, batch_id, self.stream):
+            store.merge_batches(batch.sparkSession, self.path)
 
 
 class InterruptedAfterWrite(RuntimeError):

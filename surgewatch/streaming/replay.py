@@ -73,13 +73,17 @@ def play(spark: SparkSession, archive: Archive, start: Callable[[Feed], Streamin
     """
     feed = Feed(new_work_dir(spark, "replay-feed"), archive.fmt)
     reports: list[dict] = []
-    for number in range(len(archive.slices)):
-        archive.land(spark, number, feed)
-        arrived = int(time.time() * 1000)
-        # Only the end of the replay needs a batch that just moves the watermark.
-        spark.conf.set(NO_DATA_BATCHES, str(number == len(archive.slices) - 1).lower())
-        done = None
-        while done is None:
-            done = finish(start(feed))
-        reports += [report | {"arrived_ms": arrived} for report in done]
+    before = spark.conf.get(NO_DATA_BATCHES)
+    try:
+        for number in range(len(archive.slices)):
+            archive.land(spark, number, feed)
+            arrived = int(time.time() * 1000)
+            # Only the end of the replay needs a batch that just moves the watermark.
+            spark.conf.set(NO_DATA_BATCHES, str(number == len(archive.slices) - 1).lower())
+            done = None
+            while done is None:
+                done = finish(start(feed))
+            reports += [report | {"arrived_ms": arrived} for report in done]
+    finally:
+        spark.conf.set(NO_DATA_BATCHES, before)
     return reports

@@ -14,5 +14,6 @@ def read_feed(spark: SparkSession, feed: Feed, files_per_batch: int | None = Non
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if feed.fmt == "text":
-        return reader.text(feed.path)
+        # A carriage return inside a record does not end it.
+        return reader.option("lineSep", "\n").text(feed.path)
     return reader.schema(TOPIC_SCHEMA).parquet(feed.path)

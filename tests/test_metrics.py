@@ -1,6 +1,7 @@
 """Metrics changelog: cleaning, compaction, the alert rule and its history."""
 
 import os
+from urllib.parse import urlparse
 
 import duckdb
 import pandas as pd
@@ -10,6 +11,7 @@ from surgewatch.config import INITIAL, TUNED
 from surgewatch.operators import metrics as M
 from surgewatch.plans import alerts
 from surgewatch.sources import metrics_store as store
+from surgewatch.sources import runs
 
 SCHEMA = "stream string, window_start string, window_end string, count string, batch_id bigint"
 
@@ -153,7 +155,7 @@ def test_empty_batch_leaves_nothing(spark, scratch):
     path = os.path.join(scratch, "metrics")
     empty = spark.createDataFrame([], "window_start string, window_end string, count bigint")
     assert store.append_batch(empty, path, 7, "s") == 0
-    assert not os.path.exists(store.partition_path(path, "s", 7))
+    assert not runs.live_runs(spark, path) and not os.listdir(path)
     assert store.read_window_metrics(spark, path).count() == 0
 
 
@@ -188,7 +190,8 @@ def test_merge_rewrites_only_touched_streams(spark, scratch):
     table = os.path.join(scratch, "compacted")
     both = _log(spark, [("a", "x", "2019-01-22 03:56:52", "4", 0), ("b", "x", "2019-01-22 03:56:52", "9", 0)])
     store.merge_compacted(spark, both, table)
-    b_dir = os.path.join(table, "stream=b")
+    held = spark.read.parquet(table).where("stream = 'b'").select("_metadata.file_path").first()[0]
+    b_dir = os.path.dirname(urlparse(held).path)
     before = {f: os.path.getmtime(os.path.join(b_dir, f)) for f in os.listdir(b_dir)}
     later = _log(spark, [("a", "x", "2019-01-22 03:56:52", "7", 1), ("a", "x", "2019-01-22 03:56:54", "2", 1)])
     merged = sorted(map(tuple, store.merge_compacted(spark, later, table).collect()))

@@ -6,7 +6,7 @@ import os
 import duckdb
 import pytest
 
-from surgewatch.plans import alerts, batch, logs, replay, streams
+from surgewatch.plans import alerts, batch, bursts, logs, replay, streams
 
 TABLES = ("event_lines", "metrics_log", "topic_records", "access_log", "presets", "burst_drills")
 
@@ -56,6 +56,9 @@ CASES = {
     "alert_status": (alerts.alert_status, alerts.ALERT_STATUS_SQL),
     "dashboard_series": (alerts.dashboard_series, alerts.DASHBOARD_SERIES_SQL),
     "merge_compacted_metrics": (alerts.merge_compacted_metrics, alerts.MERGE_COMPACTED_METRICS_SQL),
+    "burst_sources": (bursts.burst_sources, bursts.BURST_SOURCES_SQL),
+    "earliest_burst_alerts": (bursts.earliest_burst_alerts, bursts.EARLIEST_BURST_ALERTS_SQL),
+    "client_visits": (bursts.client_visits, bursts.CLIENT_VISITS_SQL),
     "read_window_metrics": (alerts.read_window_metrics, alerts.READ_WINDOW_METRICS_SQL),
 }
 
@@ -66,9 +69,13 @@ def _norm(v):
     return v
 
 
-@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
-@pytest.mark.parametrize("name", sorted(CASES))
-def test_query_equals_reference_sql(spark, data_root, sf, name):
+# Only the largest tables hold traffic above the threshold.
+BURST_JOBS = ("anomaly_episodes", "burst_sources", "detect_bursts_batch", "detect_bursts_by_preset", "detect_bursts_from_raw_logs",
+              "earliest_burst_alerts")
+
+
+def compared(spark, data_root, sf, name):
+    """Run a job and its statement over the same tables; return the rows both gave."""
     sf_dir = os.path.join(data_root, sf)
     job, sql = CASES[name]
     con = duckdb.connect()
@@ -81,3 +88,15 @@ def test_query_equals_reference_sql(spark, data_root, sf, name):
     assert got_df.columns == [d[0] for d in res.description]
     got = sorted((tuple(_norm(x) for x in r) for r in got_df.collect()), key=repr)
     assert got == expected
+    return got
+
+
+@pytest.mark.parametrize("name", BURST_JOBS)
+def test_bursts_equal_reference_sql(spark, data_root, name):
+    assert compared(spark, data_root, "sf0.1", name)
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_query_equals_reference_sql(spark, data_root, sf, name):
+    compared(spark, data_root, sf, name)

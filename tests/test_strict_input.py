@@ -11,6 +11,8 @@ from surgewatch.functions.counts import count_value
 from surgewatch.functions.timefmt import event_time
 from surgewatch.operators import events, metrics, sequence, windows
 from surgewatch.sources import metrics_store as store
+from surgewatch.streaming.replay import Feed
+from surgewatch.streaming.sources import read_feed
 
 
 LOG = "stream string, window_start string, window_end string, count string, batch_id bigint"
@@ -41,7 +43,7 @@ def test_payloads_must_be_one_plain_object(spark):
 def test_replaced_field_leaves_repeated_keys(spark):
     # Payloads made up for the test; the first repeats a key.
     rows = spark.createDataFrame([('{"a":1,"a":"x","t":"old"}',), ('{"t":1}',), ("{}",), ("[1]",)], "value string")
-    new = events.with_field(events.payload_map(F.col("value")), "t", F.lit('n"w'))
+    new = events.with_field(F.col("value"), "t", F.lit('n"w'))
     got = [r[0] for r in rows.select(new).collect()]
     assert got == ['{"a":1,"a":"x","t":"n\\"w"}', '{"t":"n\\"w"}', '{"t":"n\\"w"}', None]
 
@@ -84,3 +86,46 @@ def test_alert_history_skips_gaps_between_batches(spark):
     rows = [("s", "2026-06-01 00:00:00", "2026-06-01 00:00:10", "400", b) for b in (0, 3_000_000_000)]
     got = metrics.alert_history(spark.createDataFrame(rows, LOG), TUNED).collect()
     assert sorted((r["batch_id"], r["is_alert"]) for r in got) == [(0, True), (3_000_000_000, True)]
+
+
+# Payloads made up for the test: text that holds more or less than one JSON object.
+NOT_ONE_OBJECT = [
+    '{"url":"/a"} {"url":"/b"}', '{"url":"/a"}}', "{'url':'/a'}", '{"url":"/a"},{"url":"/b"}', '{"url":"/a"}],[{"url":"/b"}',
+    '{"url":"/a"}},{"seal":1}] [', '[{"url":"/a"}]', "null", "", "1", '{"url":"/a"', '{"url":"/a"}//', '{"url":"/a"},"seal":1',
+]
+
+
+def test_malformed_payloads_give_nulls_in_batch_and_stream(spark, scratch):
+    good = ['\t{"url":"/a",\r"status":"x"}\r', '{"url":"/a","x":{"y":[1]}}']
+    rows = spark.createDataFrame([(v,) for v in NOT_ONE_OBJECT + good], "value string")
+    assert [r["url"] for r in events.decode_events(rows).collect()] == [None] * len(NOT_ONE_OBJECT) + ["/a"] * 2
+    assert rows.where(events.is_json_object(F.col("value"))).count() == 2
+
+    feed = Feed(os.path.join(scratch, "feed"), "text")
+    rows.coalesce(1).write.text(feed.path)
+    stream = events.decode_events(read_feed(spark, feed)).where("url is not null")
+    query = stream.writeStream.format("memory").queryName("decoded").trigger(availableNow=True).start()
+    query.awaitTermination()
+    assert [r["url"] for r in spark.table("decoded").collect()] == ["/a"] * 2
+
+
+def test_times_ignore_white_space_around_them(spark):
+    use_utc(spark)
+    got = _one(spark, ["\t2026-06-01T10:15:00", "\n 2026-06-01T10:15:00\r\n", "2026-06-01T10:15:00"], event_time)
+    assert got[0] == got[1] == got[2] is not None
+
+
+def test_replayed_numbers_keep_every_digit(spark):
+    text = '{"n":12345678901234567890123456789012345678901234, "m":1e999,"t":%s,"s":"5","o":{"k":[1.50,null]},"z":null}'
+    rows = spark.createDataFrame([(text % old,) for old in ("null", '"a\\"t\\":b"', "1")] + [('{"m":1e999}',), ('{"o":{"t":1},"t":2}',)], "value string")
+    got = [r[0] for r in rows.select(events.with_field(F.col("value"), "t", F.lit("$1\\"))).collect()]
+    assert got == [text % '"$1\\\\"'] * 3 + ['{"m":1e999,"t":"$1\\\\"}', '{"o":{"t":1},"t":"$1\\\\"}']
+
+
+def test_compacted_streams_may_have_any_name(spark, scratch):
+    names = ["", "a/b", "k=v", "100%", " ", "ü"]
+    log = spark.createDataFrame([(n, None, f"2026-06-01 00:00:{s}0", "3", s) for n in names for s in (1, 2)], LOG)
+    table = os.path.join(scratch, "compacted")
+    store.merge_compacted(spark, log.where("batch_id = 1"), table)
+    merged = store.merge_compacted(spark, log.where("batch_id = 2"), table)
+    assert sorted(map(tuple, merged.collect())) == sorted((n, f"2026-06-01 00:00:{s}0", 3) for n in names for s in (1, 2))
