@@ -42,6 +42,8 @@ K1, B = 1.2, 0.75
 # Distinct words whose ids are remembered while tokenising.
 CACHE = 1 << 19
 LAST_RANK = (1 << 21) - 1
+TOKEN_SCHEMA = "id bigint, tokens binary, part string, last bigint, counts binary"
+TOKEN_COLUMNS = ["id", "tokens", "part", "last", "counts"]
 
 
 # Letters that the tokenizer keeps as they are once in lower case, so that a word of them is one piece.
@@ -49,10 +51,10 @@ LETTERS = "abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïðñòó
 _PLAIN = re.compile(rf"([{LETTERS}]+)([!-&(-/:-@\[-`{{-~]*)")
 
 
-class WordTokenizer:
+class WordTokenizer(dict):
     """Ids of whole texts from a tokenizer that never joins across white space.
 
-    Words are tokenised once each and remembered. Plain words, of letters with
+    Words are tokenised once each and remembered here. Plain words, of letters with
     marks behind them, go straight to the subword model, which skips most of
     the tokenizer's work; all others take the full way.
     """
@@ -60,35 +62,36 @@ class WordTokenizer:
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
+        super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
         self.model = self.tokenizer.model
         self.spelling = {ord(c): self.tokenizer.pre_tokenizer.pre_tokenize_str(c)[0][0] for c in LETTERS}
-        self.words: dict[bytes, bytes] = {}
 
     def _full(self, word: str) -> bytes:
         return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
 
-    def _word(self, word: bytes) -> bytes:
-        plain = _PLAIN.fullmatch(word.decode().lower())
-        if not plain:
-            return self._full(word.decode())
-        letters, marks = plain.groups()
-        if marks:
-            tail = self.words.get(marks.encode())
-            if tail is None:
-                tail = self.words[marks.encode()] = self._full(marks)
-            head = self.words.get(letters.encode())
-            return (self._word(letters.encode()) if head is None else head) + tail
-        return array("I", [t.id for t in self.model.tokenize(letters.translate(self.spelling))]).tobytes()
+    def _letters(self, word: str) -> bytes:
+        return array("I", [t.id for t in self.model.tokenize(word)]).tobytes()
+
+    def __missing__(self, word: bytes) -> bytes:
+        """Tokenise a word seen for the first time."""
+        if word.isalpha():  # ASCII letters only
+            found = self._letters(word.lower().decode())
+        elif word[:-1].isalpha() and word[-1:] in b".,":
+            found = self[word[:-1]] + self[word[-1:]]
+        elif plain := _PLAIN.fullmatch(word.decode().lower()):
+            letters, marks = plain.groups()
+            found = self[letters.encode()] + self[marks.encode()] if marks else self._letters(letters.translate(self.spelling))
+        else:
+            found = self._full(word.decode())
+        self[word] = found
+        return found
 
     def ids(self, text: str) -> bytes:
         # Splitting bytes breaks at ASCII white space only, which the tokenizer drops.
-        words = text.encode("utf-8", "replace").split()
-        if len(self.words) > CACHE:
-            self.words.clear()
-        for word in set(words).difference(self.words):
-            self.words[word] = self._word(word)
-        return b"".join(map(self.words.__getitem__, words))
+        if len(self) > CACHE:
+            self.clear()
+        return b"".join(map(self.__getitem__, text.encode("utf-8", "replace").split()))
 
 
 @cache
@@ -104,12 +107,17 @@ def file_part() -> Column:
 
 def tokenised(docs: DataFrame, tokenizer_path: str, id_col: str, text_col: str, part: Column) -> DataFrame:
     """``id`` and ``tokens`` (little-endian 32-bit ids, closed by the end id) of each
-    document, its ``part`` and the number of tokens there up to its ``last``."""
+    document, its ``part`` and the number of tokens there up to its ``last``.
+
+    Each task closes with a row without tokens. Its ``counts`` say how many of the
+    task's documents hold each token id, and last how many documents there were.
+    """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = word_tokenizer(tokenizer_path)
         end = np.array([END], "<u4").tobytes()
         read: Counter[str] = Counter()
+        held, n = np.zeros(words.tokenizer.get_vocab_size(), np.int64), 0
         for batch in batches:
             for at in range(0, batch.num_rows, 512):
                 some = batch.slice(at, 512)
@@ -118,16 +126,20 @@ def tokenised(docs: DataFrame, tokenizer_path: str, id_col: str, text_col: str,
                 for name, data in zip(some.column(2).to_pylist(), tokens):
                     read[name] += len(data) // 4
                     last.append(read[name])
-                yield pa.RecordBatch.from_arrays([some.column(0), pa.array(tokens, pa.binary()), some.column(2), pa.array(last, pa.int64())],
-                                                 ["id", "tokens", "part", "last"])
+                    held[np.frombuffer(data, "<u4")] += 1  # once for each different id
+                n += len(tokens)
+                yield pa.RecordBatch.from_arrays([some.column(0), pa.array(tokens, pa.binary()), some.column(2), pa.array(last, pa.int64()),
+                                                  pa.nulls(len(tokens), pa.binary())], TOKEN_COLUMNS)
+        yield pa.RecordBatch.from_arrays([pa.nulls(1, pa.int64()), pa.nulls(1, pa.binary()), pa.nulls(1, pa.string()), pa.nulls(1, pa.int64()),
+                                          pa.array([np.append(held, n).tobytes()], pa.binary())], TOKEN_COLUMNS)
 
     rows = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).cast("string").alias("text"), part.alias("part"))
-    return rows.mapInArrow(encode, "id bigint, tokens binary, part string, last bigint")
+    return rows.mapInArrow(encode, TOKEN_SCHEMA)
 
 
 def part_starts(tokens: DataFrame) -> tuple[dict[str, int], int]:
     """How many tokens come before each part, and in all. Numbers in names are compared as numbers."""
-    sizes = {r["part"]: r["n"] for r in tokens.groupBy("part").agg(F.max("last").alias("n")).collect()}
+    sizes = {r["part"]: r["n"] for r in tokens.where("last is not null").groupBy("part").agg(F.max("last").alias("n")).collect()}
     names = sorted(sizes, key=lambda name: [int(x) if k % 2 else x for k, x in enumerate(re.split("([0-9]+)", name))])
     return dict(zip(names, accumulate((sizes[name] for name in names), initial=0))), sum(sizes.values())
 
@@ -155,30 +167,18 @@ def token_ranks(frequency: np.ndarray) -> np.ndarray:
 def document_frequencies(tokens: DataFrame) -> tuple[np.ndarray, int]:
     """In how many documents each token id occurs, and the number of documents.
 
-    Each task adds up its own documents; the result has one number per id of the
+    Adds up what the tasks counted. The result has one number per id of the
     vocabulary, however large the corpus is.
     """
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total, n = np.zeros(1 << 16, np.int32), 0
-        for batch in batches:
-            for data in batch.column(0):
-                text = np.frombuffer(data.as_py(), "<u4")
-                if text.max() >= len(total):
-                    total = np.pad(total, (0, 2 * int(text.max()) - len(total)))
-                held = np.zeros(len(total), bool)
-                held[text] = True
-                total += held
-                n += 1
-        held = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(np.append(held, -1)), pa.array(np.append(total[held], n))], ["token", "n"])
-
-    rows = tokens.select("tokens").mapInArrow(count, "token bigint, n bigint").groupBy("token").agg(F.sum("n").alias("n")).collect()
-    found = {r["token"]: r["n"] for r in rows}
-    n = found.pop(-1, 0)
-    out = np.zeros(max(found, default=0) + 1, np.int64)
-    out[list(found)] = list(found.values())
-    return out, n
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = sum(np.frombuffer(counts.as_py(), np.int64) for batch in batches for counts in batch.column(0))
+        if np.ndim(total):
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), pa.array(total)], ["token", "n"])
+
+    rows = tokens.where("counts is not null").select("counts").mapInArrow(add, "token bigint, n bigint")
+    found = rows.groupBy("token").agg(F.sum("n").alias("n")).toPandas().sort_values("token")["n"].to_numpy()
+    return (found[:-1], int(found[-1])) if len(found) else (np.zeros(1, np.int64), 0)
 
 
 class Index:
@@ -274,7 +274,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str | None = None, id_col: s
     path = f"{new_work_dir(spark, 'packing')}/tokens"
     part = F.spark_partition_id().cast("string") if part is None else part
     tokenised(docs, tokenizer_path, id_col, text_col, part).write.option("compression", "zstd").parquet(path)
-    tokens = spark.read.schema("id bigint, tokens binary, part string, last bigint").parquet(path)
+    tokens = spark.read.schema(TOKEN_SCHEMA).parquet(path)
     frequency, n = document_frequencies(tokens)
     weight = np.log1p((n - frequency + 0.5) / (frequency + 0.5))
 
@@ -315,6 +315,6 @@ def pack_documents(docs: DataFrame, tokenizer_path: str | None = None, id_col: s
 
     # Somewhat more ranges than full shards, so that most ranges are one shard.
     shards = 1 + int(1.25 * max(n / SHARD_DOCS, total / SHARD_TOKENS))
-    near = tokens.mapInArrow(keyed, "key bigint, place bigint, id bigint, tokens binary")
+    near = tokens.where("last is not null").select("id", "tokens", "part", "last").mapInArrow(keyed, "key bigint, place bigint, id bigint, tokens binary")
     near = near.repartitionByRange(shards, "key", "place").sortWithinPartitions("key", "place").select("place", "id", "tokens")
     return near.mapInArrow(pack, "id bigint, start bigint, length bigint, ids binary, doc_tokens bigint, sequence bigint, offset bigint")
