@@ -6,7 +6,8 @@ so equal windows always have equal minimisers, and neighbouring windows mostly
 have the same one. Consecutive windows with one minimiser form a run, which
 travels as a single packed string. The work goes in four distributed steps:
 
-1. ``pack``: documents are written once as chunks of a few thousand texts.
+1. ``pack``: documents are written once as chunks of a few thousand texts, dealt
+   to buckets, so that later steps read them in place instead of moving them.
 2. ``repeated_minimisers``: every chunk sends its distinct minimisers to
    buckets; a minimiser seen only once in the corpus cannot belong to a
    repeated window and its run is never sent anywhere.
@@ -35,9 +36,10 @@ from pyspark.sql import functions as F
 
 from surgewatch.config import new_work_dir
 
-# Text per chunk, and per bucket, in bytes.
+# Text per chunk, and per bucket of minimisers and of stored chunks, in bytes.
 CHUNK_BYTES = 6 << 20
 BUCKET_BYTES = 12 << 20
+STORED_BYTES = 24 << 20
 # A minimiser with more runs than this is dealt by whole windows.
 CROWDED = 4000
 # Units handled at once when grams are hashed, which bounds memory for a very long text.
@@ -46,7 +48,7 @@ NO_ID = -(1 << 63)
 
 CHUNK_SCHEMA = "chunk string, ids array<bigint>, sizes array<bigint>, texts binary, n_bytes bigint"
 SEED_SCHEMA = "bucket int, chunk string, hashes binary, counts binary"
-REPLY_SCHEMA = "chunk string, hashes binary, crowded binary"
+REPLY_SCHEMA = "chunk string, bucket int, repeated binary, crowded binary"
 RUN_SCHEMA = (
     "chunk string, bucket int, numbers binary, strings binary, sizes binary, owners binary, copies binary, "
     "places binary"
@@ -90,7 +92,7 @@ def _table(schema: str, **columns) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(columns[n], kinds[k]) for n, k in fields], [n for n, _ in fields])
 
 
-def pack(docs: DataFrame, id_col: str, text_col: str, path: str) -> DataFrame:
+def pack(docs: DataFrame, id_col: str, text_col: str, path: str, n_buckets: int) -> DataFrame:
     """Write the documents as compressed chunks, with their identifiers."""
 
     def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -113,8 +115,13 @@ def pack(docs: DataFrame, id_col: str, text_col: str, path: str) -> DataFrame:
             yield full()
 
     rows = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).cast("binary").alias("text"))
-    rows.mapInArrow(chunks, CHUNK_SCHEMA).write.option("compression", "none").parquet(path)
-    return docs.sparkSession.read.schema(CHUNK_SCHEMA).parquet(path)
+    # Only a named table keeps its buckets. The name is given up at once; the files at ``path`` stay.
+    name = f"chunks_{uuid.uuid4().hex}"
+    written = rows.mapInArrow(chunks, CHUNK_SCHEMA).write.option("compression", "none").option("path", path)
+    written.bucketBy(n_buckets, "chunk").saveAsTable(name)
+    stored = docs.sparkSession.table(name)
+    docs.sparkSession.sql(f"DROP TABLE {name}")
+    return stored
 
 
 def unpack(chunk: dict) -> Iterator[tuple[int | None, bytes]]:
@@ -193,20 +200,23 @@ def _cuts(keys: np.ndarray) -> np.ndarray:
     return np.concatenate(([0], np.flatnonzero(keys[1:] != keys[:-1]) + 1, [len(keys)])) if len(keys) else np.zeros(1, int)
 
 
+def _by_bucket(found: list[tuple], units: Units, n_buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The different minimisers of a chunk in order of their buckets, how often each counts, and the buckets."""
+    parts = [np.unique(least) if units.once_per_document else np.repeat(least, twice + 1) for least, _, _, twice in found]
+    hashes, counts = np.unique(np.concatenate(parts or [np.empty(0, np.uint64)]), return_counts=True)
+    bucket = (hashes % np.uint64(n_buckets)).astype(np.int32)
+    order = np.argsort(bucket, kind="stable")
+    return hashes[order], np.minimum(counts, 65535)[order], bucket[order]
+
+
 def repeated_minimisers(chunks: DataFrame, units: Units, n_buckets: int) -> DataFrame:
-    """Per chunk, those of its minimisers that occur again elsewhere."""
+    """Which of a chunk's minimisers occur again elsewhere: one bit for each, in the order in which they were sent."""
 
     def send(batches):
         for batch in batches:
             for chunk in batch.to_pylist():
-                parts = []
-                for _, text in unpack(chunk):
-                    least, _, _, twice = minimiser_runs(units.split(text)[1], units)
-                    parts.append(np.unique(least) if units.once_per_document else np.repeat(least, twice + 1))
-                hashes, counts = np.unique(np.concatenate(parts or [np.empty(0, np.uint64)]), return_counts=True)
-                bucket = (hashes % np.uint64(n_buckets)).astype(np.int32)
-                order = np.argsort(bucket, kind="stable")
-                hashes, counts, bucket = hashes[order], np.minimum(counts, 65535)[order], bucket[order]
+                found = [minimiser_runs(units.split(text)[1], units) for _, text in unpack(chunk)]
+                hashes, counts, bucket = _by_bucket(found, units, n_buckets)
                 cuts = _cuts(bucket)
                 spans = list(zip(cuts[:-1], cuts[1:]))
                 yield _table(SEED_SCHEMA, bucket=[int(bucket[a]) for a, _ in spans], chunk=[chunk["chunk"]] * len(spans),
@@ -225,8 +235,8 @@ def repeated_minimisers(chunks: DataFrame, units: Units, n_buckets: int) -> Data
         ends = np.cumsum([len(x) for x in blobs])
         split = [total[e - len(x) : e] for e, x in zip(ends, blobs)]
         return pa.Table.from_batches([_table(
-            REPLY_SCHEMA, chunk=names, hashes=[_short(x[t > 1]) for x, t in zip(blobs, split)],
-            crowded=[_short(x[t > CROWDED]) for x, t in zip(blobs, split)])])
+            REPLY_SCHEMA, chunk=names, bucket=table["bucket"].to_pylist(), repeated=[np.packbits(t > 1).tobytes() for t in split],
+            crowded=[np.packbits(t > CROWDED).tobytes() for t in split])])
 
     return chunks.mapInArrow(send, SEED_SCHEMA).groupBy("bucket").applyInArrow(reply, REPLY_SCHEMA)
 
@@ -247,16 +257,23 @@ def runs(chunks: DataFrame, replies: DataFrame, units: Units, n_buckets: int) ->
 
     def extract(_, left: pa.Table, right: pa.Table) -> pa.Table:
         batches = []
-        wanted = np.sort(np.concatenate([_long(x.as_py()) for x in right["hashes"]] or [np.empty(0, np.uint64)]))
-        crowded = np.sort(np.concatenate([_long(x.as_py()) for x in right["crowded"]] or [np.empty(0, np.uint64)]))
         for chunk in left.to_pylist():
+            found = [minimiser_runs(units.split(text)[1], units) for _, text in unpack(chunk)]
+            hashes, _, buckets = _by_bucket(found, units, n_buckets)
+            marks = np.zeros((2, len(hashes)), bool)
+            for bucket, *bits in zip(*(right[c].to_pylist() for c in ("bucket", "repeated", "crowded"))):
+                a, b = np.searchsorted(buckets, [bucket, bucket + 1])
+                marks[:, a:b] = [np.unpackbits(np.frombuffer(x, np.uint8), count=b - a) for x in bits]
+            wanted, crowded = np.sort(hashes[marks[0]]), np.sort(hashes[marks[1]])
             numbers: dict[tuple[int, bytes], int] = {}
             owners, copies, places = [], [], []
             for doc, (key, text) in enumerate(unpack(chunk)):
                 key = NO_ID if key is None else key
-                pieces, h = units.split(text)
-                least, first, count, _ = minimiser_runs(h, units)
+                least, first, count, _ = found[doc]
                 kept = _member(least, wanted)
+                if not kept.any():
+                    continue
+                pieces = units.split(text)[0]
                 least, first, count = least[kept], first[kept], count[kept]
                 single = _member(least, crowded)
                 for hash_, a, n, alone in zip(least.tolist(), first.tolist(), count.tolist(), single.tolist()):
@@ -390,8 +407,8 @@ def remove_repeats(docs: DataFrame, id_col: str, text_col: str, units: Units, ju
     executor repeats its own tasks only."""
     spark = docs.sparkSession
     work = new_work_dir(spark, "shared-windows")
-    chunks = pack(docs, id_col, text_col, f"{work}/chunks")
-    size = chunks.agg(F.sum("n_bytes")).first()[0] or 0
+    size = docs.agg(F.sum(F.octet_length(F.col(text_col).cast("binary")))).first()[0] or 0
+    chunks = pack(docs, id_col, text_col, f"{work}/chunks", max(8, -(-size // STORED_BYTES)))
     n_buckets = max(8, -(-size // BUCKET_BYTES))
     replies = repeated_minimisers(chunks, units, n_buckets)
     runs(chunks, replies, units, n_buckets).write.option("compression", "zstd").parquet(f"{work}/runs")
