@@ -83,9 +83,9 @@ def _shingles(words: str) -> Column:
 
 
 def _bands(shingles: Column) -> Column:
-    """The smallest hash in each of BANDS orderings, made by flipping other bits each time."""
+    """The smallest hash in each of BANDS orderings, for which every shingle is hashed anew."""
     return F.transform(F.sequence(F.lit(1), F.lit(BANDS)), lambda band: F.struct(
-        band.alias("band"), F.array_min(F.transform(shingles, lambda h: h.bitwiseXOR(F.xxhash64(band)))).alias("least")))
+        band.alias("band"), F.array_min(F.transform(shingles, lambda h: F.xxhash64(h, band))).alias("least")))
 
 
 def _windows(shingles: str, length: int, wanted: Column) -> Column:

@@ -6,8 +6,9 @@ come before slot ceil((k + 1) / w). Serving the earliest deadline among released
 blocks meets all deadlines, so at any point the number of blocks served from a
 source differs from its target by less than one.
 
-Weights are whole numbers of slots in a period, so the schedule repeats. One
-period is worked out once; a block's place in the corpus then follows from its
+Weights are whole numbers of slots in a period, so the schedule repeats. The period
+is as long as the weights need to be met exactly, up to a limit. One period is
+worked out once; a block's place in the corpus then follows from its
 number alone, for any amount of data.
 """
 
@@ -15,19 +16,29 @@ from __future__ import annotations
 
 import heapq
 import json
+from fractions import Fraction
+from math import lcm
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-PERIOD = 1000  # slots; longer if there are many sources
+PERIOD = 20_000  # slots at most, but for many sources; weights that need more are rounded to them
 BLOCK = 32  # documents
 BUCKETS = 1024  # parts in which a source's documents are numbered
 
 
 def shares(weights: dict[str, float]) -> dict[str, int]:
-    """Whole slots per source that add up to a period, each at least one."""
-    period, total = max(PERIOD, 50 * len(weights)), sum(weights.values())
-    exact = {s: max(1.0, period * w / total) for s, w in weights.items()}
+    """Whole slots per source that add up to a period, each at least one.
+
+    Decimal weights and simple ratios are met exactly, thirds for example.
+    """
+    parts = {s: Fraction(str(w)) for s, w in weights.items()}
+    total, limit = sum(parts.values()), max(PERIOD, 50 * len(weights))
+    period = lcm(*((w / total).denominator for w in parts.values()))
+    if period <= limit and all(parts.values()):
+        return {s: int(period * w / total) for s, w in parts.items()}
+    period = limit
+    exact = {s: max(Fraction(1), period * w / total) for s, w in parts.items()}
     slots = {s: int(x) for s, x in exact.items()}
     for s in sorted(exact, key=lambda s: (slots[s] - exact[s], s)):
         slots[s] += sum(slots.values()) < period

@@ -2,6 +2,8 @@
 
 import random
 
+from pyspark.sql import functions as F
+
 from surgewatch.llm import licenses
 
 SCHEMA = "doc_id bigint, text string, license string, word int"
@@ -34,3 +36,11 @@ def test_whole_license_texts_are_found(spark):
     docs = spark.createDataFrame(rows, SCHEMA)
     assert [(r["id"], r["license"]) for r in licenses.find_notices(docs, {"long": long}).collect()] == [(1, "long")]
     assert (2, "MIT text") in {(r["id"], r["license"]) for r in licenses.find_notices(docs).collect()}
+
+
+def test_one_shared_shingle_in_eight_is_rarely_missed(spark):
+    # Random sets of eight hashes that share one with a notice of a single shingle.
+    rows = spark.range(20_000).select(F.array(*(F.xxhash64("id", F.lit(k)) for k in range(8))).alias("held"))
+    one = licenses._bands(F.slice("held", 1, 1))
+    missed = rows.where(~F.arrays_overlap(licenses._bands(F.col("held")), one)).count()
+    assert missed < 20

@@ -21,6 +21,27 @@ def test_deviation_is_below_one_block(weights):
     assert served == slots
 
 
+@pytest.mark.parametrize("weights", [{"a": 1 / 3, "b": 1 / 3, "c": 1 / 3}, {"a": 0.0003, "b": 0.9997}, {"a": 0.15, "b": 0.6, "c": 0.25}])
+def test_deviation_stays_below_one_block_for_ever(weights):
+    slots, served, n = mixing.shares(weights), Counter(), 0
+    order = mixing.schedule(slots)
+    for _ in range(100):
+        for source, _, _ in order:
+            served[source] += 1
+            n += 1
+            assert abs(served[source] - n * weights[source]) < 1 + 1e-6
+
+
+def test_documents_are_placed_by_the_schedule(spark):
+    rows = [(k, "ab"[k % 3 == 0], "x", 1, "t") for k in range(4000)]
+    got = mixing.mix_sources(spark.createDataFrame(rows, SCHEMA), {"a": 3, "b": 1}).collect()
+    order = mixing.schedule({"a": 3, "b": 1})
+    turns = {(s, turn): slot for s, turn, slot in order}
+    count = {"a": 3, "b": 1}
+    assert all(r["slot"] == r["block"] // count[r["source"]] * 4 + turns[r["source"], r["block"] % count[r["source"]]] for r in got)
+    assert len({(r["slot"], r["place"]) for r in got}) == len(rows)
+
+
 def test_every_document_gets_one_place(spark):
     rows = [(k, "abcd"[min(3, k % 7)], "x", 1, "t") for k in range(3000)] + [(k, None, None, None, None) for k in range(5000, 5100)]
     rows += [rows[0], (None, "a", "x", 1, "")]
