@@ -120,7 +120,8 @@ def work_root(spark: SparkSession) -> str:
 _made: set[str] = set()
 
 
-def _filesystem(spark: SparkSession, path: str):
+def filesystem(spark: SparkSession, path: str):
+    """The file system that a path lies on, and the path as it takes it."""
     hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
@@ -132,7 +133,7 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     the one Spark writes to.
     """
     path = f"{work_root(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
-    fs, hpath = _filesystem(spark, path)
+    fs, hpath = filesystem(spark, path)
     fs.mkdirs(hpath)
     _made.add(path)
     return path
@@ -142,7 +143,7 @@ def release_work_dir(spark: SparkSession, path: str) -> None:
     """Remove a folder that ``new_work_dir`` made in this process, once nothing
     reads it any more. Any other path is left alone."""
     if path in _made:
-        fs, hpath = _filesystem(spark, path)
+        fs, hpath = filesystem(spark, path)
         fs.delete(hpath, True)
         _made.discard(path)
 

@@ -1,4 +1,4 @@
-"""Slow changes of traffic, which no single window shows."""
+"""What only the course of traffic shows: slow rises, and how late records arrive."""
 
 from __future__ import annotations
 
@@ -43,3 +43,26 @@ def gradual_rises(series: DataFrame, threshold: int = 300, history: int = 60, ch
     chunks = chunks.select("chunk", "sum_before", F.least(F.lit(0), F.min(F.col("sum_before") + F.col("low")).over(earlier)).alias("low_before"))
     excess = F.col("sum_before") + F.col("sum") - F.least("low_before", F.col("sum_before") + F.col("low"))
     return rows.join(chunks, "chunk").select("window_start", "count", "expected", excess.alias("excess"), (excess > threshold).alias("is_alert"))
+
+
+def late_arrivals(requests: DataFrame, chunk: str = "minute") -> DataFrame:
+    """How many requests came how late, in whole seconds, and the share that a
+    late-data delay just above it would keep.
+
+    ``requests`` has ``event_time`` and ``arrival`` and is read twice. A request is
+    late by how far its time lies behind the latest time that had arrived with it
+    or before. That is found within each chunk of arrival time; one row per chunk
+    carries it on.
+    """
+    rows = requests.select("event_time", "arrival", F.date_trunc(chunk, "arrival").alias("chunk"))
+    chunks = rows.groupBy("chunk").agg(F.max("event_time").alias("latest"))
+    before = Window.orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    chunks = chunks.select("chunk", F.max("latest").over(before).alias("before"))
+    # Requests that arrive at one instant see each other.
+    here = F.max("event_time").over(Window.partitionBy("chunk").orderBy("arrival").rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    late = F.unix_micros(F.greatest("here", "before")) - F.unix_micros("event_time")
+    found = rows.withColumn("here", here).join(chunks, "chunk").groupBy(((late - F.pmod(late, F.lit(1_000_000))) / 1_000_000).cast("bigint").alias("lateness_s"))
+    found = found.agg(F.count(F.lit(1)).alias("requests"))
+    so_far, every = Window.orderBy("lateness_s").rowsBetween(Window.unboundedPreceding, 0), Window.partitionBy()
+    share = F.sum("requests").over(so_far) / F.sum("requests").over(every)
+    return found.select("lateness_s", "requests", share.cast("double").alias("share_in_time"))

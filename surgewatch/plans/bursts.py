@@ -100,6 +100,11 @@ def heaviest_clients(spark: SparkSession, data_dir: str) -> DataFrame:
     return clients.heaviest_clients(summary, "hour").unionByName(clients.heaviest_clients(summary, "day"))
 
 
+def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late requests reach the topic, to choose a late-data delay that loses few."""
+    return trends.late_arrivals(topic_requests(spark, data_dir))
+
+
 # DuckDB statements stating what these jobs return. Kept rows are the requests
 # that count as traffic, with their arrival on the topic.
 _REQUESTS_CTE = """
@@ -139,3 +144,8 @@ marked AS (
 grouped AS (SELECT *, sum(opens) OVER (PARTITION BY ip ORDER BY t ROWS UNBOUNDED PRECEDING) AS visit FROM marked)
 SELECT ip, make_timestamp(min(t)) AS visit_start, make_timestamp(max(t)) AS visit_end, count(*) AS requests
 FROM grouped GROUP BY ip, visit"""
+
+LATE_ARRIVAL_PROFILE_SQL = "WITH " + _REQUESTS_CTE + """,
+late AS (SELECT (max(t) OVER (ORDER BY arrival RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) - t) // 1000000 AS lateness_s FROM kept)
+SELECT lateness_s, count(*) AS requests, sum(count(*)) OVER (ORDER BY lateness_s) / sum(count(*)) OVER () AS share_in_time
+FROM late GROUP BY lateness_s"""

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from surgewatch.config import TUNED, materialize, new_work_dir, spread, table_path, use_utc
 from surgewatch.operators import events as ev
 from surgewatch.operators import parse as P
+from surgewatch.operators import servers
 from surgewatch.operators import windows as win
+from surgewatch.functions import logline
 from surgewatch.operators.sequence import inter_arrival_times as _gaps
 from surgewatch.schema import EVENT_FIELDS
 from surgewatch.sources import files
@@ -134,6 +136,22 @@ def detect_bursts_from_raw_logs(spark: SparkSession, data_dir: str) -> DataFrame
     return win.flatten_windows(win.threshold_anomalies(series, TUNED.threshold))
 
 
+def distributed_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bursts over all web servers at one instant, which no single log may show.
+
+    Servers write local time, so each line's zone offset is applied; lines without one don't count."""
+    rows = ev.filter_static_assets(P.kept_lines(access_log(spark, data_dir), keep=["file_name"]), TUNED.static_suffixes)
+    rows = rows.select("file_name", "ip", logline.utc_time(F.col("original_time")).alias("event_time"))
+    panes = materialize(servers.pane_traffic(rows, TUNED.slide_duration), "panes")
+    return servers.distributed_bursts(panes, TUNED.threshold, TUNED.window_duration, TUNED.slide_duration)
+
+
+def daily_server_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests, clients, server errors and busiest hour per day, for each web server and for all."""
+    rows = P.kept_lines(access_log(spark, data_dir), keep=["file_name"])
+    return servers.daily_report(ev.filter_static_assets(rows, TUNED.static_suffixes))
+
+
 # DuckDB statements for the ingest counts, over the access_log table. Its
 # regular expressions read \d and \w as ASCII (the library's take their
 # Unicode meaning); the day/Mon/year layout is checked before the date.
@@ -196,3 +214,27 @@ WRITE_EVENT_STORE_SQL = "WITH " + _PARSED_CTE_SQL + """
 SELECT line_id, ip, timestamp_iso, original_time, method, url, status, delta_t,
        CAST(substr(timestamp_iso, 1, 10) AS DATE) AS event_date
 FROM kept"""
+
+DISTRIBUTED_BURSTS_SQL = "WITH " + _PARSED_CTE_SQL + r""",
+zoned AS (
+  SELECT file_name, ip, epoch(t)::BIGINT AS wall, substr(original_time, strpos(original_time, ' ') + 1) AS zone
+  FROM kept WHERE strpos(original_time, ' ') > 0 AND NOT suffix(url, '.png') AND NOT suffix(url, '.jpg')),
+timed AS (
+  SELECT file_name, ip, wall - CASE WHEN zone[1] = '-' THEN -60 ELSE 60 END * (zone[2:3]::BIGINT * 60 + zone[4:5]::BIGINT) AS u
+  FROM zoned WHERE regexp_full_match(zone, '[+-](0[0-9]|1[0-4])[0-5][0-9]')),
+inside AS (SELECT (u // 2 - k) * 2 AS s, file_name, ip FROM timed, range(5) r(k)),
+busy AS (SELECT s, max(n) AS n FROM (SELECT s, count(*) AS n FROM inside GROUP BY s, file_name) GROUP BY s)
+SELECT strftime(make_timestamp(s * 1000000), '%Y-%m-%d %H:%M:%S') AS window_start,
+       strftime(make_timestamp((s + 10) * 1000000), '%Y-%m-%d %H:%M:%S') AS window_end,
+       count(*) AS "count", count(DISTINCT file_name) AS servers, count(DISTINCT ip) AS clients, any_value(n) AS busiest_server_count
+FROM inside JOIN busy USING (s) GROUP BY s HAVING count(*) > 300"""
+DAILY_SERVER_REPORT_SQL = "WITH " + _PARSED_CTE_SQL + """,
+lines AS (
+  SELECT t::DATE AS log_date, hour(t) AS h, unnest([file_name, NULL]) AS file_name, ip, status
+  FROM kept WHERE NOT suffix(url, '.png') AND NOT suffix(url, '.jpg')),
+hours AS (SELECT log_date, file_name, h, row_number() OVER (PARTITION BY log_date, file_name ORDER BY count(*) DESC, h) AS place
+          FROM lines GROUP BY log_date, file_name, h)
+SELECT l.log_date, l.file_name, count(*) AS requests, count(DISTINCT ip) AS clients,
+       count(*) FILTER (WHERE status BETWEEN 500 AND 599) AS errors, any_value(hours.h)::INT AS busiest_hour
+FROM lines l JOIN hours ON hours.log_date = l.log_date AND hours.file_name IS NOT DISTINCT FROM l.file_name AND place = 1
+GROUP BY l.log_date, l.file_name"""

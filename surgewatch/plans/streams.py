@@ -22,10 +22,13 @@ from surgewatch.plans.batch import event_series, timed_topic_events
 from surgewatch.sources import files, topic
 from surgewatch.sources import metrics_store as store
 from surgewatch.streaming import detector as D
-from surgewatch.streaming.replay import Archive, Feed, file_archive, play, topic_archive
+from surgewatch.streaming.journal import JournalSink, read_journal, with_entries
+from surgewatch.streaming.replay import Archive, Feed, file_archive, play, play_live, topic_archive
 from surgewatch.streaming.sources import read_feed
 
 REPLAY_SLICE = "2 hours"
+# A journaled run takes this much arrival time per micro-batch.
+JOURNAL_SLICE = "10 minutes"
 # The batch after whose write the recovery drill stops the detector.
 INTERRUPTED_BATCH = 3
 
@@ -302,6 +305,26 @@ def live_alert_from_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def live_run_journal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each micro-batch of a day-long live count read and kept, from the
+    journal it left. Half-way the count is stopped and started again."""
+    archive = topic_archive_for(spark, data_dir, JOURNAL_SLICE)
+    work = new_work_dir(spark, "journaled")
+
+    def start(feed: Feed):
+        records = read_feed(spark, feed)
+        counts = D.stream_window_counts(
+            D.kept_events(records), TUNED.window_duration, TUNED.slide_duration, TUNED.watermark_delay)
+        sink = JournalSink(D.MetricsSink(f"{work}/metrics", "journaled"), f"{work}/journal")
+        return D.start_checkpointed(with_entries(counts, records), sink, f"{work}/checkpoint", "0 seconds")
+
+    play_live(spark, archive, start, stops=(len(archive.slices) // 2,))
+    journal = read_journal(spark, f"{work}/journal", TUNED.watermark_delay)
+    return journal.select(
+        F.window("first_arrival", JOURNAL_SLICE)["start"].alias("batch_start"), "records", "kept",
+        F.date_trunc("second", "max_event_time").alias("max_event_time"), F.date_trunc("second", "watermark").alias("watermark"))
+
+
 def read_topic_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Subscribe to the event topic from the earliest record and deliver every
     record unchanged (duplicates included) into a file sink; the result is
@@ -326,3 +349,21 @@ def read_topic_events(spark: SparkSession, data_dir: str) -> DataFrame:
 READ_TOPIC_EVENTS_SQL = """
 SELECT topic, "partition", "offset", CAST("timestamp" AS TIMESTAMP) AS "timestamp", timestamp_type, key, value
 FROM topic_records WHERE topic = 'access-events'"""
+
+# DuckDB statement for the journal of the live count.
+LIVE_RUN_JOURNAL_SQL = """
+WITH objects AS (
+  SELECT "timestamp" AS arrival, CASE WHEN json_valid(t) AND json_type(t) = 'OBJECT' THEN t END AS j
+  FROM (SELECT "timestamp", TRY(decode(value)) AS t FROM topic_records)),
+timed AS (
+  SELECT epoch_us(arrival) // 600000000 AS slot,
+         CASE WHEN json_type(j, '$.url') = 'VARCHAR' AND json_type(j, '$.timestamp_iso') = 'VARCHAR'
+                   AND NOT regexp_matches(json_extract_string(j, '$.url'), '[.](png|jpg)$')
+              THEN epoch_us(TRY_CAST(trim(json_extract_string(j, '$.timestamp_iso')) AS TIMESTAMPTZ)) END AS t
+  FROM objects),
+batches AS (SELECT slot, count(*) AS records, count(t) AS kept, max(t) AS latest FROM timed GROUP BY slot),
+bounded AS (SELECT *, max(latest) OVER (ORDER BY slot ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS before FROM batches)
+SELECT make_timestamp(slot * 600000000) AS batch_start, records, kept,
+       date_trunc('second', make_timestamp(latest)) AS max_event_time,
+       date_trunc('second', make_timestamp(before - 30000000)) AS watermark
+FROM bounded"""

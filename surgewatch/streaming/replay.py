@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from surgewatch.config import duration_micros, new_work_dir
+from surgewatch.config import filesystem, duration_micros, new_work_dir
 
 NO_DATA_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
 
@@ -87,3 +87,31 @@ def play(spark: SparkSession, archive: Archive, start: Callable[[Feed], Streamin
     finally:
         spark.conf.set(NO_DATA_BATCHES, before)
     return reports
+
+
+def play_live(spark: SparkSession, archive: Archive, start: Callable[[Feed], StreamingQuery], stops: tuple = ()) -> None:
+    """Let every slice of a topic archive arrive while the query runs, as one micro-batch each.
+
+    A stored slice is renamed into the feed, so the query sees all of its files at
+    once; the archive is used up. ``start`` starts a query that goes on by itself
+    and keeps its checkpoint. It is stopped and started again before the slices
+    whose numbers are in ``stops``.
+    """
+    feed = Feed(new_work_dir(spark, "live-feed"), archive.fmt)
+    fs, _ = filesystem(spark, feed.path)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    before = spark.conf.get(NO_DATA_BATCHES)
+    spark.conf.set(NO_DATA_BATCHES, "false")
+    query = None
+    try:
+        query = start(feed)
+        for number, name in enumerate(archive.slices):
+            if number in stops:
+                query.stop()
+                query = start(feed)
+            fs.rename(path(f"{archive.path}/arrival={name}"), path(f"{feed.path}/slice-{number:09d}"))
+            query.processAllAvailable()
+    finally:
+        if query is not None:
+            query.stop()
+        spark.conf.set(NO_DATA_BATCHES, before)

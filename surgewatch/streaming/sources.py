@@ -10,7 +10,7 @@ from surgewatch.streaming.replay import Feed
 
 def read_feed(spark: SparkSession, feed: Feed, files_per_batch: int | None = None) -> DataFrame:
     """The feed as a stream; a micro-batch takes all that has landed, or so many files."""
-    reader = spark.readStream
+    reader = spark.readStream.option("recursiveFileLookup", "true")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if feed.fmt == "text":

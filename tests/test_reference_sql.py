@@ -58,6 +58,9 @@ CASES = {
     "merge_compacted_metrics": (alerts.merge_compacted_metrics, alerts.MERGE_COMPACTED_METRICS_SQL),
     "burst_sources": (bursts.burst_sources, bursts.BURST_SOURCES_SQL),
     "earliest_burst_alerts": (bursts.earliest_burst_alerts, bursts.EARLIEST_BURST_ALERTS_SQL),
+    "late_arrival_profile": (bursts.late_arrival_profile, bursts.LATE_ARRIVAL_PROFILE_SQL),
+    "distributed_bursts": (logs.distributed_bursts, logs.DISTRIBUTED_BURSTS_SQL),
+    "daily_server_report": (logs.daily_server_report, logs.DAILY_SERVER_REPORT_SQL),
     "client_visits": (bursts.client_visits, bursts.CLIENT_VISITS_SQL),
     "read_window_metrics": (alerts.read_window_metrics, alerts.READ_WINDOW_METRICS_SQL),
 }
@@ -71,6 +74,7 @@ def _norm(v):
 
 # Only the largest tables hold traffic above the threshold.
 BURST_JOBS = ("anomaly_episodes", "burst_sources", "detect_bursts_batch", "detect_bursts_by_preset", "detect_bursts_from_raw_logs",
+              "distributed_bursts",
               "earliest_burst_alerts")
 
 
