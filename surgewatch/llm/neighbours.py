@@ -10,7 +10,8 @@ Windows alone find neighbours that stand out. Where vectors lie evenly in many
 dimensions, no ordering keeps all neighbours close. So an exact check follows:
 the first curve is cut to cells with a centre and a radius, which bound every
 inner product in the cell. A query visits only those cells whose bound reaches
-the worst neighbour that its windows found. The result is exact.
+the worst neighbour that its windows found. The result is exact. A cell with many
+rows, or one that many queries visit, is split over as many tasks as it needs.
 """
 
 from __future__ import annotations
@@ -29,7 +30,8 @@ PLANES = 4  # projected dimensions of a curve
 BITS = 8  # per projected dimension
 WINDOW = 256  # rows compared on either side of a query
 CELL = 4096  # rows of a cell aimed at; there are at most as many cells
-QUERIES = 1 << 14  # queries of one block that visit a cell together
+PART = 4 * CELL  # rows of a cell compared in one task
+QUERIES = 1 << 14  # queries that visit a cell in one task
 SAMPLE = 10_000  # vectors sampled to scale the projections
 
 
@@ -159,9 +161,12 @@ def nearest(vectors: DataFrame, is_query: Column, id_col: str = "vec_id", vector
     def celled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             cell = np.searchsorted(edges, batch.column(0).to_numpy(), side="right").astype(np.int32)
-            yield pa.RecordBatch.from_arrays([pa.array(cell), *batch.columns[1:]], ["cell", "id", "vector", "is_query"])
+            yield pa.RecordBatch.from_arrays([pa.array(cell), *batch.columns[1:]], ["cell", "id", "vector"])
 
-    first.mapInArrow(celled, "cell int, id bigint, vector binary, is_query boolean").write.parquet(f"{work}/cells")
+    # Of equal vectors only the k + 1 smallest identifiers can be among any query's neighbours.
+    copy = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
+    unlike = first.withColumn("copy", copy).where(F.col("copy") <= k + 1).select("key", "id", "vector")
+    unlike.mapInArrow(celled, "cell int, id bigint, vector binary").write.parquet(f"{work}/cells")
     cells = spark.read.parquet(f"{work}/cells")
 
     def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -185,31 +190,54 @@ def nearest(vectors: DataFrame, is_query: Column, id_col: str = "vec_id", vector
     low, high = (np.array([boxes[c][i] for c in names.tolist()]).reshape(-1, dims) for i in (0, 1))
 
     floors = found.groupBy("query_id").agg(F.when(F.count("id") == k, F.min("score")).alias("floor"))
-    blocks = max(1, -(-cells.where("is_query").count() // QUERIES))
-    asked = cells.where("is_query").select("id", "vector").join(floors, F.col("id") == F.col("query_id"), "left").select("id", "vector", "floor")
+    asked = first.where("is_query").select("id", "vector").join(floors, F.col("id") == F.col("query_id"), "left").select("id", "vector", "floor")
+
+    def reached(batch: pa.RecordBatch) -> Iterator[tuple]:
+        # The largest inner product with a box takes each component's better end.
+        x, floor = _matrix(batch.column(1)), batch.column(2).to_numpy(zero_copy_only=False).astype(float)
+        floor = np.where(np.isnan(floor), -np.inf, floor)
+        for a in range(0, len(x), 256):
+            most = np.maximum(x[a : a + 256], 0) @ high.T + np.minimum(x[a : a + 256], 0) @ low.T
+            q, c = np.nonzero(most >= floor[a : a + 256, None] - 1e-9)
+            yield a + q, c, floor[a + q]
+
+    def visitors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        n_visits = np.zeros(len(names), np.int64)
+        for batch in batches:
+            for _, c, _ in reached(batch):
+                n_visits += np.bincount(c, minlength=len(names))
+        yield pa.RecordBatch.from_arrays([pa.array(names), pa.array(n_visits)], ["cell", "n"])
+
+    # One row per cell, of which there are at most CELL.
+    visited = asked.mapInArrow(visitors, "cell int, n bigint").groupBy("cell").agg(F.sum("n").alias("n")).collect()
+    held = {r["cell"]: r["count"] for r in cells.groupBy("cell").count().collect()}
+    blocks_of = {r["cell"]: max(1, -(-r["n"] // QUERIES)) for r in visited}
+    parts_of = {c: -(-n // PART) for c, n in held.items()}
+    blocks, parts_in = (np.array([of.get(c, 1) for c in names.tolist()], np.int64) for of in (blocks_of, parts_of))
 
     def visits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            x, floor = _matrix(batch.column(1)), batch.column(2).to_numpy(zero_copy_only=False).astype(float)
-            floor = np.where(np.isnan(floor), -np.inf, floor)
-            for a in range(0, len(x), 256):
-                # The largest inner product with a box takes each component's better end.
-                most = np.maximum(x[a : a + 256], 0) @ high.T + np.minimum(x[a : a + 256], 0) @ low.T
-                q, c = np.nonzero(most >= floor[a : a + 256, None] - 1e-9)
-                which = pa.array(a + q)
+            ids = batch.column(0).to_numpy()
+            mixed = (ids.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(33)).astype(np.int64)
+            for q, c, floor in reached(batch):
+                # A visitor sees every part of the cell, in one block of visitors.
+                times = parts_in[c]
+                part = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
+                q, c, floor = (np.repeat(v, times) for v in (q, c, floor))
+                which = pa.array(q)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(names[c]), pa.array(batch.column(0).to_numpy()[a + q] % blocks), batch.column(0).take(which), batch.column(1).take(which),
-                     pa.array(floor[a + q])], ["cell", "block", "id", "vector", "floor"])
+                    [pa.array(names[c]), pa.array(part), pa.array(mixed[q] % blocks[c]), batch.column(0).take(which), batch.column(1).take(which),
+                     pa.array(floor)], ["cell", "part", "block", "id", "vector", "floor"])
 
     def compare(left: pa.Table, right: pa.Table) -> pa.Table:
         found = _best(left["id"].to_numpy(), _matrix(left["vector"]).reshape(-1, dims), right["id"].to_numpy(),
                       _matrix(right["vector"]).reshape(-1, dims), left["floor"].to_numpy(), k)
         return pa.table(dict(zip(["query_id", "id", "score"], found)))
 
-    seekers = asked.mapInArrow(visits, "cell int, block bigint, id bigint, vector binary, floor double")
-    # Of equal vectors only the k + 1 smallest identifiers can be among any query's neighbours.
-    copy = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
-    every = F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(blocks - 1).cast("bigint")))
-    dealt = cells.withColumn("copy", copy).where(F.col("copy") <= k + 1).select("cell", every.alias("block"), "id", "vector")
-    more = seekers.groupBy("cell", "block").cogroup(dealt.groupBy("cell", "block")).applyInArrow(compare, pairs)
+    seekers = asked.mapInArrow(visits, "cell int, part bigint, block bigint, id bigint, vector binary, floor double")
+    split = spark.createDataFrame([(c, parts_of[c], blocks_of.get(c, 1)) for c in names.tolist()], "cell int, parts bigint, blocks bigint")
+    every = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)).alias("block")
+    dealt = cells.join(F.broadcast(split), "cell").select("cell", F.pmod(F.xxhash64("id"), "parts").alias("part"), every, "id", "vector")
+    task = ["cell", "part", "block"]
+    more = seekers.groupBy(*task).cogroup(dealt.groupBy(*task)).applyInArrow(compare, pairs)
     return _top(found.select("query_id", "id", "score").union(more), k).select("query_id", "rank", "id", "score")

@@ -19,6 +19,7 @@ def test_hilbert_curve_visits_neighbouring_cells():
 @pytest.mark.parametrize("clustered", [True, False])
 def test_equals_brute_force(spark, monkeypatch, clustered):
     monkeypatch.setattr(neighbours, "CELL", 100)
+    monkeypatch.setattr(neighbours, "PART", 40)
     monkeypatch.setattr(neighbours, "QUERIES", 10)
     monkeypatch.setattr(neighbours, "WINDOW", 16)
     pick = np.random.default_rng(4)
