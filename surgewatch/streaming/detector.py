@@ -19,6 +19,7 @@ from surgewatch.functions.pinning import pinned
 from surgewatch.operators import events as ev
 from surgewatch.operators.windows import flatten_windows
 from surgewatch.sources import metrics_store as store
+from surgewatch.sources import runs
 
 
 def with_late_data_bound(stream: DataFrame, delay: str = "30 seconds", col: str = "event_time") -> DataFrame:
@@ -62,7 +63,8 @@ class MetricsSink:
         self.stream = stream
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        if store.append_batch(flatten_windows(batch), self.path, batch_id, self.stream):
+        store.append_batch(flatten_windows(batch), self.path, batch_id, self.stream)
+        if batch_id % runs.MERGE_AT == runs.MERGE_AT - 1:
             store.merge_batches(batch.sparkSession, self.path)
 
 
