@@ -1,4 +1,6 @@
-"""Keep an expensive per-row expression where it is placed in the plan."""
+"""Keep an expensive per-row expression where it is placed in the plan, and compute it once."""
+
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,3 +17,12 @@ def pinned(expr: Column) -> Column:
     non-deterministic, so Spark keeps it in one projection.
     """
     return F.when(F.spark_partition_id() >= F.lit(0), expr)
+
+
+def once(expr: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(expr)``, with ``expr`` computed once however often ``use`` reads it.
+
+    Below a condition Spark computes an expression anew for each mention of it. A
+    lambda's argument is a value.
+    """
+    return F.get(F.transform(F.array(expr), use), F.lit(0))

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from surgewatch.config import STATIC_SUFFIXES
-from surgewatch.functions.pinning import pinned
+from surgewatch.functions.pinning import once, pinned
 from surgewatch.functions.timefmt import event_time as _event_time
 from surgewatch.schema import EVENT_FIELDS, EVENT_SCHEMA
 
@@ -40,12 +40,13 @@ def parsed_object(payload: Column, schema: str) -> Column:
     So the payload is read as the first of two elements of an array. The second
     holds the payload's own hash, which is lost if the payload closes the array.
     """
-    text = payload.cast("string")
-    text = F.when(F.is_valid_utf8(text), text)
-    seal = F.xxhash64(text)
-    both = F.concat(F.lit("["), text, F.lit(',{"seal":'), seal.cast("string"), F.lit("}]"))
-    read = F.from_json(both, f"array<struct<{schema}seal: bigint>>", _JSON_OPTIONS)
-    return F.when((F.size(read) == 2) & (F.get(read, F.lit(1)).getField("seal") == seal), F.get(read, F.lit(0)))
+    def read(text: Column) -> Column:
+        seal = F.xxhash64(text)
+        both = F.concat(F.lit("["), text, F.lit(',{"seal":'), seal.cast("string"), F.lit("}]"))
+        return once(F.from_json(both, f"array<struct<{schema}seal: bigint>>", _JSON_OPTIONS), lambda pair: F.when(
+            (F.size(pair) == 2) & (F.get(pair, F.lit(1)).getField("seal") == seal), F.get(pair, F.lit(0))))
+
+    return once(payload.cast("string"), lambda text: once(F.when(F.is_valid_utf8(text), text), read))
 
 
 def decoded(payload: Column, fields: Iterable[str] = EVENT_FIELDS) -> Column:
@@ -58,16 +59,19 @@ def decoded(payload: Column, fields: Iterable[str] = EVENT_FIELDS) -> Column:
     reads keeps the parse cheap.
     """
     wanted = tuple(fields)
-    parsed = parsed_object(payload, _decode_schema(wanted) + ", ")
-    out = []
-    for f in EVENT_SCHEMA.fields:
-        if f.name not in wanted:
-            continue
-        value = parsed.getField(f.name)
-        if f.name in _TEXT_FIELDS:
-            value = F.when(F.schema_of_variant(value) == F.lit("STRING"), value.cast("string"))
-        out.append(value.alias(f.name))
-    return F.struct(*out)
+
+    def typed(parsed: Column) -> Column:
+        out = []
+        for f in EVENT_SCHEMA.fields:
+            if f.name not in wanted:
+                continue
+            value = parsed.getField(f.name)
+            if f.name in _TEXT_FIELDS:
+                value = F.when(F.schema_of_variant(value) == F.lit("STRING"), value.cast("string"))
+            out.append(value.alias(f.name))
+        return F.struct(*out)
+
+    return once(parsed_object(payload, _decode_schema(wanted) + ", "), typed)
 
 
 def decode_events(

@@ -110,3 +110,9 @@ def test_inject_burst_and_drills(spark):
     assert counts == {1: 130, 2: 1}
     assert rows.select(*EVENT_FIELDS).where("drill_id = 1").distinct().count() == 1
     assert rows.where("drill_id = 2").collect()[0].timestamp_iso == "2026-06-01 11:00:00.000000"
+
+
+def test_a_payload_is_parsed_once_for_all_fields(spark):
+    rows = ev.decode_events(spark.createDataFrame([(json.dumps(BASE),)], "value string"))
+    assert rows._jdf.queryExecution().optimizedPlan().toString().count("from_json(") == 1
+    assert tuple(rows.first()) == tuple(BASE.values())
