@@ -48,3 +48,10 @@ def test_decode_runs_once_after_spread(spark, data_root):
     assert len(parsing) == 1
     below = "\n".join(lines[parsing[0]:])
     assert "RoundRobinPartitioning" in below
+
+
+def test_topic_payloads_are_parsed_once_after_the_scan(spark, scratch):
+    spark.sql("SELECT 0 AS partition, id AS offset, encode('{\"ip\": \"a\"}', 'UTF-8') AS value FROM range(3)").write.parquet(f"{scratch}/topic_records.parquet")
+    rows = batch.decode_event_payloads(spark, scratch)
+    assert rows._jdf.queryExecution().optimizedPlan().toString().count("from_json(") == 1
+    assert [r.ip for r in rows.collect()] == ["a"] * 3
