@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from surgewatch.config import duration_micros
+from surgewatch.functions.pinning import pinned
 
 
 def client_visits(requests: DataFrame, pause: str = "30 minutes") -> DataFrame:
@@ -42,8 +43,9 @@ def heavy_clients(requests: DataFrame, error: int = 1000) -> DataFrame:
     without a client holds the number of all its requests. ``requests`` has
     ``event_time`` and ``ip``; rows without either don't count.
     """
-    known = requests.where("ip is not null and event_time is not null")
-    clients = known.groupBy(F.date_trunc("hour", "event_time").alias("hour"), "ip").agg(F.count(F.lit(1)).alias("requests"))
+    # With one filter for all that follows, Spark reads and counts the requests once.
+    known = requests.select(pinned(F.date_trunc("hour", "event_time")).alias("hour"), "ip").where("hour is not null and ip is not null")
+    clients = known.groupBy("hour", "ip").agg(F.count(F.lit(1)).alias("requests"))
     totals = clients.groupBy("hour").agg(F.sum("requests").alias("total"))
     heavy = clients.join(totals, "hour").where(F.col("requests") * error >= F.col("total")).drop("total")
     return heavy.unionByName(totals.select("hour", F.lit(None).cast("string").alias("ip"), F.col("total").alias("requests")))

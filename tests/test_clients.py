@@ -92,3 +92,12 @@ def test_heavy_clients_within_the_stated_error(spark):
     n = len(rows)
     assert all(r.total == n and exact[ip] - n / 1000 <= r.requests <= exact[ip] and exact[ip] >= 0.009 * n for ip, r in day.items())
     assert all(ip in day for ip, count in exact.items() if count >= n / 100) and day
+
+
+def test_an_hours_summary_reads_the_requests_once(spark, scratch):
+    times = "timestamp_seconds(id * 900) AS event_time"
+    spark.range(8).selectExpr(times, "if(id = 0, null, 'a') AS ip").write.parquet(f"{scratch}/requests")
+    summary = clients.heavy_clients(spark.read.parquet(f"{scratch}/requests"))
+    assert sorted((r.hour.hour, r.ip or "", r.requests) for r in summary.collect()) == [(0, "", 3), (0, "a", 3), (1, "", 4), (1, "a", 4)]
+    plan = summary._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
+    assert plan.count("FileScan") == 1
