@@ -30,19 +30,21 @@ def _filesystem(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
+def _runs_holding(spark: SparkSession, path: str, file: str) -> list[str]:
+    """Names of the runs with a file of this name, found in one request."""
+    exact = re.sub(r"([\\*?\[\]{}])", r"\\\1", path.rstrip("/"))
+    fs, pattern = _filesystem(spark, f"{exact}/run-*/{file}")
+    names = (str(s.getPath().toString()).split("/")[-2] for s in fs.globStatus(pattern) or ())
+    return sorted(n for n in names if _NAME.fullmatch(n))
+
+
 def _complete_runs(spark: SparkSession, path: str) -> list[str]:
-    fs, root = _filesystem(spark, path)
-    if not fs.exists(root):
-        return []
-    names = sorted(s.getPath().getName() for s in fs.listStatus(root))
-    return [n for n in names if _NAME.fullmatch(n) and fs.exists(_filesystem(spark, f"{path}/{n}/_SUCCESS")[1])]
+    return _runs_holding(spark, path, "_SUCCESS")
 
 
 def _replaced_by(spark: SparkSession, path: str, run: str) -> tuple[set[str], set[str]]:
     """The runs that a run was made from, and others that were replaced before it."""
     fs, note = _filesystem(spark, f"{path}/{run}/{REPLACES}")
-    if not fs.exists(note):
-        return set(), set()
     stream = fs.open(note)
     try:
         sources, _, earlier = bytes(stream.readAllBytes()).decode().partition("\n\n")
@@ -54,8 +56,9 @@ def _replaced_by(spark: SparkSession, path: str, run: str) -> tuple[set[str], se
 def live_runs(spark: SparkSession, path: str) -> list[str]:
     """The complete runs that hold the table's rows now, oldest first."""
     runs = _complete_runs(spark, path)
+    merged = set(_runs_holding(spark, path, REPLACES))
     gone: set[str] = set()
-    for run in runs:
+    for run in (r for r in runs if r in merged):
         sources, earlier = _replaced_by(spark, path, run)
         # If two merges took the same run, the first to be numbered counts.
         if sources & gone:

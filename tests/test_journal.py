@@ -44,3 +44,17 @@ def test_a_repeated_batch_is_entered_once_and_entries_are_merged(spark, scratch)
     rows = journal.read_journal(spark, scratch).orderBy("batch_id").select("batch_id", "records", F.unix_seconds("watermark")).collect()
     assert [tuple(r) for r in rows] == [(n, 2, 70 if n else None) for n in range(23)]
     assert len(runs.live_runs(spark, scratch)) < 15
+
+
+def test_finding_the_runs_of_a_table_takes_as_many_requests_at_any_number(spark, scratch, monkeypatch):
+    asked, plain = [], runs._filesystem
+    monkeypatch.setattr(runs, "_filesystem", lambda *args: asked.append(args) or plain(*args))
+    table, seen = f"{scratch}/a[b]", []
+    assert runs.live_runs(spark, table) == []
+    for count in (1, 6):
+        while len(runs.live_runs(spark, table)) < count:
+            runs.add_run(spark.range(1), table)
+        asked.clear()
+        assert len(runs.live_runs(spark, table)) == count
+        seen.append(len(asked))
+    assert seen[0] == seen[1]
