@@ -173,3 +173,18 @@ def test_spread_only_splits_narrow_scans(spark):
     assert spread(one).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
     many = spark.range(1000).repartition(spark.sparkContext.defaultParallelism * 2)
     assert spread(many).rdd.getNumPartitions() == many.rdd.getNumPartitions()
+
+
+def test_spread_splits_a_file_whose_rows_are_in_one_row_group(spark, scratch):
+    from surgewatch.config import spread
+
+    tasks = spark.sparkContext.defaultParallelism
+    spark.range(0, 1000 * tasks, 1, 1).write.parquet(f"{scratch}/ids")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    try:
+        rows = spark.read.parquet(f"{scratch}/ids")
+        assert rows.rdd.getNumPartitions() >= tasks
+        parts = spread(rows).rdd.glom().map(len).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert sum(parts) == 1000 * tasks and max(parts) < 1500
