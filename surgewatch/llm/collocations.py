@@ -10,6 +10,8 @@ Most word sequences of a corpus are rare. To keep them out of the streams, two
 readings count them by hash, words and pairs first and then what frequent pairs
 make up, and mark the frequent ones in a bit table of fixed size. A chance hit
 there only adds a sequence to the count streams, where its exact count removes it.
+Most frequent words are in no frequent pair, so in no phrase: the second reading
+also marks those that are, and only these are counted exactly.
 """
 
 from __future__ import annotations
@@ -27,7 +29,7 @@ from surgewatch.config import new_work_dir
 
 # Text counted at once inside a task, in bytes.
 BLOCK_BYTES = 4 << 20
-# Different sequences a task adds up before it passes their counts on.
+# Different sequences a task adds up before it passes the rarer half on.
 HELD_COUNTS = 300_000
 # Size of the table of frequent words and pairs: 2 ** 27 bits are 16 MB.
 TABLE_BITS = 27
@@ -65,11 +67,13 @@ class Words:
         seed = xxhash.xxh64_intdigest(lang)
         self.hash = np.array([xxhash.xxh64_intdigest(w, seed) for w in self.spellings], np.uint64)
 
-    def sequences(self, longest: int, table: np.ndarray | None, known: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    def sequences(self, longest: int, table: np.ndarray | None, known: int,
+                  paired: bool = False) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """Size, starts and hashes of the sequences inside one piece of text.
 
         Those of up to ``known`` words must be marked in ``table``. A longer one is
-        made of two that overlap, so both of these were given before.
+        made of two that overlap, so both of these were given before. With
+        ``paired``, a single word must be marked as part of a pair.
         """
         single = hashes = self.hash[self.word]
         at = np.arange(len(single))
@@ -85,7 +89,7 @@ class Words:
                     hashes = (hashes + single[at + size - 1]) * np.uint64(0x94D049BB133111EB)
                     hashes ^= hashes >> np.uint64(31)
             if size <= known:
-                place = (hashes >> np.uint64(64 - TABLE_BITS)).astype(np.int64)
+                place = ((~hashes if paired and size == 1 else hashes) >> np.uint64(64 - TABLE_BITS)).astype(np.int64)
                 marked = (table[place >> 3] >> (7 - (place & 7)).astype(np.uint8)) & 1 == 1
                 at, hashes = at[marked], hashes[marked]
             yield size, at, hashes
@@ -114,19 +118,33 @@ def _ints(data: list[bytes], kind) -> np.ndarray:
     return np.concatenate([np.frombuffer(x, kind) for x in data] or [np.empty(0, kind)])
 
 
-def _frequent(rows: DataFrame, least: int, sizes: range, marked: np.ndarray | None = None) -> np.ndarray:
-    """Bit table of sequences that occur ``least`` times or more.
+def _hashes(block: Words, longest: int, marked: np.ndarray | None) -> Iterator[np.ndarray]:
+    """Words and pairs; given their table, what marked pairs make up, and under
+    its inverted hash each word that is part of one."""
+    if marked is None:
+        yield from (hashes for _, _, hashes in block.sequences(2, None, 0))
+        return
+    for size, at, hashes in block.sequences(longest, marked, 2):
+        if size == 2:
+            inside = np.zeros(len(block.word), bool)
+            inside[at] = inside[at + 1] = True
+            yield ~block.hash[block.word[inside]]
+        elif size > 2:
+            yield hashes
 
-    Counts sequences of these ``sizes``, the longer ones only where all shorter
-    ones inside are in ``marked``, and adds them to it.
+
+def _frequent(rows: DataFrame, least: int, longest: int = 2, marked: np.ndarray | None = None) -> np.ndarray:
+    """Bit table of words and pairs that occur ``least`` times or more.
+
+    Given that table as ``marked``, adds to it the sequences of up to ``longest``
+    words made up of marked pairs, and the words that are part of such a pair.
     """
     shift, low = np.uint64(64 - TABLE_BITS), TABLE_BITS - SECTION_BITS
     shared = rows.sparkSession.sparkContext.broadcast(marked)
 
     def count(batches):
         for _, block in _word_blocks(batches):
-            found = block.sequences(sizes[-1], shared.value, sizes[0] - 1)
-            places = np.concatenate([hashes for size, _, hashes in found if size in sizes]) >> shift
+            places = np.concatenate(list(_hashes(block, longest, shared.value))) >> shift
             places, counts = np.unique(places.astype(np.uint32), return_counts=True)
             cuts = np.searchsorted(places, np.arange((1 << SECTION_BITS) + 1) << low)
             kept = np.flatnonzero(np.diff(cuts))
@@ -156,7 +174,7 @@ def _frequent(rows: DataFrame, least: int, sizes: range, marked: np.ndarray | No
 def _count_block(block: Words, table: np.ndarray, longest: int) -> Iterator[tuple[tuple, int]]:
     """Each different marked sequence of a block as words, with its count."""
     name = np.zeros(len(block.word), np.int64)
-    for size, at, _ in block.sequences(longest, table, longest):
+    for size, at, _ in block.sequences(longest, table, longest, paired=True):
         if not len(at):
             return
         # A sequence is named by its beginning and its last word, not by its hash.
@@ -168,20 +186,26 @@ def _count_block(block: Words, table: np.ndarray, longest: int) -> Iterator[tupl
             yield tuple(block.spellings[w] for w in words), count
 
 
-def _count_stream(rows: DataFrame, table: np.ndarray, longest: int) -> DataFrame:
-    """Exact counts of word sequences, and under no words the number of all words."""
-    shared = rows.sparkSession.sparkContext.broadcast(table)
+def _task_counts(rows: DataFrame, table: np.ndarray, longest: int) -> DataFrame:
+    """Counts of word sequences as each task adds them up.
+
+    Every task passes on much the same sequences, so there is one task a core.
+    """
+    context = rows.sparkSession.sparkContext
+    shared = context.broadcast(table)
 
     def count(batches):
         held: dict[str, Counter] = {}
 
-        def written() -> pa.RecordBatch:
-            langs = [lang for lang, counts in held.items() for _ in counts]
-            words = [[w.decode(errors="replace") for w in words] for counts in held.values() for words in counts]
-            many = [n for counts in held.values() for n in counts.values()]
-            held.clear()
-            return pa.record_batch([pa.array(langs, pa.string()), pa.array(words, pa.list_(pa.string())), pa.array(many, pa.int64())],
-                                   names=["lang", "words", "count"])
+        def passed_on(most: float) -> pa.RecordBatch:
+            """The sequences counted up to ``most`` times, which are held no longer."""
+            done = [(lang, words, n) for lang, counts in held.items() for words, n in counts.items() if n <= most]
+            for lang, words, _ in done:
+                del held[lang][words]
+            return pa.record_batch([
+                pa.array([lang for lang, _, _ in done], pa.string()),
+                pa.array([[w.decode(errors="replace") for w in words] for _, words, _ in done], pa.list_(pa.string())),
+                pa.array([n for _, _, n in done], pa.int64())], names=["lang", "words", "count"])
 
         for lang, block in _word_blocks(batches):
             counts = held.setdefault(lang, Counter())
@@ -189,10 +213,15 @@ def _count_stream(rows: DataFrame, table: np.ndarray, longest: int) -> DataFrame
             for words, many in _count_block(block, shared.value, longest):
                 counts[words] += many
             if sum(map(len, held.values())) > HELD_COUNTS:
-                yield written()
-        yield written()
+                yield passed_on(np.median([n for counts in held.values() for n in counts.values()]))
+        yield passed_on(np.inf)
+
+    return rows.coalesce(context.defaultParallelism).mapInArrow(count, COUNT_SCHEMA)
+
 
-    return rows.mapInArrow(count, COUNT_SCHEMA).groupBy("lang", "words").agg(F.sum("count").alias("count"))
+def _count_stream(rows: DataFrame, table: np.ndarray, longest: int) -> DataFrame:
+    """Exact counts of word sequences, and under no words the number of all words."""
+    return _task_counts(rows, table, longest).groupBy("lang", "words").agg(F.sum("count").alias("count"))
 
 
 def _with_beginnings(stream: DataFrame, order: Column, name: str) -> DataFrame:
@@ -248,9 +277,8 @@ def find_phrases(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
     work = new_work_dir(spark, "phrases")
     rows = docs.select(F.coalesce(F.col(lang_col).cast("string"), F.lit("und")).alias("lang"),
                        F.col(text_col).cast("binary").alias("text")).where(F.octet_length("text") > 0)
-    table = _frequent(rows, least, range(1, 3))
-    if longest > 2:
-        table = _frequent(rows, least, range(3, longest + 1), table)
+    table = _frequent(rows, least)
+    table = _frequent(rows, least, max(longest, 2), table)
     counted = _count_stream(rows, table, longest)
     counted.where((F.col("count") >= least) | (F.size("words") == 0)).write.parquet(f"{work}/counts")
     counted = spark.read.schema(COUNT_SCHEMA).parquet(f"{work}/counts")
