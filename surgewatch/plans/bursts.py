@@ -141,7 +141,7 @@ CLIENT_VISITS_SQL = "WITH " + _REQUESTS_CTE + """,
 marked AS (
   SELECT ip, t, CASE WHEN t - lag(t) OVER (PARTITION BY ip ORDER BY t) <= 1800000000 THEN 0 ELSE 1 END AS opens
   FROM kept WHERE ip IS NOT NULL),
-grouped AS (SELECT *, sum(opens) OVER (PARTITION BY ip ORDER BY t ROWS UNBOUNDED PRECEDING) AS visit FROM marked)
+grouped AS (SELECT *, sum(opens) OVER (PARTITION BY ip ORDER BY t) AS visit FROM marked)
 SELECT ip, make_timestamp(min(t)) AS visit_start, make_timestamp(max(t)) AS visit_end, count(*) AS requests
 FROM grouped GROUP BY ip, visit"""
 
